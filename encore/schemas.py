@@ -95,3 +95,7 @@ TABLES: dict[str, TableSpec] = {
 STAGING_TABLES = ("staging_events", "staging_songs")
 STAR_TABLES = ("songplays", "users", "songs", "artists", "time")
 ALL_TABLES = STAGING_TABLES + STAR_TABLES
+
+QUARANTINE = StructType.fromDDL(
+    "source STRING, path STRING, line_no INT, line STRING, reason STRING"
+)

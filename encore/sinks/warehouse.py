@@ -65,6 +65,10 @@ class Warehouse:
         return (f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) USING parquet"
                 f"{layout} LOCATION '{path}'")
 
+    def _plain_ddl(self, name: str, schema, path: str) -> str:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        return f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) USING parquet LOCATION '{path}'"
+
     def _new_path(self, name: str) -> str:
         return f"{self.location}/{name}/v-{uuid.uuid4().hex[:12]}"
 
@@ -112,8 +116,18 @@ class Warehouse:
         return with_surrogate_id(rows, spec.key, start)
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows; the table commits alone and a failed write adds nothing."""
-        spec = TABLES[name]
+        """Append rows; the table commits alone and a failed write adds nothing.
+
+        Tables outside the seven specs are created from ``df``'s schema.
+        """
+        spec = TABLES.get(name)
+        if spec is None:
+            if not self.exists(name):
+                self.spark.sql(self._plain_ddl(name, df.schema, self._new_path(name)))
+            cols = self.table(name).columns
+            df.select(*cols).write.insertInto(self.qualified(name))
+            self.spark.catalog.refreshTable(self.qualified(name))
+            return
         self.create(name)
         if spec.key == "songplay_id" and "songplay_id" not in df.columns:
             df = self.with_ids(name, df)
@@ -121,18 +135,30 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Swap in ``df`` as the whole table, atomically for readers."""
-        spec = TABLES[name]
-        if spec.key == "songplay_id" and "songplay_id" not in df.columns:
+        """Swap in ``df`` as the whole table, atomically for readers.
+
+        The new rows go to a new folder through a temporary catalog entry; the
+        table is then repointed there in one catalog update.  A failed write
+        leaves the table as it was.  Earlier versions stay on storage for
+        readers that already planned against them.
+        """
+        spec = TABLES.get(name)
+        if spec is not None and spec.key == "songplay_id" and "songplay_id" not in df.columns:
             df = with_surrogate_id(df, "songplay_id", 0)
         staging = f"{name}__next_{uuid.uuid4().hex[:8]}"
         path = self._new_path(name)
-        self.spark.sql(self._ddl(spec, staging, path))
-        self._arranged(spec, self._conform(spec, df)).write.insertInto(self.qualified(staging))
+        if spec is None:
+            self.spark.sql(self._plain_ddl(staging, df.schema, path))
+            df.write.insertInto(self.qualified(staging))
+        else:
+            self.spark.sql(self._ddl(spec, staging, path))
+            self._arranged(spec, self._conform(spec, df)).write.insertInto(self.qualified(staging))
         # The staging entry is external, so dropping it keeps the written files.
         self.spark.sql(f"DROP TABLE {self.qualified(staging)}")
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+        elif spec is None:
+            self.spark.sql(self._plain_ddl(name, df.schema, path))
         else:
             self.spark.sql(self._ddl(spec, name, path))
         self.spark.catalog.refreshTable(self.qualified(name))
