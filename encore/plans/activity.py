@@ -17,7 +17,11 @@ from encore.operators.timeline import (count_before, running_count, time_segment
 from encore.plans.inputs import distinct_events, plays
 from encore.sources.tables import activity_log
 
-IS_PLAY = F.col("page") == "NextSong"
+
+
+def is_play() -> F.Column:
+    """True for rows that are song plays."""
+    return F.col("page") == "NextSong"
 SEQUENCE = ["ts", "session_id", "session_item"]
 
 
@@ -26,7 +30,7 @@ def _count_if(cond) -> F.Column:
 
 
 def _songs_played() -> F.Column:
-    return F.count_distinct(F.when(IS_PLAY, F.col("song")), F.when(IS_PLAY, F.col("artist")))
+    return F.count_distinct(F.when(is_play(), F.col("song")), F.when(is_play(), F.col("artist")))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +42,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         event_time(F.max("ts")).alias("ended"),
         ((F.max("ts") - F.min("ts")) / F.lit(1000.0)).alias("seconds"),
         F.count("*").alias("events"),
-        _count_if(IS_PLAY).alias("plays"),
+        _count_if(is_play()).alias("plays"),
         _songs_played().alias("songs"),
         _count_if(F.col("user_id").isNull()).alias("logged_out_events"),
     )
@@ -61,7 +65,7 @@ def sessions_from_rows(ev: DataFrame, gap_ms: int) -> DataFrame:
         event_time(F.min("ts")).alias("session_start"),
         event_time(F.max("ts")).alias("session_end"),
         F.count("*").alias("events"),
-        _count_if(IS_PLAY).alias("plays"),
+        _count_if(is_play()).alias("plays"),
     ).drop("session_no")
 
 
@@ -93,7 +97,7 @@ def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
           .select("user_id", "ts", "session_id", "session_item", "level", "page"))
     seg = time_segment("ts")
     prev = with_neighbor(ev, "user_id", SEQUENCE, seg, ["level", "ts"])
-    counted = count_before(prev, "user_id", "ts", seg, IS_PLAY, "plays_before")
+    counted = count_before(prev, "user_id", "ts", seg, is_play(), "plays_before")
     changes = counted.where(F.col("prev_ts").isNotNull()
                             & ~F.col("level").eqNullSafe(F.col("prev_level")))
     return changes.select("user_id", event_time("ts").alias("changed_at"),
@@ -130,7 +134,7 @@ def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.groupBy("user_id").agg(
         event_time(F.first("churn_ts")).alias("churned_at"),
         F.first("level").alias("level"),
-        _count_if(IS_PLAY & (F.col("ts") < F.col("churn_ts"))).alias("plays"),
+        _count_if(is_play() & (F.col("ts") < F.col("churn_ts"))).alias("plays"),
         F.count_distinct(event_date("ts")).alias("active_days"),
         F.max("registration").alias("registration"),
     )
@@ -176,7 +180,7 @@ def platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, plays and listeners per client platform, with the share of all plays."""
     ev = distinct_events(spark, data_dir)
     per = ev.groupBy(platform().alias("platform")).agg(
-        F.count("*").alias("events"), _count_if(IS_PLAY).alias("plays"),
+        F.count("*").alias("events"), _count_if(is_play()).alias("plays"),
         F.count_distinct("user_id").alias("users"))
     return _share_of_total(per, "plays", "play_share")
 
@@ -202,9 +206,9 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         event_time(F.max("ts")).alias("last_seen"),
         F.count_distinct("session_id").alias("sessions"),
         F.count("*").alias("events"),
-        _count_if(IS_PLAY).alias("plays"),
+        _count_if(is_play()).alias("plays"),
         _songs_played().alias("songs"),
-        _count_if(IS_PLAY & (F.col("level") == "paid")).alias("_paid"),
+        _count_if(is_play() & (F.col("level") == "paid")).alias("_paid"),
         _count_if(F.col("page") == "Thumbs Up").alias("thumbs_up"),
         _count_if(F.col("page") == "Thumbs Down").alias("thumbs_down"),
     )
@@ -241,7 +245,7 @@ def skipped_plays(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   "length", "song", "artist")
     nxt = with_neighbor(ev, "session_id", ["session_item", "ts"], block_segment("session_item"),
                         ["ts"], prefix="next_", direction="next")
-    judged = nxt.where(IS_PLAY & F.col("length").isNotNull() & F.col("next_ts").isNotNull())
+    judged = nxt.where(is_play() & F.col("length").isNotNull() & F.col("next_ts").isNotNull())
     skipped = (F.col("next_ts") - F.col("ts")) < F.col("length") * 1000
     out = judged.groupBy("song", "artist").agg(F.count("*").alias("judged"),
                                                _count_if(skipped).alias("skipped"))
@@ -256,7 +260,7 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("events"),
         F.count_distinct("user_id").alias("active_users"),
         F.count_distinct(F.when(F.col("level") == "paid", F.col("user_id"))).alias("paid_users"),
-        _count_if(IS_PLAY).alias("plays"))
+        _count_if(is_play()).alias("plays"))
     first = (ev.where(F.col("user_id").isNotNull()).groupBy("user_id")
              .agg(event_date(F.min("ts")).alias("day"))
              .groupBy("day").agg(F.count("*").alias("new_users")))
@@ -358,3 +362,220 @@ def latest_user_level(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.max("ts").alias("_last"))
     return out.select("user_id", "_l.first_name", "_l.last_name", "_l.gender", "_l.level",
                       event_time("_first").alias("first_seen"), event_time("_last").alias("last_seen"))
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used to test the plans above --
+_DISTINCT_LOG = "(SELECT DISTINCT * FROM activity_log)"
+_PLAYS = "(SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong')"
+_ET = "make_timestamp(ts * 1000)"
+
+SESSION_SUMMARY_SQL = f"""
+SELECT session_id, MAX(user_id) AS user_id, make_timestamp(MIN(ts) * 1000) AS started,
+       make_timestamp(MAX(ts) * 1000) AS ended, (MAX(ts) - MIN(ts)) / 1000.0 AS seconds,
+       COUNT(*) AS events, COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+       COUNT(DISTINCT CASE WHEN page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
+                           THEN [song, artist] END) AS songs,
+       COUNT(*) FILTER (WHERE user_id IS NULL) AS logged_out_events
+FROM {_DISTINCT_LOG} GROUP BY session_id
+"""
+
+SESSIONIZE_BY_GAP_SQL = f"""
+WITH r AS (SELECT user_id, ts, page, session_id, session_item FROM {_DISTINCT_LOG} WHERE user_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN LAG(ts) OVER w IS NULL OR ts - LAG(ts) OVER w > 1800000 THEN 1 ELSE 0 END AS s
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY ts, session_id, session_item)),
+n AS (SELECT *, SUM(s) OVER (PARTITION BY user_id ORDER BY ts, session_id, session_item
+                             ROWS UNBOUNDED PRECEDING) AS k FROM g)
+SELECT user_id, make_timestamp(MIN(ts) * 1000) AS session_start, make_timestamp(MAX(ts) * 1000) AS session_end,
+       COUNT(*) AS events, COUNT(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM n GROUP BY user_id, k
+"""
+
+PAGE_COUNTS_DAILY_SQL = f"""
+SELECT CAST({_ET} AS DATE) AS day, page, COUNT(*) AS events, COUNT(DISTINCT user_id) AS users,
+       COUNT(*) FILTER (WHERE auth IS NULL OR auth NOT IN ('Logged In', 'Cancelled')) AS logged_out
+FROM {_DISTINCT_LOG} GROUP BY 1, 2
+"""
+
+ERROR_RATE_DAILY_SQL = f"""
+SELECT CAST({_ET} AS DATE) AS day, COUNT(*) AS requests, COUNT(*) FILTER (WHERE status = 404) AS errors,
+       COUNT(*) FILTER (WHERE status = 307) AS redirects,
+       COUNT(*) FILTER (WHERE status = 404) / COUNT(*) AS error_rate
+FROM {_DISTINCT_LOG} GROUP BY 1
+"""
+
+LEVEL_CHANGES_SQL = f"""
+WITH r AS (SELECT user_id, ts, session_id, session_item, level, page FROM {_DISTINCT_LOG} WHERE user_id IS NOT NULL),
+l AS (SELECT *, LAG(level) OVER w AS prev_level, LAG(ts) OVER w AS prev_ts
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY ts, session_id, session_item))
+SELECT l.user_id, make_timestamp(l.ts * 1000) AS changed_at, l.prev_level AS from_level, l.level AS to_level,
+       (SELECT COUNT(*) FROM r p WHERE p.user_id = l.user_id AND p.page = 'NextSong' AND p.ts < l.ts) AS plays_before
+FROM l WHERE l.prev_ts IS NOT NULL AND l.level IS DISTINCT FROM l.prev_level
+"""
+
+USER_LEVEL_HISTORY_SQL = f"""
+WITH r AS (SELECT user_id, ts, session_id, session_item, level FROM {_DISTINCT_LOG} WHERE user_id IS NOT NULL),
+l AS (SELECT *, CASE WHEN LAG(ts) OVER w IS NULL OR level IS DISTINCT FROM LAG(level) OVER w THEN 1 ELSE 0 END AS s
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY ts, session_id, session_item)),
+n AS (SELECT *, SUM(s) OVER (PARTITION BY user_id ORDER BY ts, session_id, session_item
+                             ROWS UNBOUNDED PRECEDING) AS k FROM l),
+runs AS (SELECT user_id, k, arg_min(level, [ts, session_id, session_item]) AS level, MIN(ts) AS first_ts,
+                COUNT(*) AS events FROM n GROUP BY user_id, k)
+SELECT user_id, level, make_timestamp(first_ts * 1000) AS valid_from,
+       make_timestamp(LEAD(first_ts) OVER (PARTITION BY user_id ORDER BY k) * 1000) AS valid_to, events
+FROM runs
+"""
+
+CHURNED_USERS_SQL = f"""
+WITH r AS (SELECT * FROM {_DISTINCT_LOG} WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, MIN(ts) AS churn_ts, arg_min(level, [ts, session_id, session_item]) AS level
+      FROM r WHERE page = 'Cancellation Confirmation' GROUP BY user_id)
+SELECT c.user_id, make_timestamp(c.churn_ts * 1000) AS churned_at, c.level,
+       COUNT(*) FILTER (WHERE r.page = 'NextSong' AND r.ts < c.churn_ts) AS plays,
+       COUNT(DISTINCT CAST(make_timestamp(r.ts * 1000) AS DATE)) AS active_days,
+       MAX(r.registration) AS registration
+FROM c JOIN r USING (user_id) GROUP BY c.user_id, c.churn_ts, c.level
+"""
+
+REGISTRATION_COHORT_RETENTION_SQL = """
+WITH r AS (SELECT * FROM activity_log WHERE user_id IS NOT NULL AND registration IS NOT NULL),
+c AS (SELECT user_id, strftime(make_timestamp(MIN(registration) * 1000), '%Y-%m') AS cohort FROM r GROUP BY user_id),
+m AS (SELECT DISTINCT user_id, strftime(make_timestamp(ts * 1000), '%Y-%m') AS activity_month FROM r),
+a AS (SELECT cohort, activity_month, COUNT(*) AS active_users FROM m JOIN c USING (user_id) GROUP BY 1, 2),
+s AS (SELECT cohort, COUNT(*) AS cohort_users FROM c GROUP BY 1)
+SELECT cohort, activity_month, active_users, cohort_users, active_users / cohort_users AS retention
+FROM a JOIN s USING (cohort)
+"""
+
+PLATFORM_SHARE_SQL = f"""
+WITH p AS (SELECT CASE WHEN contains(user_agent, 'iPhone') THEN 'ios' WHEN contains(user_agent, 'Android') THEN 'android'
+                       WHEN contains(user_agent, 'Windows NT') THEN 'windows' WHEN contains(user_agent, 'Macintosh') THEN 'mac'
+                       WHEN contains(user_agent, 'Linux') THEN 'linux' ELSE 'other' END AS platform, *
+           FROM {_DISTINCT_LOG})
+SELECT platform, COUNT(*) AS events, COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+       COUNT(DISTINCT user_id) AS users,
+       (COUNT(*) FILTER (WHERE page = 'NextSong')) / SUM(COUNT(*) FILTER (WHERE page = 'NextSong')) OVER () AS play_share
+FROM p GROUP BY platform
+"""
+
+PLAYS_BY_REGION_SQL = f"""
+SELECT CASE WHEN position(', ' IN location) > 0
+            THEN regexp_replace(regexp_extract(location, '.*, (.*)$', 1), '^\\s+|\\s+$', '', 'g') END AS region,
+       COUNT(*) AS plays, COUNT(DISTINCT user_id) AS listeners
+FROM {_PLAYS} GROUP BY 1
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+SELECT user_id, make_timestamp(MIN(ts) * 1000) AS first_seen, make_timestamp(MAX(ts) * 1000) AS last_seen,
+       COUNT(DISTINCT session_id) AS sessions, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+       COUNT(DISTINCT CASE WHEN page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
+                           THEN [song, artist] END) AS songs,
+       (COUNT(*) FILTER (WHERE page = 'NextSong' AND level = 'paid'))
+         / NULLIF(COUNT(*) FILTER (WHERE page = 'NextSong'), 0) AS paid_share,
+       COUNT(*) FILTER (WHERE page = 'Thumbs Up') AS thumbs_up,
+       COUNT(*) FILTER (WHERE page = 'Thumbs Down') AS thumbs_down
+FROM {_DISTINCT_LOG} WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+REPEAT_LISTENS_SQL = f"""
+SELECT user_id, song, artist, COUNT(*) AS listens, make_timestamp(MIN(ts) * 1000) AS first_at,
+       make_timestamp(MAX(ts) * 1000) AS last_at
+FROM {_PLAYS} WHERE user_id IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL
+GROUP BY 1, 2, 3 HAVING COUNT(*) >= 2
+"""
+
+SONG_TRANSITIONS_SQL = f"""
+WITH t AS (SELECT LAG(song) OVER w AS from_song, LAG(artist) OVER w AS from_artist, song AS to_song, artist AS to_artist
+           FROM {_PLAYS} WINDOW w AS (PARTITION BY session_id ORDER BY session_item, ts))
+SELECT from_song, from_artist, to_song, to_artist, COUNT(*) AS transitions FROM t
+WHERE from_song IS NOT NULL AND from_artist IS NOT NULL AND to_song IS NOT NULL AND to_artist IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+SKIPPED_PLAYS_SQL = f"""
+WITH n AS (SELECT *, LEAD(ts) OVER (PARTITION BY session_id ORDER BY session_item, ts) AS next_ts FROM {_DISTINCT_LOG})
+SELECT song, artist, COUNT(*) AS judged, COUNT(*) FILTER (WHERE next_ts - ts < length * 1000) AS skipped,
+       (COUNT(*) FILTER (WHERE next_ts - ts < length * 1000)) / COUNT(*) AS skip_rate
+FROM n WHERE page = 'NextSong' AND length IS NOT NULL AND next_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+WITH d AS (SELECT *, CAST({_ET} AS DATE) AS day FROM {_DISTINCT_LOG}),
+f AS (SELECT CAST(make_timestamp(MIN(ts) * 1000) AS DATE) AS day, user_id FROM d WHERE user_id IS NOT NULL GROUP BY user_id),
+nu AS (SELECT day, COUNT(*) AS new_users FROM f GROUP BY day)
+SELECT d.day, COUNT(*) AS events, COUNT(DISTINCT user_id) AS active_users,
+       COUNT(DISTINCT CASE WHEN level = 'paid' THEN user_id END) AS paid_users,
+       COALESCE(ANY_VALUE(nu.new_users), 0) AS new_users, COUNT(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM d LEFT JOIN nu USING (day) GROUP BY d.day
+"""
+
+PLAYS_BY_HOUR_SQL = f"""
+SELECT CAST(hour({_ET}) AS INTEGER) AS hour, COUNT(*) AS plays, COUNT(DISTINCT user_id) AS listeners,
+       COUNT(*) FILTER (WHERE level = 'paid') AS paid_plays
+FROM {_PLAYS} GROUP BY 1
+"""
+
+PLAYS_BY_WEEKDAY_SQL = f"""
+SELECT CAST(dayofweek({_ET}) AS INTEGER) AS weekday, level, COUNT(*) AS plays FROM {_PLAYS} GROUP BY 1, 2
+"""
+
+MONTHLY_PLAYS_BY_LEVEL_SQL = f"""
+SELECT CAST(year({_ET}) AS INTEGER) AS year, CAST(month({_ET}) AS INTEGER) AS month,
+       COUNT(*) FILTER (WHERE level = 'free') AS free_plays, COUNT(*) FILTER (WHERE level = 'paid') AS paid_plays,
+       (COUNT(*) FILTER (WHERE level = 'paid'))
+         / NULLIF(COUNT(*) FILTER (WHERE level IN ('free', 'paid')), 0) AS paid_share
+FROM {_PLAYS} GROUP BY 1, 2
+"""
+
+TOP_ARTISTS_SQL = f"""
+SELECT artist, COUNT(*) AS plays, COUNT(DISTINCT user_id) AS listeners FROM {_PLAYS}
+WHERE artist IS NOT NULL GROUP BY artist ORDER BY plays DESC, artist LIMIT 20
+"""
+
+TOP_SONGS_PER_DAY_SQL = f"""
+WITH c AS (SELECT CAST({_ET} AS DATE) AS day, song, artist, COUNT(*) AS plays FROM {_PLAYS}
+           WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(RANK() OVER (PARTITION BY day ORDER BY plays DESC) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 3
+"""
+
+TOP_SONGS_BY_LEVEL_SQL = f"""
+WITH c AS (SELECT level, song, artist, COUNT(*) AS plays FROM {_PLAYS}
+           WHERE song IS NOT NULL AND artist IS NOT NULL AND level IN ('free', 'paid') GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(RANK() OVER (PARTITION BY level ORDER BY plays DESC) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+USER_FAVORITE_ARTIST_SQL = f"""
+WITH c AS (SELECT user_id, artist, COUNT(*) AS artist_plays FROM {_PLAYS}
+           WHERE user_id IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY artist_plays DESC, artist) AS rn,
+             SUM(artist_plays) OVER (PARTITION BY user_id) AS total_plays FROM c)
+SELECT user_id, artist, artist_plays, CAST(total_plays AS BIGINT) AS total_plays, artist_plays / total_plays AS share
+FROM r WHERE rn = 1
+"""
+
+LISTENING_TIME_PER_USER_SQL = f"""
+SELECT user_id, level, COUNT(*) AS plays, COALESCE(SUM(length), 0) AS seconds,
+       SUM(length) / NULLIF(COUNT(length), 0) AS avg_seconds
+FROM {_PLAYS} WHERE user_id IS NOT NULL GROUP BY 1, 2
+"""
+
+SONG_DAILY_TREND_SQL = f"""
+WITH c AS (SELECT song, artist, CAST({_ET} AS DATE) AS day, COUNT(*) AS plays FROM {_PLAYS}
+           WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2, 3)
+SELECT song, artist, day, plays,
+       CAST(SUM(plays) OVER (PARTITION BY song, artist ORDER BY day
+                             RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS plays_7d,
+       MIN(day) OVER (PARTITION BY song, artist) AS first_day
+FROM c
+"""
+
+LATEST_USER_LEVEL_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY ts DESC, session_id DESC, session_item DESC) AS rn,
+                  MIN(ts) OVER (PARTITION BY user_id) AS lo, MAX(ts) OVER (PARTITION BY user_id) AS hi
+           FROM activity_log WHERE user_id IS NOT NULL)
+SELECT user_id, first_name, last_name, gender, level, make_timestamp(lo * 1000) AS first_seen,
+       make_timestamp(hi * 1000) AS last_seen
+FROM r WHERE rn = 1
+"""

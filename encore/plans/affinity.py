@@ -77,3 +77,27 @@ def artist_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     comp = connected_components(edges, "artist_id", "artist_name")
     sizes = comp.groupBy("component").agg(F.count("*").alias("size"))
     return comp.join(sizes, "component").select("artist_id", "component", "size")
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used to test the plans above --
+CO_LISTENED_ARTIST_PAIRS_SQL = """
+WITH i AS (SELECT DISTINCT session_id, artist FROM activity_log WHERE page = 'NextSong' AND artist IS NOT NULL)
+SELECT a.artist AS artist_a, b.artist AS artist_b, COUNT(*) AS sessions
+FROM i a JOIN i b ON a.session_id = b.session_id AND a.artist < b.artist
+GROUP BY 1, 2 HAVING COUNT(*) >= 3
+"""
+
+SIMILAR_SONGS_SQL = """
+WITH i AS (SELECT DISTINCT session_id, song, artist FROM activity_log
+           WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL),
+n AS (SELECT song, artist, COUNT(*) AS n FROM i GROUP BY 1, 2),
+p AS (SELECT a.song, a.artist, b.song AS other_song, b.artist AS other_artist, COUNT(*) AS shared
+      FROM i a JOIN i b ON a.session_id = b.session_id AND (a.song <> b.song OR a.artist <> b.artist)
+      GROUP BY 1, 2, 3, 4),
+s AS (SELECT p.*, p.shared / sqrt(n1.n * n2.n) AS similarity FROM p
+      JOIN n n1 ON p.song = n1.song AND p.artist = n1.artist
+      JOIN n n2 ON p.other_song = n2.song AND p.other_artist = n2.artist),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY song, artist
+                                   ORDER BY similarity DESC, shared DESC, other_song, other_artist) AS rn FROM s)
+SELECT song, artist, other_song, other_artist, shared, similarity FROM r WHERE rn <= 5
+"""

@@ -81,3 +81,58 @@ def canonical_artists(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("_v.artist_location").alias("location"),
                        F.col("_v.artist_latitude").alias("latitude"),
                        F.col("_v.artist_longitude").alias("longitude"), "variants")
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used to test the plans above --
+CATALOG_BY_DECADE_SQL = """
+WITH s AS (SELECT song_id, year, duration,
+                  ROW_NUMBER() OVER (PARTITION BY song_id ORDER BY year DESC NULLS LAST, duration DESC NULLS LAST) AS rn
+           FROM song_catalog WHERE song_id IS NOT NULL)
+SELECT CASE WHEN year IS NOT NULL AND year <> 0 THEN CAST(year - year % 10 AS INTEGER) END AS decade,
+       COUNT(*) AS songs, AVG(duration) AS avg_duration
+FROM s WHERE rn = 1 GROUP BY 1
+"""
+
+ARTIST_CATALOG_SUMMARY_SQL = """
+WITH p AS (SELECT artist_id, song_id, MAX(duration) AS duration, MIN(NULLIF(year, 0)) AS lo, MAX(NULLIF(year, 0)) AS hi
+           FROM song_catalog WHERE artist_id IS NOT NULL GROUP BY 1, 2)
+SELECT artist_id, COUNT(song_id) AS songs, CAST(MIN(lo) AS INTEGER) AS first_year, CAST(MAX(hi) AS INTEGER) AS last_year,
+       SUM(CASE WHEN song_id IS NOT NULL THEN duration END) AS total_duration
+FROM p GROUP BY artist_id
+"""
+
+TITLE_COLLISIONS_SQL = """
+SELECT title, COUNT(DISTINCT artist_id) AS artists, COUNT(DISTINCT song_id) AS songs,
+       list_sort(list(DISTINCT artist_name) FILTER (WHERE artist_name IS NOT NULL)) AS artist_names
+FROM song_catalog WHERE title IS NOT NULL AND artist_id IS NOT NULL
+GROUP BY title HAVING COUNT(DISTINCT artist_id) >= 2
+"""
+
+ARTIST_NAMESAKES_SQL = """
+SELECT artist_name, COUNT(DISTINCT artist_id) AS ids, list_sort(list(DISTINCT artist_id)) AS artist_ids,
+       COUNT(DISTINCT song_id) AS songs
+FROM song_catalog WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL
+GROUP BY artist_name HAVING COUNT(DISTINCT artist_id) >= 2
+"""
+
+SONGS_NEVER_PLAYED_SQL = """
+WITH played AS (SELECT DISTINCT c.song_id FROM song_catalog c JOIN activity_log e
+                ON e.page = 'NextSong' AND e.song = c.title AND e.artist = c.artist_name WHERE c.song_id IS NOT NULL),
+r AS (SELECT song_id, title, artist_id,
+             ROW_NUMBER() OVER (PARTITION BY song_id ORDER BY title NULLS FIRST, artist_id NULLS FIRST) AS rn
+      FROM song_catalog WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM played))
+SELECT song_id, title, artist_id FROM r WHERE rn = 1
+"""
+
+CANONICAL_ARTISTS_SQL = """
+WITH v AS (SELECT artist_id, artist_name, artist_location, artist_latitude, artist_longitude,
+                  COUNT(DISTINCT song_id) AS songs
+           FROM (SELECT DISTINCT * FROM song_catalog WHERE artist_id IS NOT NULL) GROUP BY 1, 2, 3, 4, 5),
+r AS (SELECT *, COUNT(*) OVER (PARTITION BY artist_id) AS variants,
+             ROW_NUMBER() OVER (PARTITION BY artist_id ORDER BY songs DESC, artist_latitude IS NULL,
+                                COALESCE(artist_location = '', TRUE), artist_location IS NULL, artist_location,
+                                artist_name NULLS FIRST, artist_latitude NULLS FIRST, artist_longitude NULLS FIRST) AS rn
+      FROM v)
+SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude, variants FROM r WHERE rn = 1
+"""

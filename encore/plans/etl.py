@@ -221,3 +221,36 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return keys(log_lines(spark, data_dir), "line", "log", log_keys).unionByName(
         keys(song_files(spark, data_dir), "body", "song", song_keys))
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above --
+_STAR_COUNTS = """
+WITH sp AS (SELECT 1 FROM activity_log e JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name)
+SELECT 'songplays' AS table_name, {k_fact} * (SELECT COUNT(*) FROM sp) AS row_count
+UNION ALL SELECT 'users', {k} * (SELECT COUNT(*) FROM (SELECT DISTINCT user_id, first_name, last_name, gender, level
+                                                       FROM activity_log WHERE user_id IS NOT NULL))
+UNION ALL SELECT 'songs', {k} * (SELECT COUNT(*) FROM (SELECT DISTINCT song_id, title, artist_id, year, duration
+                                                       FROM song_catalog WHERE song_id IS NOT NULL))
+UNION ALL SELECT 'artists', {k} * (SELECT COUNT(*) FROM (SELECT DISTINCT artist_id, artist_name, artist_location,
+                                                         artist_latitude, artist_longitude
+                                                         FROM song_catalog WHERE artist_id IS NOT NULL))
+UNION ALL SELECT 'time', {k} * (SELECT COUNT(DISTINCT ts - ts % 1000) FROM activity_log)
+"""
+
+POPULATE_STAR_SQL = _STAR_COUNTS.format(k=1, k_fact=1)
+
+RERUN_ETL_WITHOUT_RESET_SQL = _STAR_COUNTS.format(k=2, k_fact=5) + """
+UNION ALL SELECT 'staging_events', 2 * (SELECT COUNT(*) FROM activity_log)
+UNION ALL SELECT 'staging_songs', 2 * (SELECT COUNT(*) FROM song_catalog)
+"""
+
+FULL_REFRESH_ETL_SQL = _STAR_COUNTS.format(k=1, k_fact=1) + """
+UNION ALL SELECT 'staging_events', (SELECT COUNT(*) FROM activity_log)
+UNION ALL SELECT 'staging_songs', (SELECT COUNT(*) FROM song_catalog)
+"""
+
+SCAN_LOG_PREFIX_SQL = """
+SELECT path, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE line IS NULL OR regexp_replace(line, '^\\s+|\\s+$', '', 'g') = '') AS blank_lines
+FROM log_lines WHERE starts_with(path, 'log_data/') GROUP BY path
+"""

@@ -190,3 +190,26 @@ def incremental_star_update(spark: SparkSession, data_dir: str, split_ts: int =
     users = wh.table("users_current").agg(F.count("*").alias("row_count")).select(
         F.lit("users").alias("table_name"), "row_count")
     return counts.unionByName(users)
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above --
+EXPORT_SONGPLAYS_PARTITIONED_SQL = """
+SELECT CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, COUNT(*) AS rows
+FROM (SELECT make_timestamp((e.ts - e.ts % 1000) * 1000) AS t
+      FROM activity_log e JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name)
+GROUP BY 1, 2
+"""
+
+UPSERT_USERS_DIMENSION_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY ts DESC, session_id DESC, session_item DESC) AS rn
+           FROM activity_log WHERE user_id IS NOT NULL)
+SELECT user_id, first_name, last_name, gender, level, make_timestamp(ts * 1000) AS last_seen FROM r WHERE rn = 1
+"""
+
+INCREMENTAL_STAR_UPDATE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong'),
+c AS (SELECT DISTINCT * FROM song_catalog)
+SELECT 'songplays' AS table_name, (SELECT COUNT(*) FROM p JOIN c ON p.song = c.title AND p.artist = c.artist_name) AS row_count
+UNION ALL SELECT 'users', (SELECT COUNT(DISTINCT user_id) FROM activity_log)
+UNION ALL SELECT 'time', (SELECT COUNT(DISTINCT ts - ts % 1000) FROM activity_log)
+"""

@@ -126,3 +126,40 @@ def dedup_activity_log(spark: SparkSession, data_dir: str, warehouse: Warehouse
     wh = warehouse or Warehouse.fresh(spark, "dedup")
     wh.replace("staging_events", distinct_events(spark, data_dir))
     return wh.table("staging_events")
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used to test the plans above --
+UNMATCHED_EVENTS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong')
+SELECT song, artist, COUNT(*) AS plays, COUNT(DISTINCT user_id) AS listeners FROM p
+WHERE NOT EXISTS (SELECT 1 FROM song_catalog c WHERE c.title = p.song AND c.artist_name = p.artist)
+GROUP BY song, artist
+"""
+
+ROW_COUNT_REPORT_SQL = """
+WITH sp AS (SELECT 1 FROM activity_log e JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name)
+SELECT 'staging_events' AS table_name, (SELECT COUNT(*) FROM activity_log) AS row_count
+UNION ALL SELECT 'staging_songs', (SELECT COUNT(*) FROM song_catalog)
+UNION ALL SELECT 'songplays', (SELECT COUNT(*) FROM sp)
+UNION ALL SELECT 'users', (SELECT COUNT(*) FROM (SELECT DISTINCT user_id, first_name, last_name, gender, level
+                                                 FROM activity_log WHERE user_id IS NOT NULL))
+UNION ALL SELECT 'songs', (SELECT COUNT(*) FROM (SELECT DISTINCT song_id, title, artist_id, year, duration
+                                                 FROM song_catalog WHERE song_id IS NOT NULL))
+UNION ALL SELECT 'artists', (SELECT COUNT(*) FROM (SELECT DISTINCT artist_id, artist_name, artist_location,
+                                                   artist_latitude, artist_longitude
+                                                   FROM song_catalog WHERE artist_id IS NOT NULL))
+UNION ALL SELECT 'time', (SELECT COUNT(DISTINCT ts - ts % 1000) FROM activity_log)
+"""
+
+DEDUP_ACTIVITY_LOG_SQL = "SELECT DISTINCT * FROM activity_log"
+
+PRIMARY_KEY_AUDIT_SQL = """
+WITH users AS (SELECT DISTINCT user_id, first_name, last_name, gender, level FROM activity_log WHERE user_id IS NOT NULL),
+songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog WHERE song_id IS NOT NULL),
+artists AS (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
+            FROM song_catalog WHERE artist_id IS NOT NULL)
+SELECT 'users' AS table_name, CAST(user_id AS VARCHAR) AS key_value, COUNT(*) AS row_count FROM users
+GROUP BY user_id HAVING COUNT(*) > 1
+UNION ALL SELECT 'songs', song_id, COUNT(*) FROM songs GROUP BY song_id HAVING COUNT(*) > 1
+UNION ALL SELECT 'artists', artist_id, COUNT(*) FROM artists GROUP BY artist_id HAVING COUNT(*) > 1
+"""

@@ -11,39 +11,52 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
-STAGING_EVENTS = StructType.fromDDL(
+_TYPES = {"STRING": StringType(), "INT": IntegerType(), "BIGINT": LongType(), "DOUBLE": DoubleType(),
+          "TIMESTAMP_NTZ": TimestampNTZType()}
+
+
+def _schema(columns: str) -> StructType:
+    """A nullable schema from ``"name TYPE, name TYPE, ..."`` (importable without a session)."""
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
+STAGING_EVENTS = _schema(
     "artist STRING, auth STRING, first_name STRING, gender STRING, session_item INT, "
     "last_name STRING, length DOUBLE, level STRING, location STRING, method STRING, "
     "page STRING, registration BIGINT, session_id BIGINT, song STRING, status INT, "
     "ts BIGINT, user_agent STRING, user_id BIGINT"
 )
 
-STAGING_SONGS = StructType.fromDDL(
+STAGING_SONGS = _schema(
     "num_songs INT, artist_id STRING, artist_latitude DOUBLE, artist_longitude DOUBLE, "
     "artist_location STRING, artist_name STRING, song_id STRING, title STRING, "
     "duration DOUBLE, year INT"
 )
 
-SONGPLAYS = StructType.fromDDL(
+SONGPLAYS = _schema(
     "songplay_id BIGINT, start_time TIMESTAMP_NTZ, user_id BIGINT, level STRING, "
     "song_id STRING, artist_id STRING, session_id BIGINT, location STRING, user_agent STRING"
 )
 
-USERS = StructType.fromDDL(
+USERS = _schema(
     "user_id BIGINT, first_name STRING, last_name STRING, gender STRING, level STRING"
 )
 
-SONGS = StructType.fromDDL(
+SONGS = _schema(
     "song_id STRING, title STRING, artist_id STRING, year INT, duration DOUBLE"
 )
 
-ARTISTS = StructType.fromDDL(
+ARTISTS = _schema(
     "artist_id STRING, name STRING, location STRING, latitude DOUBLE, longitude DOUBLE"
 )
 
-TIME = StructType.fromDDL(
+TIME = _schema(
     "start_time TIMESTAMP_NTZ, hour INT, day INT, week INT, month INT, year INT, weekday STRING"
 )
 
@@ -96,6 +109,6 @@ STAGING_TABLES = ("staging_events", "staging_songs")
 STAR_TABLES = ("songplays", "users", "songs", "artists", "time")
 ALL_TABLES = STAGING_TABLES + STAR_TABLES
 
-QUARANTINE = StructType.fromDDL(
+QUARANTINE = _schema(
     "source STRING, path STRING, line_no INT, line STRING, reason STRING"
 )

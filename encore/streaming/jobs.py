@@ -175,3 +175,19 @@ def _close_open_sessions(spark, data_dir, closed, run, sessions_from_rows) -> Da
     flush = f"{run.output}_end"
     still_open.write.mode("overwrite").parquet(flush)
     return emitted.unionByName(spark.read.parquet(flush))
+
+
+# -- reference SQL (DuckDB dialect) over the activity log, used to test the jobs above --
+STREAMING_PLAYS_PER_MINUTE_SQL = """
+SELECT time_bucket(INTERVAL 1 MINUTE, make_timestamp(ts * 1000)) AS window_start, COUNT(*) AS plays,
+       COUNT(DISTINCT user_id) AS listeners, COUNT(*) FILTER (WHERE level = 'paid') AS paid_plays
+FROM (SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong') GROUP BY 1
+"""
+
+STREAMING_TOP_SONGS_HOURLY_SQL = """
+WITH c AS (SELECT time_bucket(INTERVAL 1 HOUR, make_timestamp(ts * 1000)) AS window_start, song, artist, COUNT(*) AS plays
+           FROM (SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong')
+           WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(RANK() OVER (PARTITION BY window_start ORDER BY plays DESC) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 3
+"""
