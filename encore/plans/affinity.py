@@ -70,6 +70,22 @@ def artist_co_listen_pagerank(spark: SparkSession, data_dir: str, damping: float
     return ranks.select("artist", F.col("groups").alias("sessions"), "rank")
 
 
+def artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue artist with a play: plays, listeners, paying listeners and songs played.
+
+    Counted over the cleaned fact (real plays once each, distinct catalogue rows).
+    """
+    from encore.operators.star import clean_songplay_rows
+    from encore.sources.tables import activity_log
+
+    fact = clean_songplay_rows(activity_log(spark, data_dir), song_catalog(spark, data_dir))
+    return fact.groupBy("artist_id").agg(
+        F.count("*").alias("plays"),
+        F.count_distinct("user_id").alias("listeners"),
+        F.count_distinct(F.when(F.col("level") == "paid", F.col("user_id"))).alias("paid_listeners"),
+        F.count_distinct("song_id").alias("songs"))
+
+
 def artist_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist ids linked through identical artist names, grouped into components."""
     edges = song_catalog(spark, data_dir).where(
@@ -101,3 +117,12 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY song, artist
                                    ORDER BY similarity DESC, shared DESC, other_song, other_artist) AS rn FROM s)
 SELECT song, artist, other_song, other_artist, shared, similarity FROM r WHERE rn <= 5
 """
+
+ARTIST_REACH_SQL = """
+WITH p AS (SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong'),
+c AS (SELECT DISTINCT * FROM song_catalog),
+f AS (SELECT p.user_id, p.level, c.song_id, c.artist_id FROM p JOIN c ON p.song = c.title AND p.artist = c.artist_name)
+SELECT artist_id, COUNT(*) AS plays, COUNT(DISTINCT user_id) AS listeners,
+       COUNT(DISTINCT CASE WHEN level = 'paid' THEN user_id END) AS paid_listeners, COUNT(DISTINCT song_id) AS songs
+FROM f GROUP BY artist_id
+"""

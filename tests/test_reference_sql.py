@@ -65,6 +65,7 @@ CASES = {
     "incremental_star_update": (layout.INCREMENTAL_STAR_UPDATE_SQL, layout.incremental_star_update),
     "co_listened_artist_pairs": (affinity.CO_LISTENED_ARTIST_PAIRS_SQL, affinity.co_listened_artist_pairs),
     "similar_songs": (affinity.SIMILAR_SONGS_SQL, affinity.similar_songs),
+    "artist_reach": (affinity.ARTIST_REACH_SQL, affinity.artist_reach),
     "streaming_dedup_events": (quality.DEDUP_ACTIVITY_LOG_SQL, streaming.streaming_dedup_events),
     "streaming_session_windows": (activity.SESSIONIZE_BY_GAP_SQL, streaming.streaming_session_windows),
     "streaming_latest_level_upsert": (layout.UPSERT_USERS_DIMENSION_SQL,
