@@ -52,6 +52,42 @@ class Star:
                 "artists": self.artists, "time": self.time}
 
 
+class StoredStar:
+    """The star as stored in a warehouse, with the same properties as :class:`Star`.
+
+    Dimensions come through :meth:`Warehouse.dimension`, so they are broadcast
+    when their stored size allows; ``songplays`` and ``time`` keep their shared
+    bucketing by ``start_time``, so joining them moves no rows.
+    """
+
+    def __init__(self, warehouse):
+        self.wh = warehouse
+
+    @property
+    def songplay_rows(self) -> DataFrame:
+        return self.wh.table("songplays")
+
+    @property
+    def songplays(self) -> DataFrame:
+        return self.wh.table("songplays")
+
+    @property
+    def users(self) -> DataFrame:
+        return self.wh.dimension("users")
+
+    @property
+    def songs(self) -> DataFrame:
+        return self.wh.dimension("songs")
+
+    @property
+    def artists(self) -> DataFrame:
+        return self.wh.dimension("artists")
+
+    @property
+    def time(self) -> DataFrame:
+        return self.wh.table("time")
+
+
 def plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct play rows of the activity log (exact repeats once)."""
     return star.plays(activity_log(spark, data_dir)).distinct()

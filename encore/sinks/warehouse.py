@@ -173,6 +173,17 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def dimension(self, name: str, max_broadcast_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+        """A stored dimension, marked for broadcast only when its stored size is known and small.
+
+        The size comes from catalog statistics over the table's files; a table
+        over the limit, or of unknown size, is returned unmarked and joins by
+        shuffle (with AQE free to broadcast it if it measures small at run time).
+        """
+        df = self.table(name)
+        size = self.table_size_bytes(name)
+        return F.broadcast(df) if size is not None and size <= max_broadcast_bytes else df
+
     def table_size_bytes(self, name: str) -> int | None:
         """Stored size from catalog statistics (computed without scanning rows)."""
         self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS NOSCAN")
