@@ -108,13 +108,6 @@ class Warehouse:
             return df.orderBy(spec.sort_by)
         return df
 
-    def with_ids(self, name: str, rows: DataFrame) -> DataFrame:
-        """Rows of a table with a surrogate key, numbered after the stored ids."""
-        spec = TABLES[name]
-        existing = self.table(name) if self.exists(name) else None
-        start = next_free_id(existing, spec.key)
-        return with_surrogate_id(rows, spec.key, start)
-
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows; the table commits alone and a failed write adds nothing.
 
@@ -129,11 +122,21 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.qualified(name))
             return
         self.create(name)
+        start = None
         if spec.key == "songplay_id" and "songplay_id" not in df.columns:
-            df = self.with_ids(name, df)
-        self._arranged(spec, self._conform(spec, df)).write.insertInto(self.qualified(name))
+            existing = self.table(name) if self.exists(name) else None
+            start = next_free_id(existing, spec.key)
+        self._write(spec, df, self.qualified(name), start)
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    def _write(self, spec: TableSpec, df: DataFrame, target: str, id_start: int | None) -> None:
+        """Arrange, number (after the shuffle, inside the write tasks), check and insert."""
+        rows = self._arranged(spec, df)
+        if id_start is not None:
+            # Numbered after the exchange: a retried write task renumbers only its own output.
+            rows = with_surrogate_id(rows, spec.key, id_start)
+        self._conform(spec, rows).write.insertInto(target)
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Swap in ``df`` as the whole table, atomically for readers.
 
@@ -143,8 +146,7 @@ class Warehouse:
         readers that already planned against them.
         """
         spec = TABLES.get(name)
-        if spec is not None and spec.key == "songplay_id" and "songplay_id" not in df.columns:
-            df = with_surrogate_id(df, "songplay_id", 0)
+        id_start = 0 if spec is not None and spec.key == "songplay_id" and "songplay_id" not in df.columns else None
         staging = f"{name}__next_{uuid.uuid4().hex[:8]}"
         path = self._new_path(name)
         if spec is None:
@@ -152,7 +154,7 @@ class Warehouse:
             df.write.insertInto(self.qualified(staging))
         else:
             self.spark.sql(self._ddl(spec, staging, path))
-            self._arranged(spec, self._conform(spec, df)).write.insertInto(self.qualified(staging))
+            self._write(spec, df, self.qualified(staging), id_start)
         # The staging entry is external, so dropping it keeps the written files.
         self.spark.sql(f"DROP TABLE {self.qualified(staging)}")
         if self.exists(name):
