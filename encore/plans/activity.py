@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.timeparts import event_date, event_time, weekday_number
-from encore.operators.timeline import (count_before, running_count, time_segment, with_neighbor,
-                                       block_segment)
+from encore.operators.timeline import (SEGMENT, block_segment, count_before, running_count, time_segment,
+                                       with_neighbor)
 from encore.plans.inputs import distinct_events, plays
 from encore.sources.tables import activity_log
 
@@ -58,9 +58,10 @@ def sessions_from_rows(ev: DataFrame, gap_ms: int) -> DataFrame:
     """Gap sessions of logged-in rows: (user_id, session_start, session_end, events, plays)."""
     seg = time_segment("ts")
     prev = with_neighbor(ev.select("user_id", "ts", "session_id", "session_item", "page"),
-                         "user_id", SEQUENCE, seg, ["ts"])
+                         "user_id", SEQUENCE, seg, ["ts"], keep_segment=True)
     starts = F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_ms)
-    numbered = running_count(prev, "user_id", SEQUENCE, seg, starts, "session_no")
+    # The second pass reuses the first one's (user, segment) partitioning.
+    numbered = running_count(prev, "user_id", SEQUENCE, SEGMENT, starts, "session_no")
     return numbered.groupBy("user_id", "session_no").agg(
         event_time(F.min("ts")).alias("session_start"),
         event_time(F.max("ts")).alias("session_end"),
@@ -96,8 +97,8 @@ def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = (distinct_events(spark, data_dir).where(F.col("user_id").isNotNull())
           .select("user_id", "ts", "session_id", "session_item", "level", "page"))
     seg = time_segment("ts")
-    prev = with_neighbor(ev, "user_id", SEQUENCE, seg, ["level", "ts"])
-    counted = count_before(prev, "user_id", "ts", seg, is_play(), "plays_before")
+    prev = with_neighbor(ev, "user_id", SEQUENCE, seg, ["level", "ts"], keep_segment=True)
+    counted = count_before(prev, "user_id", "ts", SEGMENT, is_play(), "plays_before")
     changes = counted.where(F.col("prev_ts").isNotNull()
                             & ~F.col("level").eqNullSafe(F.col("prev_level")))
     return changes.select("user_id", event_time("ts").alias("changed_at"),
@@ -110,9 +111,9 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = (distinct_events(spark, data_dir).where(F.col("user_id").isNotNull())
           .select("user_id", "ts", "session_id", "session_item", "level"))
     seg = time_segment("ts")
-    prev = with_neighbor(ev, "user_id", SEQUENCE, seg, ["level", "ts"])
+    prev = with_neighbor(ev, "user_id", SEQUENCE, seg, ["level", "ts"], keep_segment=True)
     starts = F.col("prev_ts").isNull() | ~F.col("level").eqNullSafe(F.col("prev_level"))
-    runs = running_count(prev, "user_id", SEQUENCE, seg, starts, "run_no")
+    runs = running_count(prev, "user_id", SEQUENCE, SEGMENT, starts, "run_no")
     per_run = runs.groupBy("user_id", "run_no").agg(
         F.min_by("level", F.struct(*SEQUENCE)).alias("level"),
         F.min("ts").alias("first_ts"),
