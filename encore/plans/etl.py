@@ -8,11 +8,13 @@ safely and a run that sets bad input aside instead of failing.
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.convert import checked_number
+from encore.functions.timeparts import event_date
 from encore.operators import star
 from encore.operators.constraints import null_flag
 from encore.schemas import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TABLES
@@ -181,11 +183,8 @@ def scan_log_prefix(spark: SparkSession, data_dir: str, prefix: str = "log_data/
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per (delivery day, event day), flagging events delivered after their day."""
-    from encore.functions.convert import checked_number
-    from encore.functions.timeparts import event_date
-
     lines = log_lines(spark, data_dir)
-    doc, is_object = json_load._one_object(F.col("line"))
+    doc, is_object = json_load.one_json_object(F.col("line"))
     staged = lines.select("path", doc.alias("_doc"), is_object.alias("_obj"))
     ts, ok = checked_number(F.try_variant_get(F.col("_doc"), "$.ts", "string"), STAGING_EVENTS["ts"].dataType)
     usable = staged.select("path", ts.alias("ts"), (F.col("_obj") & ok).alias("_ok")).where(
@@ -198,8 +197,6 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _path_key(path: str) -> str | None:
     """The top-level key a JSON path names: ``$.key`` or ``$['key']``."""
-    import re
-
     m = re.fullmatch(r"\$\.([^.\[\]]+)|\$\['([^']*)'\]", path.strip())
     return None if m is None else (m.group(1) or m.group(2))
 
@@ -211,7 +208,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     song_keys = [f.name for f in STAGING_SONGS.fields]
 
     def keys(df: DataFrame, text: str, source: str, expected: list[str]) -> DataFrame:
-        doc, is_object = json_load._one_object(F.col(text))
+        doc, is_object = json_load.one_json_object(F.col(text))
         ks = F.map_keys(F.try_variant_get(doc, "$", "map<string,variant>"))
         exploded = df.select(F.explode(F.when(is_object, ks).otherwise(F.array(F.lit(None).cast("string"))))
                              .alias("key"))

@@ -18,6 +18,7 @@ CASES = {
     "top_songs": (questions.TOP_SONGS_SQL, questions.top_songs),
     "plays_on_day": (questions.PLAYS_ON_DAY_SQL, questions.plays_on_day),
     "plays_rollup_calendar": (questions.PLAYS_ROLLUP_CALENDAR_SQL, questions.plays_rollup_calendar),
+    "plays_on_weekday_in_month": (questions.PLAYS_ON_WEEKDAY_IN_MONTH_SQL, questions.plays_on_weekday_in_month),
     "songplays_with_calendar": (questions.SONGPLAYS_WITH_CALENDAR_SQL, layout.songplays_with_calendar),
     "session_summary": (activity.SESSION_SUMMARY_SQL, activity.session_summary),
     "sessionize_by_gap": (activity.SESSIONIZE_BY_GAP_SQL, activity.sessionize_by_gap),
