@@ -171,3 +171,25 @@ def test_recommendations_are_unplayed_and_ten_each(spark, sf001):
 def test_scores_are_probabilities(spark, sf001, fn, col):
     rows = fn(spark, sf001).collect()
     assert rows and all(r[col] is None or 0.0 <= r[col] <= 1.0 for r in rows)
+
+
+def test_churn_model_beats_chance_on_held_out_listeners(spark):
+    import os
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    sf01 = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    held = models.predict_churn(spark, sf01).where("holdout").withColumn("churned", F.col("churned").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="churned").evaluate(held)
+    assert auc > 0.55
+
+
+def test_every_listener_gets_one_repeatable_cluster(spark, sf001):
+    first = {r.user_id: r.cluster for r in models.listener_clusters(spark, sf001, k=4).collect()}
+    again = {r.user_id: r.cluster for r in models.listener_clusters(spark, sf001, k=4).collect()}
+    listeners = duckdb.connect().execute(
+        f"SELECT COUNT(DISTINCT user_id) FROM read_parquet('{sf001}/activity_log.parquet') "
+        "WHERE user_id IS NOT NULL AND page NOT IN ('Cancel', 'Cancellation Confirmation')").fetchall()[0][0]
+    assert len(first) == listeners and first == again
+    assert set(first.values()) <= {0, 1, 2, 3}
