@@ -29,6 +29,23 @@ def plays(events: DataFrame) -> DataFrame:
     return events.where(F.col("page") == PLAY_PAGE)
 
 
+# Log rows equal in these columns are copies of one delivery of an event.
+COPY_KEY = ["session_id", "session_item"]
+
+
+def dedup_copies(events: DataFrame) -> DataFrame:
+    """The log with repeated deliveries of an event kept once.
+
+    Rows that share (session_id, session_item) are exact copies, so keeping one
+    row per key equals whole-row ``distinct``; but Spark plans it as an
+    aggregate of ``first()`` values, which collapses copies before the shuffle
+    *and* lets column pruning drop every column the caller does not use.
+    Filters on row attributes may be applied before this step: copies agree
+    on every column.
+    """
+    return events.dropDuplicates(COPY_KEY)
+
+
 def match_catalog(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Pairs (event, catalogue row) with equal title and artist name, compared exactly.
 
@@ -56,7 +73,7 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def clean_songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Fact rows counting only plays, each distinct event once, against distinct catalogue rows."""
-    return songplay_rows(plays(events).distinct(), songs.distinct())
+    return songplay_rows(dedup_copies(plays(events)), songs.distinct())
 
 
 def user_rows(events: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessionize_by_gap(spark: SparkSession, data_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
     """Split each user's activity into sessions at gaps longer than ``gap_ms``."""
-    ev = distinct_events(spark, data_dir).where(F.col("user_id").isNotNull())
+    ev = distinct_events(spark, data_dir, where=F.col("user_id").isNotNull())
     return sessions_from_rows(ev, gap_ms)
 
 
@@ -94,7 +94,7 @@ def error_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a user's level, with the plays the user had before it."""
-    ev = (distinct_events(spark, data_dir).where(F.col("user_id").isNotNull())
+    ev = (distinct_events(spark, data_dir, where=F.col("user_id").isNotNull())
           .select("user_id", "ts", "session_id", "session_item", "level", "page"))
     seg = time_segment("ts")
     prev = with_neighbor(ev, "user_id", SEQUENCE, seg, ["level", "ts"], keep_segment=True)
@@ -108,7 +108,7 @@ def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's levels as validity intervals: one row per run of equal levels."""
-    ev = (distinct_events(spark, data_dir).where(F.col("user_id").isNotNull())
+    ev = (distinct_events(spark, data_dir, where=F.col("user_id").isNotNull())
           .select("user_id", "ts", "session_id", "session_item", "level"))
     seg = time_segment("ts")
     prev = with_neighbor(ev, "user_id", SEQUENCE, seg, ["level", "ts"], keep_segment=True)
@@ -127,7 +127,7 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who confirmed a cancellation, with their activity before it."""
-    ev = distinct_events(spark, data_dir).where(F.col("user_id").isNotNull())
+    ev = distinct_events(spark, data_dir, where=F.col("user_id").isNotNull())
     churn = (ev.where(F.col("page") == "Cancellation Confirmation").groupBy("user_id").agg(
         F.min("ts").alias("churn_ts"),
         F.min_by("level", F.struct(*SEQUENCE)).alias("level")))
@@ -201,7 +201,7 @@ def plays_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile row per listener."""
-    ev = distinct_events(spark, data_dir).where(F.col("user_id").isNotNull())
+    ev = distinct_events(spark, data_dir, where=F.col("user_id").isNotNull())
     out = ev.groupBy("user_id").agg(
         event_time(F.min("ts")).alias("first_seen"),
         event_time(F.max("ts")).alias("last_seen"),

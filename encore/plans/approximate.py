@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans.inputs import plays
+from encore.operators.star import COPY_KEY, dedup_copies
 from encore.operators.star import plays as play_rows
 from encore.sources.tables import activity_log
 
@@ -61,11 +62,12 @@ def sample_plays_by_level(spark: SparkSession, data_dir: str, fraction: float =
                           seed: int = 42) -> DataFrame:
     """Each distinct play kept independently with probability ``fraction``.
 
-    The draw hashes the row's content with ``seed``, so the same seed keeps the
-    same rows whatever the partitioning or row order, and every level is
-    sampled at the same rate.
+    The draw hashes the play's copy key with ``seed``, so the same seed keeps
+    the same rows whatever the partitioning or row order, every level is
+    sampled at the same rate, and copies of a play share one draw.  That lets
+    the draw run before the dedup, so only the sample is shuffled.
     """
-    p = plays(spark, data_dir)
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in p.columns])
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
-    return p.where(u < fraction)
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in COPY_KEY])
+    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
+    drawn = play_rows(activity_log(spark, data_dir)).where(u < fraction)
+    return dedup_copies(drawn)

@@ -89,10 +89,11 @@ class StoredStar:
 
 
 def plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct play rows of the activity log (exact repeats once)."""
-    return star.plays(activity_log(spark, data_dir)).distinct()
+    """Play rows of the activity log, repeated deliveries once."""
+    return star.dedup_copies(star.plays(activity_log(spark, data_dir)))
 
 
-def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct rows of the activity log (exact repeats once)."""
-    return activity_log(spark, data_dir).distinct()
+def distinct_events(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """Rows of the activity log, repeated deliveries once; ``where`` filters before the dedup."""
+    events = activity_log(spark, data_dir)
+    return star.dedup_copies(events if where is None else events.where(where))

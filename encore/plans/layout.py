@@ -40,11 +40,13 @@ def export_partitioned(rows: DataFrame, folder: str) -> None:
     """Write rows under ``year=/month=`` folders of ``start_time``.
 
     Dynamic partition overwrite replaces exactly the months present in
-    ``rows``; other months' folders are left untouched.
+    ``rows``; other months' folders are left untouched.  Rows are range
+    partitioned by ``start_time`` first: each task writes a contiguous time
+    range, so a month is split over as many tasks as its size needs and files
+    come out sorted by time.
     """
     t = F.col("start_time")
-    (rows.withColumn("year", F.year(t)).withColumn("month", F.month(t))
-     .repartition("year", "month")
+    (rows.repartitionByRange("start_time").withColumn("year", F.year(t)).withColumn("month", F.month(t))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(folder))
 

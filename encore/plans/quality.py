@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from encore.operators.constraints import duplicate_keys, null_counts
 from encore.operators.star import plays as play_rows
 from encore.functions.timeparts import start_time
-from encore.plans.inputs import Star, distinct_events
+from encore.plans.inputs import Star
 from encore.schemas import ALL_TABLES, TABLES
 from encore.sinks.warehouse import Warehouse
 from encore.sources.tables import activity_log, song_catalog
@@ -124,7 +124,7 @@ def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_activity_log(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the distinct rows of the activity log as the staging events table."""
     wh = warehouse or Warehouse.fresh(spark, "dedup")
-    wh.replace("staging_events", distinct_events(spark, data_dir))
+    wh.replace("staging_events", activity_log(spark, data_dir).distinct())
     return wh.table("staging_events")
 
 

@@ -36,12 +36,15 @@ class Warehouse:
     """A database of the seven tables at a storage location."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None,
-                 buckets: int | None = None):
+                 buckets: int | None = None, files_per_bucket: int = 1):
         self.spark = spark
         self.database = database
         base = location or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}.db"
         self.location = base.rstrip("/")
         self.buckets = buckets or default_buckets(spark)
+        # Write tasks per bucket: a multiple of the bucket count hashes every row of
+        # one task into the same bucket, so large buckets are written by several tasks.
+        self.files_per_bucket = max(1, files_per_bucket)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
 
     @classmethod
@@ -102,8 +105,8 @@ class Warehouse:
 
     def _arranged(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         if spec.bucket_by:
-            # Same hash as the bucketed writer: each task writes one bucket file.
-            return df.repartition(self.buckets, spec.bucket_by)
+            # Same hash as the bucketed writer: each task writes files of one bucket only.
+            return df.repartition(self.buckets * self.files_per_bucket, spec.bucket_by)
         if spec.sort_by:
             return df.orderBy(spec.sort_by)
         return df

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from encore.plans import activity, questions
 from encore.plans.layout import calendar_join
 from encore.plans.etl import BUILDS
@@ -13,8 +15,9 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_bucketed_fact_and_time_join_without_exchange(spark, sf0001):
-    wh = Warehouse.fresh(spark, "plan_calendar", buckets=4)
+@pytest.mark.parametrize("files_per_bucket", [1, 3])
+def test_bucketed_fact_and_time_join_without_exchange(spark, sf0001, files_per_bucket):
+    wh = Warehouse.fresh(spark, "plan_calendar", buckets=4, files_per_bucket=files_per_bucket)
     ev, so = activity_log(spark, sf0001), song_catalog(spark, sf0001)
     wh.append("songplays", BUILDS["songplays"](ev, so))
     wh.append("time", BUILDS["time"](ev, so))
@@ -25,12 +28,17 @@ def test_bucketed_fact_and_time_join_without_exchange(spark, sf0001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
     assert "Exchange" not in plan
+    assert calendar_join(wh).count() == wh.count("songplays")
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf0001):
     plan = _plan(activity.plays_by_hour(spark, sf0001))
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan
-    assert "ReadSchema: struct<" in plan and "user_agent" not in plan.split("ReadSchema")[1].split("\n")[0]
+    schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    # Deduplicating copies by their key lets the scan skip every unused column.
+    fields = set(schema.removeprefix("struct<").removesuffix(">").split(","))
+    assert fields == {"level:string", "page:string", "session_id:bigint", "session_item:int", "ts:bigint",
+                      "user_id:bigint"}
 
 
 def test_questions_stay_in_the_jvm(spark, sf0001):
