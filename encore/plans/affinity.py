@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.operators.graph import connected_components, pagerank_from_incidence
-from encore.plans.inputs import plays
-from encore.sources.tables import song_catalog
+from encore.operators.star import clean_songplay_rows
+from encore.operators.star import plays as play_rows
+from encore.sources.tables import activity_log, song_catalog
+
+
+def _play_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Incidences are sets, which absorb repeated deliveries: no separate dedup pass.
+    return play_rows(activity_log(spark, data_dir))
 
 
 def _artist_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (plays(spark, data_dir).where(F.col("artist").isNotNull())
+    return (_play_rows(spark, data_dir).where(F.col("artist").isNotNull())
             .select("session_id", "artist").distinct())
 
 
@@ -37,7 +43,7 @@ def co_listened_artist_pairs(spark: SparkSession, data_dir: str, min_sessions: i
 
 def similar_songs(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each played song, its ``k`` most similar songs by shared sessions (cosine)."""
-    inc = (plays(spark, data_dir).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    inc = (_play_rows(spark, data_dir).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
            .select("session_id", "song", "artist").distinct())
     sizes = inc.groupBy("song", "artist").agg(F.count("*").alias("n"))
     a, b = inc.alias("a"), inc.alias("b")
@@ -75,9 +81,6 @@ def artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counted over the cleaned fact (real plays once each, distinct catalogue rows).
     """
-    from encore.operators.star import clean_songplay_rows
-    from encore.sources.tables import activity_log
-
     fact = clean_songplay_rows(activity_log(spark, data_dir), song_catalog(spark, data_dir))
     return fact.groupBy("artist_id").agg(
         F.count("*").alias("plays"),
