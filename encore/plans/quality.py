@@ -12,7 +12,7 @@ from encore.operators.constraints import duplicate_keys, null_counts
 from encore.operators.star import plays as play_rows
 from encore.functions.timeparts import start_time
 from encore.plans.inputs import Star
-from encore.schemas import ALL_TABLES, TABLES
+from encore.schemas import ALL_TABLES, STAGING_EVENTS, TABLES
 from encore.sinks.warehouse import Warehouse
 from encore.sources.tables import activity_log, song_catalog
 
@@ -163,3 +163,19 @@ GROUP BY user_id HAVING COUNT(*) > 1
 UNION ALL SELECT 'songs', song_id, COUNT(*) FROM songs GROUP BY song_id HAVING COUNT(*) > 1
 UNION ALL SELECT 'artists', artist_id, COUNT(*) FROM artists GROUP BY artist_id HAVING COUNT(*) > 1
 """
+
+
+def _profile_sql() -> str:
+    parts = []
+    for f in STAGING_EVENTS.fields:
+        c = f'"{f.name}"'
+        empty = (f"COUNT(*) FILTER (WHERE regexp_replace({c}, '^\\s+|\\s+$', '', 'g') = '')"
+                 if isinstance(f.dataType, StringType) else "0")
+        parts.append(f"SELECT '{f.name}' AS column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+                     f"{empty} AS empty, COUNT(DISTINCT {c}) AS distinct_values FROM activity_log")
+    parts.append("SELECT '*', COUNT(*), 0, 0, (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM activity_log)) "
+                 "FROM activity_log")
+    return "\nUNION ALL\n".join(parts)
+
+
+DATA_QUALITY_PROFILE_SQL = _profile_sql()

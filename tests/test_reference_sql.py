@@ -53,6 +53,7 @@ CASES = {
     "songs_never_played": (catalog.SONGS_NEVER_PLAYED_SQL, catalog.songs_never_played),
     "canonical_artists": (catalog.CANONICAL_ARTISTS_SQL, catalog.canonical_artists),
     "unmatched_events": (quality.UNMATCHED_EVENTS_SQL, quality.unmatched_events),
+    "data_quality_profile": (quality.DATA_QUALITY_PROFILE_SQL, quality.data_quality_profile),
     "primary_key_audit": (quality.PRIMARY_KEY_AUDIT_SQL, "primary_key_audit_without_time"),
     "row_count_report": (quality.ROW_COUNT_REPORT_SQL, quality.row_count_report),
     "dedup_activity_log": (quality.DEDUP_ACTIVITY_LOG_SQL, quality.dedup_activity_log),
@@ -99,7 +100,8 @@ def test_matches_reference_sql(spark, sf001, name):
 ODD_CASES = ["session_summary", "sessionize_by_gap", "level_changes", "user_level_history",
              "top_songs", "top_listeners", "build_time", "unmatched_events",
              "canonical_artists", "catalog_by_decade", "song_transitions", "skipped_plays",
-             "user_favorite_artist", "daily_active_users", "plays_by_region", "row_count_report"]
+             "user_favorite_artist", "daily_active_users", "plays_by_region", "row_count_report",
+             "data_quality_profile"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
