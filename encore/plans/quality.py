@@ -179,3 +179,40 @@ def _profile_sql() -> str:
 
 
 DATA_QUALITY_PROFILE_SQL = _profile_sql()
+
+_STAR_FOR_AUDIT = """
+WITH songplays AS (SELECT ROW_NUMBER() OVER () AS songplay_id,
+                          make_timestamp((e.ts - e.ts % 1000) * 1000) AS start_time, e.user_id, s.song_id, s.artist_id
+                   FROM activity_log e JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name),
+users AS (SELECT DISTINCT user_id, first_name, last_name, gender, level FROM activity_log WHERE user_id IS NOT NULL),
+songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog WHERE song_id IS NOT NULL),
+artists AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+                   artist_latitude AS latitude, artist_longitude AS longitude
+            FROM song_catalog WHERE artist_id IS NOT NULL),
+time AS (SELECT start_time, hour(start_time) AS hour, day(start_time) AS day, week(start_time) AS week,
+                month(start_time) AS month, year(start_time) AS year, CAST(dayofweek(start_time) AS VARCHAR) AS weekday
+         FROM (SELECT DISTINCT make_timestamp((ts - ts % 1000) * 1000) AS start_time FROM activity_log))
+"""
+
+NOT_NULL_AUDIT_SQL = _STAR_FOR_AUDIT + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT(*) FILTER (WHERE {column} IS NULL) AS null_rows "
+    f"FROM {table}"
+    for table, columns in (("songplays", ("start_time", "user_id", "song_id", "artist_id")),
+                           ("users", ("user_id", "first_name", "last_name", "gender")),
+                           ("songs", ("song_id", "title", "artist_id", "year")),
+                           ("artists", ("artist_id", "name")),
+                           ("time", ("start_time", "hour", "day", "week", "month", "year", "weekday")))
+    for column in columns)
+
+RECONCILE_STAR_COUNTS_SQL = _STAR_FOR_AUDIT + """
+SELECT 'fact_time' AS check_name, COUNT(*) AS violations FROM songplays f
+WHERE NOT EXISTS (SELECT 1 FROM time t WHERE t.start_time = f.start_time)
+UNION ALL SELECT 'fact_user', COUNT(*) FROM songplays f WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = f.user_id)
+UNION ALL SELECT 'fact_song', COUNT(*) FROM songplays f WHERE NOT EXISTS (SELECT 1 FROM songs s WHERE s.song_id = f.song_id)
+UNION ALL SELECT 'fact_artist', COUNT(*) FROM songplays f
+WHERE NOT EXISTS (SELECT 1 FROM artists a WHERE a.artist_id = f.artist_id)
+UNION ALL SELECT 'time_events', COUNT(*) FROM (SELECT DISTINCT make_timestamp((ts - ts % 1000) * 1000) AS s FROM activity_log) e
+WHERE NOT EXISTS (SELECT 1 FROM time t WHERE t.start_time = e.s)
+UNION ALL SELECT 'unique_songplay_id', COALESCE(SUM(n), 0)
+FROM (SELECT COUNT(*) AS n FROM songplays GROUP BY songplay_id HAVING COUNT(*) > 1)
+"""

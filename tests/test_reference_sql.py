@@ -54,6 +54,8 @@ CASES = {
     "canonical_artists": (catalog.CANONICAL_ARTISTS_SQL, catalog.canonical_artists),
     "unmatched_events": (quality.UNMATCHED_EVENTS_SQL, quality.unmatched_events),
     "data_quality_profile": (quality.DATA_QUALITY_PROFILE_SQL, quality.data_quality_profile),
+    "not_null_audit": (quality.NOT_NULL_AUDIT_SQL, quality.not_null_audit),
+    "reconcile_star_counts": (quality.RECONCILE_STAR_COUNTS_SQL, quality.reconcile_star_counts),
     "primary_key_audit": (quality.PRIMARY_KEY_AUDIT_SQL, "primary_key_audit_without_time"),
     "row_count_report": (quality.ROW_COUNT_REPORT_SQL, quality.row_count_report),
     "dedup_activity_log": (quality.DEDUP_ACTIVITY_LOG_SQL, quality.dedup_activity_log),
@@ -101,7 +103,7 @@ ODD_CASES = ["session_summary", "sessionize_by_gap", "level_changes", "user_leve
              "top_songs", "top_listeners", "build_time", "unmatched_events",
              "canonical_artists", "catalog_by_decade", "song_transitions", "skipped_plays",
              "user_favorite_artist", "daily_active_users", "plays_by_region", "row_count_report",
-             "data_quality_profile"]
+             "data_quality_profile", "not_null_audit", "reconcile_star_counts"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
