@@ -145,3 +145,26 @@ def test_strict_jobs_fail_on_truncated_lines(spark, sf001, name):
 
     with pytest.raises(PySparkException, match="not_json"):
         getattr(etl, name)(spark, sf001).collect()
+
+
+def test_quarantine_run_counts_add_up(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from encore.sinks.warehouse import Warehouse
+
+    keys = _log_keys(sf001)
+    lines = [load(line, keys, STAGING_EVENTS)[0] for _, _, line in _table(sf001, "log_lines", "path, line_no")]
+    songs = [load(body, [f.name for f in STAGING_SONGS.fields], STAGING_SONGS)[0]
+             for _, body in _table(sf001, "song_files", "path")]
+    wh = Warehouse.fresh(spark, "quarantine_counts")
+    wh.reset()
+    counts = {r.table_name: r.row_count for r in etl.run_etl_with_quarantine(spark, sf001, warehouse=wh).collect()}
+    bad_lines = sum(s in ("not_json", "bad_value") for s in lines)
+    bad_docs = sum(s in ("not_json", "bad_value") for s in songs)
+    assert counts["staging_events"] == sum(s != "blank" for s in lines) - bad_lines
+    assert counts["staging_songs"] == len(songs) - bad_docs
+    q = wh.table("quarantine")
+    rejected = q.where(~F.col("source").isin("log", "song")).count()
+    assert counts["quarantine"] == bad_lines + bad_docs + rejected
+    # Every rejected star row names the required column it lacks.
+    assert q.where(~F.col("source").isin("log", "song") & ~F.col("reason").startswith("null_")).count() == 0

@@ -90,3 +90,19 @@ def test_incremental_star_rerun_changes_nothing(spark, sf0001):
     assert {n: wh.count(n) for n in ("songplays", "time", "users_current")} == before
     ids = wh.table("songplays").select("songplay_id")
     assert ids.distinct().count() == ids.count()
+
+
+def test_ids_unique_and_growing_across_appends(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from encore.functions.timeparts import event_time
+    from encore.plans.layout import SECOND_BATCH_TS, assign_songplay_ids
+
+    df = assign_songplay_ids(spark, sf001)
+    boundary = event_time(F.lit(SECOND_BATCH_TS))
+    stats = df.agg(
+        F.count("*").alias("n"), F.count_distinct("songplay_id").alias("ids"), F.min("songplay_id").alias("lo"),
+        F.max(F.when(F.col("start_time") < boundary, F.col("songplay_id"))).alias("first_max"),
+        F.min(F.when(F.col("start_time") >= boundary, F.col("songplay_id"))).alias("second_min")).first()
+    assert stats.n == stats.ids and stats.lo >= 0
+    assert stats.first_max < stats.second_min
