@@ -143,38 +143,48 @@ def streaming_session_windows(spark: SparkSession, data_dir: str, gap: str = "30
     """Per-user activity sessions closed by 30 minutes without events.
 
     Closed sessions stream to a file sink once the watermark passes them.  At
-    the end of input the sessions still open are closed by one batch step
-    over the rows of users active within the last horizon.
+    the end of input the sessions still open are exactly the session-window
+    aggregates left in the query's state store; they are read from there
+    (Spark's state data source), so the flush costs one row per open session.
     """
-    from encore.plans.activity import sessions_from_rows
-
     run = run or StreamRun(spark, "sessions")
     rows = first_arrivals(activity_stream(spark, data_dir).where(F.col("user_id").isNotNull()))
     sessions = rows.groupBy(F.session_window("et", gap).alias("w"), "user_id").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("events"),
         F.count_if(F.col("page") == "NextSong").alias("plays"))
     _drain_append(sessions.select("user_id", "first_ts", "last_ts", "events", "plays"), run)
-    closed = spark.read.schema("user_id bigint, first_ts bigint, last_ts bigint, events bigint, plays bigint"
-                               ).parquet(run.output)
-    return _close_open_sessions(spark, data_dir, closed, run, sessions_from_rows)
-
-
-def _close_open_sessions(spark, data_dir, closed, run, sessions_from_rows) -> DataFrame:
-    from encore.sources.tables import activity_log
-
-    log = activity_log(spark, data_dir).where(F.col("user_id").isNotNull())
-    horizon = log.agg(F.max("ts")).first()[0]
-    emitted = closed.select("user_id", event_time("first_ts").alias("session_start"),
-                            event_time("last_ts").alias("session_end"), "events", "plays")
-    if horizon is None:
-        return emitted
-    recent = log.where(F.col("ts") > horizon - LATENESS_MS - 1_800_000).select("user_id").distinct()
-    tail_rows = log.join(recent, "user_id", "left_semi").distinct()
-    still_open = sessions_from_rows(tail_rows, 1_800_000).join(
-        emitted.select("user_id", "session_start"), ["user_id", "session_start"], "left_anti")
-    flush = f"{run.output}_end"
-    still_open.write.mode("overwrite").parquet(flush)
-    return emitted.unionByName(spark.read.parquet(flush))
+    closed = spark.read.schema(SESSION_PARTS).parquet(run.output)
+    return _session_rows(closed.unionByName(open_sessions(spark, run.checkpoint)))
+
+
+SESSION_PARTS = "user_id bigint, first_ts bigint, last_ts bigint, events bigint, plays bigint"
+
+
+def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Session-window aggregates still held in a query's state: the sessions not yet emitted.
+
+    The state value is the window, the grouping key, then one buffer per
+    aggregate in declared order; min, max and counts keep their results as
+    their buffers.
+    """
+    try:
+        operators = spark.read.format("state-metadata").load(checkpoint).select(
+            "operatorId", "operatorName").collect()
+    except Exception:  # the query never committed a batch: nothing is open
+        return spark.createDataFrame([], SESSION_PARTS)
+    ids = [r["operatorId"] for r in operators if "session" in r["operatorName"].lower()]
+    if not ids:
+        return spark.createDataFrame([], SESSION_PARTS)
+    state = spark.read.format("statestore").option("operatorId", ids[0]).load(checkpoint)
+    # Buffers of two counts share a field name; a struct cast renames fields by position.
+    named = F.col("value").cast("struct<w: struct<start: timestamp, end: timestamp>, user_id: bigint, "
+                                "first_ts: bigint, last_ts: bigint, events: bigint, plays: bigint>")
+    return state.select(named.alias("v")).select("v.user_id", "v.first_ts", "v.last_ts", "v.events", "v.plays")
+
+
+def _session_rows(parts: DataFrame) -> DataFrame:
+    return parts.select("user_id", event_time("first_ts").alias("session_start"),
+                        event_time("last_ts").alias("session_end"), "events", "plays")
 
 
 # -- reference SQL (DuckDB dialect) over the activity log, used to test the jobs above --

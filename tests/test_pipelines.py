@@ -106,3 +106,10 @@ def test_ids_unique_and_growing_across_appends(spark, sf001):
         F.min(F.when(F.col("start_time") >= boundary, F.col("songplay_id"))).alias("second_min")).first()
     assert stats.n == stats.ids and stats.lo >= 0
     assert stats.first_max < stats.second_min
+
+
+def test_session_stream_restart_keeps_sessions(spark, sf0001):
+    run = jobs.StreamRun(spark, "sessions_restart")
+    first = rows_of(jobs.streaming_session_windows(spark, sf0001, run=run).collect())
+    again = rows_of(jobs.streaming_session_windows(spark, sf0001, run=run).collect())
+    assert first == again and first
