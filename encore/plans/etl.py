@@ -8,7 +8,6 @@ safely and a run that sets bad input aside instead of failing.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from encore.functions.timeparts import event_date
 from encore.operators import star
 from encore.operators.constraints import null_flag
 from encore.schemas import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TABLES
-from encore.session import checkpoint_dir
 from encore.sinks.warehouse import Warehouse
 from encore.sources import json_load
 from encore.sources.tables import activity_log, log_json_paths, log_lines, song_catalog, song_files
@@ -35,7 +33,7 @@ BUILDS = {
 # -- building blocks ---------------------------------------------------------
 def load_events(wh: Warehouse, lines: DataFrame, paths: DataFrame) -> None:
     """Append raw log lines to staging_events by path list; any bad line fails the load."""
-    parsed = json_load.parse_log_lines(lines, json_load.load_paths(paths))
+    parsed = json_load.parse_log_lines(lines, json_load.load_paths(paths), drop_blank=True)
     wh.append("staging_events", json_load.require_loadable(parsed, STAGING_EVENTS, "log"))
 
 
@@ -129,16 +127,11 @@ def _quarantine_rows(bad: DataFrame, source: str, text_col: str) -> DataFrame:
 
 def quarantine_log(wh: Warehouse, lines: DataFrame, paths: DataFrame) -> None:
     """Append loadable lines to staging_events and bad lines to quarantine."""
-    parsed = json_load.parse_log_lines(lines, json_load.load_paths(paths))
-    # Parsed once, read twice (good and bad rows): cut the lineage in the shared checkpoint folder.
-    parsed = _materialize(wh, parsed)
-    wh.append("staging_events", json_load.good_rows(parsed, STAGING_EVENTS))
-    wh.append("quarantine", _quarantine_rows(json_load.bad_rows(parsed), "log", "line"))
-
-
-def _materialize(wh: Warehouse, df: DataFrame) -> DataFrame:
-    checkpoint_dir(wh.spark)
-    return df.checkpoint()
+    parsed = json_load.parse_log_lines(lines, json_load.load_paths(paths), drop_blank=True)
+    # Parsed once into a scratch table split by status, then read side by side.
+    with wh.scratch(parsed, partition_by=json_load.STATUS) as rows:
+        wh.append("staging_events", json_load.good_rows(rows, STAGING_EVENTS))
+        wh.append("quarantine", _quarantine_rows(json_load.bad_rows(rows), "log", "line"))
 
 
 def quarantine_bad_log_lines(spark: SparkSession, data_dir: str,
@@ -154,21 +147,23 @@ def run_etl_with_quarantine(spark: SparkSession, data_dir: str,
     """Raw JSON to star tables with bad input and rejected star rows set aside."""
     wh = _fresh(spark, warehouse, "etlq")
     quarantine_log(wh, log_lines(spark, data_dir), log_json_paths(spark, data_dir))
-    docs = _materialize(wh, json_load.parse_song_documents(song_files(spark, data_dir)))
-    wh.append("staging_songs", json_load.good_rows(docs, STAGING_SONGS))
-    wh.append("quarantine", _quarantine_rows(json_load.bad_rows(docs), "song", "body"))
+    docs = json_load.parse_song_documents(song_files(spark, data_dir))
+    with wh.scratch(docs, partition_by=json_load.STATUS) as rows:
+        wh.append("staging_songs", json_load.good_rows(rows, STAGING_SONGS))
+        wh.append("quarantine", _quarantine_rows(json_load.bad_rows(rows), "song", "body"))
     ev, so = wh.table("staging_events"), wh.table("staging_songs")
     for name in STAR_TABLES:
         spec = TABLES[name]
         checked = [c for c in spec.required if c != "songplay_id"]
-        rows = _materialize(wh, null_flag(BUILDS[name](ev, so), checked))
-        wh.append(name, rows.where(F.col("_missing").isNull()).drop("_missing"))
-        rejected = rows.where(F.col("_missing").isNotNull())
-        wh.append("quarantine", rejected.select(
-            F.lit(name).alias("source"), F.lit(None).cast("string").alias("path"),
-            F.lit(None).cast("int").alias("line_no"),
-            F.to_json(F.struct(*[c for c in rows.columns if c != "_missing"])).alias("line"),
-            F.concat(F.lit("null_"), F.col("_missing")).alias("reason")))
+        # Each build runs once; its rows are then split into stored and rejected.
+        with wh.scratch(null_flag(BUILDS[name](ev, so), checked)) as rows:
+            wh.append(name, rows.where(F.col("_missing").isNull()).drop("_missing"))
+            rejected = rows.where(F.col("_missing").isNotNull())
+            wh.append("quarantine", rejected.select(
+                F.lit(name).alias("source"), F.lit(None).cast("string").alias("path"),
+                F.lit(None).cast("int").alias("line_no"),
+                F.to_json(F.struct(*[c for c in rows.columns if c != "_missing"])).alias("line"),
+                F.concat(F.lit("null_"), F.col("_missing")).alias("reason")))
     return wh.row_counts(ALL_TABLES + ("quarantine",))
 
 
@@ -195,16 +190,10 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("late", F.col("event_date") < F.col("delivery_date"))
 
 
-def _path_key(path: str) -> str | None:
-    """The top-level key a JSON path names: ``$.key`` or ``$['key']``."""
-    m = re.fullmatch(r"\$\.([^.\[\]]+)|\$\['([^']*)'\]", path.strip())
-    return None if m is None else (m.group(1) or m.group(2))
-
-
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level keys seen in raw log lines and song files, flagged when the loads ignore them."""
     paths = json_load.load_paths(log_json_paths(spark, data_dir))
-    log_keys = sorted({k for k in map(_path_key, paths) if k is not None})
+    log_keys = sorted({k for k in map(json_load.top_level_key, paths) if k is not None})
     song_keys = [f.name for f in STAGING_SONGS.fields]
 
     def keys(df: DataFrame, text: str, source: str, expected: list[str]) -> DataFrame:

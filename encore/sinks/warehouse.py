@@ -19,6 +19,7 @@ partial write.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,6 +169,23 @@ class Warehouse:
             self.spark.sql(self._ddl(spec, name, path))
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    @contextmanager
+    def scratch(self, df: DataFrame, partition_by: str | None = None):
+        """Write ``df`` once to a temporary managed table and yield it; drop it afterwards.
+
+        For rows read by several writes (good rows here, rejects there): the
+        work behind ``df`` runs once, the table lives in the database's shared
+        folder, and dropping the managed table removes exactly the files
+        written here.
+        """
+        name = self.qualified(f"_scratch_{uuid.uuid4().hex[:12]}")
+        writer = df.write if partition_by is None else df.write.partitionBy(partition_by)
+        writer.saveAsTable(name)
+        try:
+            yield self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     # -- reports -----------------------------------------------------------
     def row_counts(self, names=ALL_TABLES) -> DataFrame:
         """(table_name, row_count) for the given tables, 0 for an empty one."""
