@@ -48,7 +48,7 @@ def load_new_log_files(spark: SparkSession, folder: str, paths: DataFrame, load:
                        files_per_batch: int = 16) -> None:
     """Load every log file not loaded before; bad lines go to quarantine."""
     parsed = json_load.parse_log_lines(log_line_stream(spark, folder, files_per_batch),
-                                       json_load.load_paths(paths))
+                                       json_load.load_paths(paths), drop_blank=True)
     good = json_load.good_rows(parsed, STAGING_EVENTS)
     bad = json_load.bad_rows(parsed).select(F.lit("log").alias("source"), "path", "line_no", "line", "reason")
     for df, out, ck in ((good, load.staging, "staging"), (bad, load.quarantine, "quarantine")):
