@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.timeparts import event_time, event_time_utc, instant_to_ntz
+from encore.operators.star import COPY_KEY
 from encore.schemas import STAGING_EVENTS
 from encore.session import checkpoint_dir
 from encore.sinks.warehouse import Warehouse
@@ -52,8 +53,14 @@ def activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Drop later copies of an event; equal rows share ``et``, so state expires with the watermark."""
-    return stream.dropDuplicates(COLUMNS + ["et"])
+    """Pass the first arrival of each event and drop later copies.
+
+    Copies of an event are equal in every column and in particular share
+    (session_id, session_item) and the event time ``et``; keying the state on
+    those three keeps it to a few bytes per event instead of the whole row,
+    and it expires with the watermark.
+    """
+    return stream.dropDuplicates(COPY_KEY + ["et"])
 
 
 def _drain_append(df: DataFrame, run: StreamRun) -> None:
