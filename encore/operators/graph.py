@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
 
 
 def pagerank_from_incidence(incidence: DataFrame, group: str, node: str, damping: float = 0.85,
-                            tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
+                            rel_error: float = 1e-4, max_rounds: int = 1000) -> DataFrame:
     """PageRank of the co-membership graph of ``node`` values sharing a ``group``.
 
     The edge weight w(a, b) is the number of groups holding both a and b.  The
@@ -49,6 +49,10 @@ def pagerank_from_incidence(incidence: DataFrame, group: str, node: str, damping
     minus groups(a) * x_a.  Each round therefore costs two aggregates over the
     incidence, which is kept partitioned by group.  Nodes with no edges spread
     their rank evenly.  Returns (node, groups, rank).
+
+    Iteration stops when every rank is within ``rel_error`` of its fixed point:
+    the L1 distance to it is at most d / (1 - d) times the last round's change,
+    and no rank is below (1 - d) / N, so the stopping change shrinks with N.
     """
     spark = incidence.sparkSession
     checkpoint_dir(spark)
@@ -65,6 +69,7 @@ def pagerank_from_incidence(incidence: DataFrame, group: str, node: str, damping
     # Rank mass on nodes without edges, spread evenly; a scalar from the previous round.
     dangling = rank.agg(F.sum(F.when(F.col("_w") == 0, F.col("rank")))).first()[0] or 0.0
     base = (1.0 - damping) / n
+    tol = rel_error * base * (1.0 - damping) / damping
     for _ in range(max_rounds):
         x = rank.select(node, F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(0.0).alias("_x"))
         s = inc.join(x, node).groupBy(group).agg(F.sum("_x").alias("_s"))

@@ -8,7 +8,6 @@ safely and a run that sets bad input aside instead of failing.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
