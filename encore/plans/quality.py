@@ -213,6 +213,6 @@ UNION ALL SELECT 'fact_artist', COUNT(*) FROM songplays f
 WHERE NOT EXISTS (SELECT 1 FROM artists a WHERE a.artist_id = f.artist_id)
 UNION ALL SELECT 'time_events', COUNT(*) FROM (SELECT DISTINCT make_timestamp((ts - ts % 1000) * 1000) AS s FROM activity_log) e
 WHERE NOT EXISTS (SELECT 1 FROM time t WHERE t.start_time = e.s)
-UNION ALL SELECT 'unique_songplay_id', COALESCE(SUM(n), 0)
+UNION ALL SELECT 'unique_songplay_id', CAST(COALESCE(SUM(n), 0) AS BIGINT)
 FROM (SELECT COUNT(*) AS n FROM songplays GROUP BY songplay_id HAVING COUNT(*) > 1)
 """
