@@ -24,26 +24,29 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the activity log: rows, NULLs, blank strings and distinct values.
 
-    One aggregation computes every figure; the ``'*'`` row counts distinct
-    whole rows (a struct of all columns, so NULLs compare equal).
+    One small aggregate per column, unioned: each branch reads only its column
+    from Parquet and counts distinct values with a two-phase aggregate, so no
+    row is copied once per column.  The ``'*'`` row counts distinct whole rows.
     """
     ev = activity_log(spark, data_dir)
-    aggs = [F.count("*").alias("_rows"), F.count_distinct(F.struct(*ev.columns)).alias("_whole")]
+    parts = []
     for f in ev.schema.fields:
         c = F.col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"n_{f.name}"))
         if isinstance(f.dataType, StringType):
-            blank = F.regexp_replace(c, r"^\s+|\s+$", "") == ""
-            aggs.append(F.count_if(F.coalesce(blank, F.lit(False))).alias(f"e_{f.name}"))
+            blank = F.count_if(F.coalesce(F.regexp_replace(c, r"^\s+|\s+$", "") == "", F.lit(False)))
         else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"e_{f.name}"))
-        aggs.append(F.count_distinct(c).alias(f"d_{f.name}"))
-    wide = ev.agg(*aggs)
-    entries = [f"'{f.name}', `n_{f.name}`, `e_{f.name}`, `d_{f.name}`" for f in ev.schema.fields]
-    entries.append("'*', CAST(0 AS BIGINT), CAST(0 AS BIGINT), `_whole`")
-    return wide.select(F.col("_rows").alias("rows"), F.expr(
-        f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, nulls, empty, distinct_values)"
-    )).select("column_name", "rows", "nulls", "empty", "distinct_values")
+            blank = F.lit(0).cast("bigint")
+        parts.append(ev.select(f.name).agg(
+            F.lit(f.name).alias("column_name"), F.count("*").alias("rows"),
+            F.count_if(c.isNull()).alias("nulls"), blank.alias("empty"),
+            F.count_distinct(c).alias("distinct_values")))
+    # Whole rows with their multiplicities: their sum is all rows, their number the distinct rows.
+    copies = ev.groupBy(*ev.columns).agg(F.count("*").alias("_n"))
+    parts.append(copies.agg(
+        F.lit("*").alias("column_name"), F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.lit(0).cast("bigint").alias("nulls"),
+        F.lit(0).cast("bigint").alias("empty"), F.count("*").alias("distinct_values")))
+    return _union(parts)
 
 
 def unmatched_events(spark: SparkSession, data_dir: str) -> DataFrame:
