@@ -113,3 +113,58 @@ def test_key_audit_reports_fan_out(spark, fixture_dir):
 
     got = {(r.table_name, r.key_value): r.row_count for r in primary_key_audit(spark, fixture_dir).collect()}
     assert got == {("users", "1"): 2, ("artists", "A2"): 2}
+
+
+def _staging(spark, extra_event=None):
+    events = []
+    rows = EVENTS + ([extra_event] if extra_event else [])
+    for i, (ts, uid, first, last, gender, level, page, song, artist) in enumerate(rows):
+        row = dict.fromkeys(STAGING_EVENTS.names)
+        row.update(ts=ts, user_id=uid, first_name=first, last_name=last, gender=gender, level=level,
+                   page=page, song=song, artist=artist, session_id=100 + i, session_item=0)
+        events.append(tuple(row[c] for c in STAGING_EVENTS.names))
+    songs = [(1, aid, lat, lon, loc, name, sid, title, dur, year)
+             for sid, title, aid, name, loc, lat, lon, dur, year in CATALOG]
+    return spark.createDataFrame(events, STAGING_EVENTS), spark.createDataFrame(songs, STAGING_SONGS)
+
+
+def _run(spark, extra_event):
+    from encore.sinks.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "fixture_failure")
+    wh.reset()
+    events, songs = _staging(spark, extra_event)
+    wh.append("staging_events", events)
+    wh.append("staging_songs", songs)
+    with pytest.raises(Exception, match="NULL in required column"):
+        etl.populate(wh, wh.table("staging_events"), wh.table("staging_songs"))
+    return {n: wh.count(n) for n in ("staging_events", "staging_songs", "songplays", "users", "songs",
+                                     "artists", "time")}
+
+
+def test_matched_event_without_user_stops_at_the_fact(spark):
+    # Made up for the test: a play of a catalogued song with no logged-in user.
+    counts = _run(spark, (1541376005000, None, None, None, None, "free", "NextSong", "Alpha", "Ann"))
+    assert counts == {"staging_events": 9, "staging_songs": 6, "songplays": 0, "users": 0, "songs": 0,
+                      "artists": 0, "time": 0}
+
+
+def test_event_without_time_stops_at_the_time_table(spark):
+    # Made up for the test: an unmatched event that lost its timestamp.
+    counts = _run(spark, (None, 4, "Al", "Ko", "M", "free", "Home", None, None))
+    assert counts == {"staging_events": 9, "staging_songs": 6, "songplays": 7, "users": 5, "songs": 4,
+                      "artists": 4, "time": 0}
+
+
+def test_reset_without_load(spark, scratch):
+    from encore.plans.inputs import StoredStar
+    from encore.sinks.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "fixture_empty")
+    wh.reset()
+    assert {r.table_name: r.row_count for r in wh.row_counts().collect()} == dict.fromkeys(
+        ("staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"), 0)
+    star = StoredStar(wh)
+    for fn in (questions.preview_songplays, questions.plays_by_level, questions.top_listeners,
+               questions.top_songs, questions.plays_on_day):
+        assert fn(spark, "", star=star).count() == 0
