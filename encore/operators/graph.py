@@ -17,9 +17,13 @@ from encore.session import checkpoint_dir
 def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int = 200) -> DataFrame:
     """Components of the bipartite graph ``node`` -- ``via``, labelled by their smallest node.
 
-    Min-label propagation: every ``via`` takes the smallest label of its nodes,
-    then every node the smallest label of its ``via`` values, until no label
-    changes.  Returns (node, component).
+    Each round, every ``via`` takes the smallest label of its nodes and every
+    node the smallest label of its ``via`` values; then every node also takes
+    its label's own label (pointer jumping), so labels travel along long
+    chains in a logarithmic number of rounds instead of one hop per round.
+    Labels only decrease and always name a node of the same component, so the
+    loop ends with each component labelled by its minimum.  Returns
+    (node, component).
     """
     checkpoint_dir(edges.sparkSession)
     e = edges.select(node, via).distinct().persist(StorageLevel.MEMORY_AND_DISK)
@@ -27,14 +31,18 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
     for _ in range(max_rounds):
         via_min = e.join(labels, node).groupBy(via).agg(F.min("label").alias("vlabel"))
         proposed = e.join(via_min, via).groupBy(node).agg(F.min("vlabel").alias("proposed"))
-        new = (labels.join(proposed, node, "left")
-               .select(node, F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                       (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("_changed"))
-               .checkpoint())
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
+        stepped = labels.join(proposed, node, "left").select(
+            node, F.col("label").alias("old"), F.least("label", F.coalesce("proposed", "label")).alias("label"))
+        targets = stepped.select(F.col(node).alias("_target"), F.col("label").alias("_jump"))
+        jumped = (stepped.join(targets, stepped["label"] == targets["_target"], "left")
+                  .select(node, "old", F.least("label", F.coalesce("_jump", "label")).alias("label"))
+                  .checkpoint())
+        changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     e.unpersist()
     return labels.withColumnRenamed("label", "component")
 
@@ -86,5 +94,7 @@ def pagerank_from_incidence(incidence: DataFrame, group: str, node: str, damping
         rank = new.select(node, "groups", "_w", F.col("_new").alias("rank"))
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
     inc.unpersist()
     return rank.select(node, "groups", "rank")

@@ -193,3 +193,15 @@ def test_every_listener_gets_one_repeatable_cluster(spark, sf001):
         "WHERE user_id IS NOT NULL AND page NOT IN ('Cancel', 'Cancellation Confirmation')").fetchall()[0][0]
     assert len(first) == listeners and first == again
     assert set(first.values()) <= {0, 1, 2, 3}
+
+
+def test_components_of_a_long_chain(spark):
+    from encore.operators.graph import connected_components
+
+    # Made up for the test: ids linked in one long chain through shared names, plus a loner.
+    n = 300
+    rows = [(f"A{i:04d}", f"N{i}") for i in range(n)] + [(f"A{i + 1:04d}", f"N{i}") for i in range(n - 1)]
+    rows.append(("B0001", "solo"))
+    got = {r["a"]: r["component"] for r in connected_components(
+        spark.createDataFrame(rows, "a string, v string"), "a", "v").collect()}
+    assert got == {**{f"A{i:04d}": "A0000" for i in range(n)}, "B0001": "B0001"}
