@@ -9,9 +9,10 @@ from encore.functions.timeparts import (
     start_time,
     weekday_number,
 )
-from encore.functions.convert import checked_number, text_is_blank
+from encore.functions.convert import blank_text, checked_number
 
 __all__ = [
+    "blank_text",
     "calendar_parts",
     "checked_number",
     "event_date",
@@ -19,6 +20,5 @@ __all__ = [
     "event_time_utc",
     "instant_to_ntz",
     "start_time",
-    "text_is_blank",
     "weekday_number",
 ]

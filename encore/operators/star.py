@@ -13,7 +13,7 @@ back to a sort-merge join with skew splitting otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.timeparts import calendar_parts, start_time
@@ -24,9 +24,14 @@ SONGPLAY_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "s
                     "location", "user_agent"]
 
 
+def is_play() -> Column:
+    """True for log rows that are song plays."""
+    return F.col("page") == PLAY_PAGE
+
+
 def plays(events: DataFrame) -> DataFrame:
     """Rows of the log that are song plays."""
-    return events.where(F.col("page") == PLAY_PAGE)
+    return events.where(is_play())
 
 
 # Log rows equal in these columns are copies of one delivery of an event.

@@ -14,14 +14,10 @@ from pyspark.sql import functions as F
 from encore.functions.timeparts import event_date, event_time, weekday_number
 from encore.operators.timeline import (SEGMENT, block_segment, count_before, running_count, time_segment,
                                        with_neighbor)
+from encore.operators.star import is_play
 from encore.plans.inputs import distinct_events, plays
 from encore.sources.tables import activity_log
 
-
-
-def is_play() -> F.Column:
-    """True for rows that are song plays."""
-    return F.col("page") == "NextSong"
 SEQUENCE = ["ts", "session_id", "session_item"]
 
 
