@@ -45,10 +45,17 @@ class StreamRun:
         self.checkpoint = base
 
 
-def activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity log as a stream with event time ``et`` and a 3-day watermark."""
-    src = (spark.readStream.schema(STAGING_EVENTS).option("pathGlobFilter", "activity_log.parquet")
-           .parquet(data_dir))
+def activity_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The activity log as a stream with event time ``et`` and a 3-day watermark.
+
+    Every ``activity_log.parquet`` file under ``data_dir`` (at any depth) is a
+    delivery; files are taken in arrival order, ``files_per_batch`` at a time.
+    """
+    reader = (spark.readStream.schema(STAGING_EVENTS).option("pathGlobFilter", "activity_log.parquet")
+              .option("recursiveFileLookup", "true"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    src = reader.parquet(data_dir)
     return src.withColumn("et", event_time_utc("ts")).withWatermark("et", LATENESS)
 
 
@@ -92,17 +99,19 @@ def read_changelog(spark: SparkSession, run: StreamRun, key: list[str], schema:
 
 
 # -- jobs -------------------------------------------------------------------------
-def streaming_dedup_events(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def streaming_dedup_events(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
     """Pass on the first arrival of each event; later copies are dropped."""
     run = run or StreamRun(spark, "dedup")
-    _drain_append(first_arrivals(activity_stream(spark, data_dir)).select(*COLUMNS), run)
+    _drain_append(first_arrivals(activity_stream(spark, data_dir, files_per_batch)).select(*COLUMNS), run)
     return spark.read.schema(STAGING_EVENTS).parquet(run.output)
 
 
-def streaming_plays_per_minute(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def streaming_plays_per_minute(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                               files_per_batch: int | None = None) -> DataFrame:
     """Plays, listeners and paid plays per one-minute event-time window."""
     run = run or StreamRun(spark, "per_minute")
-    plays = first_arrivals(activity_stream(spark, data_dir).where(F.col("page") == "NextSong"))
+    plays = first_arrivals(activity_stream(spark, data_dir, files_per_batch).where(F.col("page") == "NextSong"))
     # Per (window, listener) counts stream out; listeners are counted from them on read.
     partial = plays.groupBy(F.window("et", "1 minute").alias("w"), "user_id").agg(
         F.count("*").alias("plays"), F.count_if(F.col("level") == "paid").alias("paid_plays"))
@@ -116,10 +125,10 @@ def streaming_plays_per_minute(spark: SparkSession, data_dir: str, run: StreamRu
 
 
 def streaming_top_songs_hourly(spark: SparkSession, data_dir: str, k: int = 3,
-                               run: StreamRun | None = None) -> DataFrame:
+                               run: StreamRun | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The ``k`` most played songs of every event-time hour, ties sharing a rank."""
     run = run or StreamRun(spark, "top_hourly")
-    plays = first_arrivals(activity_stream(spark, data_dir).where(
+    plays = first_arrivals(activity_stream(spark, data_dir, files_per_batch).where(
         (F.col("page") == "NextSong") & F.col("song").isNotNull() & F.col("artist").isNotNull()))
     counts = plays.groupBy(F.window("et", "1 hour").alias("w"), "song", "artist").agg(
         F.count("*").alias("plays"))
@@ -132,10 +141,10 @@ def streaming_top_songs_hourly(spark: SparkSession, data_dir: str, k: int = 3,
 
 
 def streaming_latest_level_upsert(spark: SparkSession, data_dir: str,
-                                  run: StreamRun | None = None) -> DataFrame:
+                                  run: StreamRun | None = None, files_per_batch: int | None = None) -> DataFrame:
     """A live one-row-per-user table of each user's latest names and level."""
     run = run or StreamRun(spark, "latest_level")
-    rows = activity_stream(spark, data_dir).where(F.col("user_id").isNotNull())
+    rows = activity_stream(spark, data_dir, files_per_batch).where(F.col("user_id").isNotNull())
     latest = rows.groupBy("user_id").agg(F.max_by(
         F.struct("first_name", "last_name", "gender", "level", *SEQUENCE), F.struct(*SEQUENCE)).alias("_l"))
     _drain_changelog(latest.select("user_id", "_l.first_name", "_l.last_name", "_l.gender", "_l.level",
@@ -146,7 +155,7 @@ def streaming_latest_level_upsert(spark: SparkSession, data_dir: str,
 
 
 def streaming_session_windows(spark: SparkSession, data_dir: str, gap: str = "30 minutes",
-                              run: StreamRun | None = None) -> DataFrame:
+                              run: StreamRun | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per-user activity sessions closed by 30 minutes without events.
 
     Closed sessions stream to a file sink once the watermark passes them.  At
@@ -155,7 +164,7 @@ def streaming_session_windows(spark: SparkSession, data_dir: str, gap: str = "30
     (Spark's state data source), so the flush costs one row per open session.
     """
     run = run or StreamRun(spark, "sessions")
-    rows = first_arrivals(activity_stream(spark, data_dir).where(F.col("user_id").isNotNull()))
+    rows = first_arrivals(activity_stream(spark, data_dir, files_per_batch).where(F.col("user_id").isNotNull()))
     sessions = rows.groupBy(F.session_window("et", gap).alias("w"), "user_id").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("events"),
         F.count_if(F.col("page") == "NextSong").alias("plays"))
