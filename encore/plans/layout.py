@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.timeparts import event_time
+from encore.functions.timeparts import event_time, start_time
 from encore.operators import star
 from encore.plans.etl import BUILDS, populate
 from encore.schemas import STAR_TABLES
@@ -159,17 +159,23 @@ def extend_star(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
 
     Plays already stored are not added again (a batch is a range of event
     seconds, so a rerun finds all its rows present), users merge by latest
-    event, and only unseen seconds enter time.
+    event, and only unseen seconds enter time.  Stored rows are compared only
+    within the batch's own time range, which Parquet statistics on the
+    time-sorted files narrow to a few row groups.
     """
     new_plays = star.clean_songplay_rows(events, catalog)
+    seconds = star.time_rows(events)
+    lo, hi = events.agg(F.min("ts"), F.max("ts")).first()
+    if lo is None:
+        return
+    in_range = F.col("start_time").between(start_time(F.lit(lo)), start_time(F.lit(hi)))
     if wh.exists("songplays"):
-        stored = wh.table("songplays").select(*new_plays.columns)
+        stored = wh.table("songplays").where(in_range).select(*new_plays.columns)
         new_plays = _anti_on_all(new_plays, stored)
     wh.append("songplays", new_plays)
     upsert_users(wh, events)
-    seconds = star.time_rows(events)
     if wh.exists("time"):
-        seconds = seconds.join(wh.table("time").select("start_time"), "start_time", "left_anti")
+        seconds = seconds.join(wh.table("time").where(in_range).select("start_time"), "start_time", "left_anti")
     wh.append("time", seconds)
 
 
