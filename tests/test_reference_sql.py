@@ -60,6 +60,7 @@ CASES = {
     "row_count_report": (quality.ROW_COUNT_REPORT_SQL, quality.row_count_report),
     "dedup_activity_log": (quality.DEDUP_ACTIVITY_LOG_SQL, quality.dedup_activity_log),
     "populate_star": (etl.POPULATE_STAR_SQL, etl.populate_star),
+    "write_star_layout": (etl.POPULATE_STAR_SQL, layout.write_star_layout),
     "rerun_etl_without_reset": (etl.RERUN_ETL_WITHOUT_RESET_SQL, etl.rerun_etl_without_reset),
     "full_refresh_etl": (etl.FULL_REFRESH_ETL_SQL, etl.full_refresh_etl),
     "scan_log_prefix": (etl.SCAN_LOG_PREFIX_SQL, etl.scan_log_prefix),
@@ -99,11 +100,11 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(_resolve(fn)(spark, sf001), sf001, sql)
 
 
-ODD_CASES = ["session_summary", "sessionize_by_gap", "level_changes", "user_level_history",
-             "top_songs", "top_listeners", "build_time", "unmatched_events",
-             "canonical_artists", "catalog_by_decade", "song_transitions", "skipped_plays",
-             "user_favorite_artist", "daily_active_users", "plays_by_region", "row_count_report",
-             "data_quality_profile", "not_null_audit", "reconcile_star_counts"]
+# On the odd copy, logged-in rows without names and plays without a user make these builds
+# fail on their NOT NULL checks, as specified; every other query must still match.
+FAILS_ON_ODD = {"build_users", "populate_star", "write_star_layout", "rerun_etl_without_reset",
+                "full_refresh_etl", "incremental_star_update", "songplays_with_calendar"}
+ODD_CASES = sorted(set(CASES) - FAILS_ON_ODD)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
@@ -112,6 +113,14 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(_resolve(fn)(spark, odd_dir), odd_dir, sql)
 
 
+@pytest.mark.parametrize("name", sorted(FAILS_ON_ODD))
+def test_null_required_columns_fail_on_odd_rows(spark, odd_dir, name):
+    from pyspark.errors import PySparkException
+
+    with pytest.raises(PySparkException, match="NULL in required column"):
+        _resolve(CASES[name][1])(spark, odd_dir).collect()
+
+
 def test_build_users_fails_on_null_required_name(spark, odd_dir):
     # The odd copy has logged-in rows without a last name: the write must fail whole.
     from pyspark.errors import PySparkException
