@@ -34,13 +34,20 @@ COLUMNS = [f.name for f in STAGING_EVENTS.fields]
 
 
 class StreamRun:
-    """Folders of one streaming job: its output and its checkpoint."""
+    """Folders of one streaming job: its output and its checkpoint.
+
+    To resume a job, pass the same ``output`` and ``checkpoint`` again; left
+    out, both are new folders (under the warehouse and the session's
+    checkpoint folder) and the job starts from the beginning.
+    """
 
     def __init__(self, spark: SparkSession, name: str, warehouse: Warehouse | None = None,
-                 checkpoint: str | None = None):
+                 checkpoint: str | None = None, output: str | None = None):
         self.spark = spark
-        wh = warehouse or Warehouse.fresh(spark, name)
-        self.output = f"{wh.location}/streams/{name}"
+        if output is None:
+            wh = warehouse or Warehouse.fresh(spark, name)
+            output = f"{wh.location}/streams/{name}"
+        self.output = output.rstrip("/")
         base = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex[:12]}"
         self.checkpoint = base
 

@@ -113,3 +113,13 @@ def test_session_stream_restart_keeps_sessions(spark, sf0001):
     first = rows_of(jobs.streaming_session_windows(spark, sf0001, run=run).collect())
     again = rows_of(jobs.streaming_session_windows(spark, sf0001, run=run).collect())
     assert first == again and first
+
+
+def test_stream_resumes_from_named_folders(spark, sf0001, scratch):
+    import os
+
+    out, ck = os.path.join(scratch, "named_stream_out"), os.path.join(scratch, "named_stream_ck")
+    first = jobs.streaming_dedup_events(spark, sf0001, run=jobs.StreamRun(spark, "x", output=out, checkpoint=ck))
+    n = first.count()
+    again = jobs.streaming_dedup_events(spark, sf0001, run=jobs.StreamRun(spark, "x", output=out, checkpoint=ck))
+    assert again.count() == n > 0
