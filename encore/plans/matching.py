@@ -36,3 +36,22 @@ def normalized_song_match(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("artist_id").alias("artist_id"), F.max(exact).alias("exact"))
     return out.select("session_id", "session_item", "user_id", start_time("ts").alias("start_time"),
                       "song_id", "artist_id", "exact")
+
+
+def recoverable_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays with no exact catalogue match that normalised matching recovers, per played text.
+
+    A play counts when it matches some catalogue song after normalisation
+    and no catalogue row exactly.  Per (song, artist) as logged: plays,
+    listeners, and candidates = how many song_ids such a play maps to (more
+    than one means the recovery is ambiguous).
+    """
+    m = normalized_song_match(spark, data_dir)
+    per_play = m.groupBy("session_id", "session_item").agg(
+        F.max("exact").alias("_exact"), F.count_distinct("song_id").alias("candidates"))
+    lost = per_play.where(~F.col("_exact")).drop("_exact")
+    p = plays(spark, data_dir).select("session_id", "session_item", "user_id", "song", "artist")
+    rows = p.join(lost, ["session_id", "session_item"])
+    return rows.groupBy("song", "artist").agg(
+        F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"),
+        F.max("candidates").alias("candidates"))

@@ -205,3 +205,34 @@ def test_components_of_a_long_chain(spark):
     got = {r["a"]: r["component"] for r in connected_components(
         spark.createDataFrame(rows, "a string, v string"), "a", "v").collect()}
     assert got == {**{f"A{i:04d}": "A0000" for i in range(n)}, "B0001": "B0001"}
+
+
+def test_recoverable_plays_match_brute_force(spark, sf001):
+    def norm(s):
+        return None if s is None else unicodedata.normalize("NFC", s).strip().casefold()
+
+    con = duckdb.connect()
+    plays = con.execute(f"SELECT DISTINCT session_id, session_item, user_id, song, artist FROM "
+                        f"read_parquet('{sf001}/activity_log.parquet') WHERE page = 'NextSong'").fetchall()
+    cat = con.execute(f"SELECT DISTINCT song_id, title, artist_name FROM read_parquet('{sf001}/song_catalog.parquet') "
+                      "WHERE song_id IS NOT NULL").fetchall()
+    exact = {(t, a) for _, t, a in cat}
+    loose = defaultdict(set)
+    for sid, t, a in cat:
+        if t is not None and a is not None:
+            loose[(norm(t), norm(a))].add(sid)
+    want = defaultdict(lambda: [0, set(), 0])
+    for _, _, user, song, artist in plays:
+        if song is None or artist is None or (song, artist) in exact:
+            continue
+        ids = loose.get((norm(song), norm(artist)))
+        if ids:
+            w = want[(song, artist)]
+            w[0] += 1
+            if user is not None:
+                w[1].add(user)
+            w[2] = max(w[2], len(ids))
+    got = {(r.song, r.artist): (r.plays, r.listeners, r.candidates)
+           for r in matching.recoverable_plays(spark, sf001).collect()}
+    assert got == {k: (v[0], len(v[1]), v[2]) for k, v in want.items()}
+    assert got
