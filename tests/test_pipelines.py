@@ -123,3 +123,16 @@ def test_stream_resumes_from_named_folders(spark, sf0001, scratch):
     n = first.count()
     again = jobs.streaming_dedup_events(spark, sf0001, run=jobs.StreamRun(spark, "x", output=out, checkpoint=ck))
     assert again.count() == n > 0
+
+
+def test_replace_swaps_whole_versions(spark, sf0001):
+    from encore.sources.tables import song_catalog
+
+    wh = Warehouse.fresh(spark, "swap")
+    catalog = song_catalog(spark, sf0001)
+    wh.replace("staging_songs", catalog)
+    before = wh.table("staging_songs")  # planned against the first version
+    first = rows_of(before.collect())
+    wh.replace("staging_songs", catalog.where("year <> 0"))
+    assert rows_of(before.collect()) == first
+    assert wh.count("staging_songs") == catalog.where("year <> 0").count() < len(first)
