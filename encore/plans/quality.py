@@ -98,10 +98,12 @@ def _violations(name: str, rows: DataFrame) -> DataFrame:
 def reconcile_star_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referential checks between the star tables and staging, one row per check."""
     s = Star.load(spark, data_dir)
-    fact = s.songplays
+    # Orphan checks read the deterministic fact rows, so their shared join and scans can be
+    # reused across branches; only the uniqueness check needs the numbered fact.
+    rows, fact = s.songplay_rows, s.songplays
 
     def orphans(col: str, dim: DataFrame) -> DataFrame:
-        return fact.select(col).join(dim.select(col).distinct(), col, "left_anti")
+        return rows.select(col).join(dim.select(col).distinct(), col, "left_anti")
 
     seconds = s.events.select(start_time("ts").alias("start_time")).distinct()
     shared = (fact.groupBy("songplay_id").agg(F.count("*").alias("n")).where(F.col("n") > 1)
