@@ -121,7 +121,9 @@ def reconcile_star_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the two staging and five star tables, as the builds define them."""
-    frames = Star.load(spark, data_dir).frames()
+    s = Star.load(spark, data_dir)
+    # Counting needs no surrogate ids: the fact is counted from its deterministic rows.
+    frames = {**s.frames(), "songplays": s.songplay_rows}
     return _union([frames[n].agg(F.count("*").alias("row_count"))
                    .select(F.lit(n).alias("table_name"), "row_count") for n in ALL_TABLES])
 
