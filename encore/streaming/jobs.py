@@ -28,7 +28,6 @@ from encore.session import checkpoint_dir
 from encore.sinks.warehouse import Warehouse
 
 LATENESS = "3 days"
-LATENESS_MS = 3 * 24 * 3_600_000
 SEQUENCE = ["ts", "session_id", "session_item"]
 COLUMNS = [f.name for f in STAGING_EVENTS.fields]
 
