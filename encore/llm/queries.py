@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import lines, quality, simhash
+from encore.llm import bpe, lines, quality, simhash
 from encore.llm.common import settled
 from encore.sources import read_table
 
@@ -34,3 +34,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the smallest id of its group of near copies."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document's token ids and of the bytes they decode to."""
+    ranks = bpe.read_ranks()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    back = bpe.decode(bpe.encode(docs, ranks).drop("text"), ranks)
+    return back.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
