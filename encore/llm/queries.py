@@ -6,11 +6,12 @@ page, or per match where it says so.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, lines, quality, simhash
+from encore.llm import bpe, decontamination, language, lines, ppm, privacy, quality, simhash, urls, warc, words
 from encore.llm.common import settled
+from encore.session import checkpoint_dir
 from encore.sources import read_table
 
 
@@ -45,3 +46,62 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with how alike they are and where."""
+    return decontamination.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, listed rule and verdict of every page's URL."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def _part(parts: int) -> Column:
+    """One of ``parts`` lasting random parts of the documents, by id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three of four parts of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", (_part(4) == 2).alias("held_out"))
+    model = language.train(docs.where(~F.col("held_out")))
+    return language.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = privacy.find_personal_data(docs).drop("text")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(of_kind, privacy.KINDS[:4]),
+        F.sha2(written(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"))
+
+
+def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the byte-context model and under a model of single words.
+
+    Both learn from nine of ten parts of the documents.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (_part(10) == 0).alias("held_out"))
+    known = docs.where(~F.col("held_out"))
+    base = words.score_words(docs, settled(words.count_words(known)))
+    scored = ppm.score(docs, ppm.train(known)).drop("text")
+    return scored.join(base, "doc_id").select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record after a round trip through WARC files, in the order of the merged capture index."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/archives"
+    archive = warc.write_archive(read_table(spark, data_dir, "pages"), folder)
+    return warc.capture_index(warc.read_captures(spark, folder, archive)).select(
+        F.col("record").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), "refers_to", "url_key", "captured_at")
