@@ -70,6 +70,8 @@ class Model:
 
     def __init__(self, rows: list[tuple[str, int, int]]) -> None:
         self.langs = sorted({lang for lang, _, _ in rows})
+        if not self.langs:
+            return
         counts = np.zeros((BUCKETS + 1 + _N_SCRIPTS, len(self.langs)))
         for lang, bucket, n in rows:
             counts[bucket, self.langs.index(lang)] = n

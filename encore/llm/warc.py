@@ -120,9 +120,10 @@ def merged_order(runs: list[list[tuple]]) -> Iterator[tuple[int, int]]:
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the sorted runs that one task received; a run ends where the order falls back."""
-    table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-    if table is None or not table.num_rows:
+    received = [batch for batch in batches if batch.num_rows]
+    if not received:
         return
+    table = pa.Table.from_batches(received)
     keys = [tuple((v is not None, v) for v in row) for row in zip(*(table.column(c).to_pylist() for c in CAPTURE_ORDER), strict=True)]
     starts = [0, *(i for i in range(1, len(keys)) if keys[i] < keys[i - 1])]
     runs = [keys[a:b] for a, b in zip(starts, [*starts[1:], len(keys)], strict=True)]
