@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 VOCABULARY = "byte_bpe_50k.tiktoken"
 _BLOCK = 256
 _SEGMENT = 1 << 20
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 200_000
 _LONG = 64
 _NEVER = 1 << 30
 #: The characters of white space: those of Unicode's White_Space property.
@@ -211,23 +211,21 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """(ids, offsets) of each text; an offset is the byte of the text at which a token begins."""
-    values, ids, ends, total, group, size = texts.to_pylist(), [], [], 0, [], 0
+    values = texts.to_pylist()
+    ids, offsets, ends, total, group, size = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0, [], 0
     for k, text in enumerate(values):
         group.append(text or "")
         size += len(group[-1])
         if size >= _SEGMENT or k == len(values) - 1:
             some, stops = encode_batch(group, vocabulary)
+            reached = np.append(0, np.cumsum(vocabulary.lengths[some]))
+            begins = np.append(0, stops[:-1])
             ids.append(some)
+            offsets.append((reached[:-1] - np.repeat(reached[begins], stops - begins)).astype(np.int32))
             ends.append(stops + total)
             total, group, size = total + len(some), [], 0
-    if not values:
-        return pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int32()))]))
-    all_ids, all_ends = np.concatenate(ids), np.concatenate(ends)
-    lengths = vocabulary.lengths[all_ids]
-    reached = np.append(0, np.cumsum(lengths))
-    begins = np.append(0, all_ends[:-1])
-    offsets = reached[:-1] - np.repeat(reached[begins], all_ends - begins)
-    return pa.StructArray.from_arrays([_lists(all_ids, all_ends), _lists(offsets, all_ends)], ["ids", "offsets"])
+    all_ends = np.concatenate(ends)
+    return pa.StructArray.from_arrays([_lists(np.concatenate(ids), all_ends), _lists(np.concatenate(offsets), all_ends)], ["ids", "offsets"])
 
 
 def _decode(ids: pa.Array, offsets: pa.Array, vocabulary: Vocabulary) -> pa.Array:
