@@ -19,5 +19,9 @@ def normal_form(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC").str.strip().str.casefold()
 
 
+#: Planned as non-deterministic, so that the optimizer neither repeats it nor moves it below a ``distinct``.
+_once = normal_form.asNondeterministic()
+
+
 def normalized(c: str | Column) -> Column:
-    return normal_form(F.col(c) if isinstance(c, str) else c)
+    return _once(F.col(c) if isinstance(c, str) else c)

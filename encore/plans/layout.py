@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from encore.functions.timeparts import event_time, start_time
 from encore.operators import star
+from encore.operators.constraints import require_not_null
+from encore.operators.ids import with_surrogate_id
 from encore.plans.etl import BUILDS, populate
-from encore.schemas import STAR_TABLES
+from encore.schemas import STAR_TABLES, TABLES
 from encore.sinks.warehouse import Warehouse
 from encore.sources.tables import activity_log, song_catalog
 
@@ -57,7 +59,8 @@ def export_songplays_partitioned(spark: SparkSession, data_dir: str,
     wh = warehouse or Warehouse.fresh(spark, "export")
     folder = f"{wh.location}/exports/songplays"
     s = star.songplay_rows(activity_log(spark, data_dir), song_catalog(spark, data_dir))
-    export_partitioned(s, folder)
+    rows = with_surrogate_id(s, "songplay_id")
+    export_partitioned(require_not_null(rows, TABLES["songplays"].required, "songplays"), folder)
     back = spark.read.parquet(folder)
     return back.groupBy("year", "month").agg(F.count("*").alias("rows"))
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,14 +52,25 @@ class StreamRun:
         self.checkpoint = base
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def activity_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The activity log as a stream with event time ``et`` and a 3-day watermark.
 
-    Every ``activity_log.parquet`` file under ``data_dir`` (at any depth) is a
-    delivery; files are taken in arrival order, ``files_per_batch`` at a time.
+    A folder of that name is the table, and each of its part files a delivery;
+    otherwise every ``activity_log.parquet`` file under ``data_dir`` (at any
+    depth) is one.  Files are taken in arrival order, ``files_per_batch`` at a time.
     """
-    reader = (spark.readStream.schema(STAGING_EVENTS).option("pathGlobFilter", "activity_log.parquet")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.schema(STAGING_EVENTS).option("recursiveFileLookup", "true")
+    table = f"{data_dir.rstrip('/')}/activity_log.parquet"
+    if _is_folder(spark, table):
+        data_dir = table
+    else:
+        reader = reader.option("pathGlobFilter", "activity_log.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     src = reader.parquet(data_dir)
@@ -97,7 +109,10 @@ def read_changelog(spark: SparkSession, run: StreamRun, key: list[str], schema:
     """Latest version of every key written to a changelog sink."""
     try:
         log = spark.read.parquet(run.output)
-    except Exception:  # no batch written yet: an empty result
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No batch was written yet.
         return spark.createDataFrame([], schema)
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*[c for c in log.columns if c not in key]),
                                             F.col("batch")).alias("_v"))

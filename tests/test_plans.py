@@ -59,3 +59,11 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf0001):
                activity.top_songs_by_level(spark, sf0001)):
         # A partial group limit runs in each task ahead of the exchange, a final one after it.
         assert _plan(df).count("WindowGroupLimit") == 2
+
+
+def test_normal_forms_are_computed_above_the_distinct_texts(spark, sf0001):
+    from encore.plans.matching import normalized_song_match
+    plan = normalized_song_match(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line for line in plan.splitlines() if "ArrowEvalPython" in line or "Aggregate" in line]
+    evaluated = [i for i, line in enumerate(steps) if "ArrowEvalPython" in line]
+    assert 0 < len(evaluated) <= 4 and all("Aggregate" in steps[i + 1] for i in evaluated)

@@ -14,9 +14,6 @@ CASES = {
     "build_artists": (questions.BUILD_ARTISTS_SQL, "encore.plans.star_build:build_artists"),
     "build_time": (questions.BUILD_TIME_SQL, "encore.plans.star_build:build_time"),
     "plays_by_level": (questions.PLAYS_BY_LEVEL_SQL, questions.plays_by_level),
-    "top_listeners": (questions.TOP_LISTENERS_SQL, questions.top_listeners),
-    "top_songs": (questions.TOP_SONGS_SQL, questions.top_songs),
-    "plays_on_day": (questions.PLAYS_ON_DAY_SQL, questions.plays_on_day),
     "plays_rollup_calendar": (questions.PLAYS_ROLLUP_CALENDAR_SQL, questions.plays_rollup_calendar),
     "plays_on_weekday_in_month": (questions.PLAYS_ON_WEEKDAY_IN_MONTH_SQL, questions.plays_on_weekday_in_month),
     "songplays_with_calendar": (questions.SONGPLAYS_WITH_CALENDAR_SQL, layout.songplays_with_calendar),

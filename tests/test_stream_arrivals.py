@@ -41,3 +41,10 @@ CASES = [
 @pytest.mark.parametrize("fn,sql", CASES, ids=lambda c: getattr(c, "__name__", "sql"))
 def test_ten_arrivals_give_the_batch_answer(spark, sf001, arrivals, fn, sql):
     assert_same(fn(spark, arrivals, files_per_batch=1), sf001, sql)
+
+
+def test_table_stored_as_a_folder_of_part_files(spark, sf0001, scratch):
+    log = spark.read.parquet(f"{sf0001}/activity_log.parquet")
+    log.repartition(3).write.parquet(f"{scratch}/folder-table/activity_log.parquet")
+    streamed = jobs.streaming_dedup_events(spark, f"{scratch}/folder-table")
+    assert streamed.count() == log.dropDuplicates(["session_id", "session_item"]).count() > 0
