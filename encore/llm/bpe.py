@@ -16,13 +16,15 @@ import os
 import sys
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 _BLOCK = 256
@@ -209,23 +211,22 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values, pa.int32()))
 
 
-def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    """(ids, offsets) of each text; an offset is the byte of the text at which a token begins."""
-    values = texts.to_pylist()
-    ids, offsets, ends, total, group, size = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0, [], 0
-    for k, text in enumerate(values):
-        group.append(text or "")
-        size += len(group[-1])
-        if size >= _SEGMENT or k == len(values) - 1:
-            some, stops = encode_batch(group, vocabulary)
-            reached = np.append(0, np.cumsum(vocabulary.lengths[some]))
-            begins = np.append(0, stops[:-1])
-            ids.append(some)
-            offsets.append((reached[:-1] - np.repeat(reached[begins], stops - begins)).astype(np.int32))
-            ends.append(stops + total)
-            total, group, size = total + len(some), [], 0
-    all_ends = np.concatenate(ends)
-    return pa.StructArray.from_arrays([_lists(np.concatenate(ids), all_ends), _lists(np.concatenate(offsets), all_ends)], ["ids", "offsets"])
+def _parts(batches: Iterator[pa.RecordBatch], sizes: str, most: int) -> Iterator[pa.RecordBatch]:
+    """The rows again in parts of about ``most`` characters or tokens, or single larger rows."""
+    for batch in batches:
+        column = batch.column(batch.schema.get_field_index(sizes))
+        length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+        reached = np.cumsum(length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
+        cuts = [0, *(np.flatnonzero(np.diff(reached)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in pairwise(cuts) if b > a)
+
+
+def _encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, pa.Array]:
+    """The ids and offsets of each text; an offset is the byte of the text at which a token begins."""
+    ids, ends = encode_batch([t or "" for t in texts.to_pylist()], vocabulary)
+    reached = np.append(0, np.cumsum(vocabulary.lengths[ids]))
+    begins = np.append(0, ends[:-1])
+    return _lists(ids, ends), _lists(reached[:-1] - np.repeat(reached[begins], ends - begins), ends)
 
 
 def _decode(ids: pa.Array, offsets: pa.Array, vocabulary: Vocabulary) -> pa.Array:
@@ -253,21 +254,25 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     no tokens.  Input columns named ``ids`` or ``offsets`` are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, about a megabyte
+    read = docs.drop("ids", "offsets")
 
-    @F.arrow_udf("struct<ids: array<int>, offsets: array<int>>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        return _encode(texts, vocabulary_of(shared.value))
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches, text, _SEGMENT):
+            ids, offsets = _encode(part.column(part.schema.get_field_index(text)), vocabulary_of(shared.value))
+            yield pa.RecordBatch.from_arrays([*part.columns, ids, offsets], names=[*part.schema.names, "ids", "offsets"])
 
-    return (docs.withColumn("__encoded", encoded(text))
-            .withColumns({"ids": F.col("__encoded.ids"), "offsets": F.col("__encoded.offsets")}).drop("__encoded"))
+    numbers = ArrayType(IntegerType())
+    return read.mapInArrow(encoded, StructType([*read.schema.fields, StructField("ids", numbers), StructField("offsets", numbers)]))
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for, placed by ``offsets``."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    read = encoded.drop("decoded")
 
-    @F.arrow_udf("binary")
-    def decoded(ids: pa.Array, offsets: pa.Array) -> pa.Array:
-        return _decode(ids, offsets, vocabulary_of(shared.value))
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches, "ids", _SEGMENT):
+            ids, offsets = (part.column(part.schema.get_field_index(c)) for c in ("ids", "offsets"))
+            yield pa.RecordBatch.from_arrays([*part.columns, _decode(ids, offsets, vocabulary_of(shared.value))], names=[*part.schema.names, "decoded"])
 
-    return encoded.withColumn("decoded", decoded("ids", "offsets"))
+    return read.mapInArrow(decoded, StructType([*read.schema.fields, StructField("decoded", BinaryType())]))
