@@ -102,6 +102,10 @@ class Trie:
                 node["total_below"], node["escape_below"] = _steps(
                     shorter["seen"][parent] - excluded, shorter["kinds"][parent] - kinds + shorter["rest"][parent])
             self.nodes.append(node)
+        # Only the costs are needed from here on.
+        self.nodes = [{c: v if c == "contexts" else v.astype(np.float32) for c, v in node.items() if c not in ("first", "kinds", "seen", "rest")}
+                      for node in self.nodes]
+        self.levels = [(codes, costs.astype(np.float32)) for codes, costs in self.levels]
         self.new_byte = -np.log(max(256 - len(levels[0][0]), 1))
         codes, counts = levels[DEPTH]
         order = np.argsort(counts, kind="stable")  # frequent ones win a slot that several want
@@ -167,12 +171,11 @@ def train(docs: DataFrame, text: str = "text", max_nodes: int = MAX_NODES) -> Tr
     # The least count, a power of two, with which the trie has no more than max_nodes entries.
     sizes = dict(levels.groupBy(F.floor(F.log2("n")).cast("int").alias("b")).count().collect())
     least = next(b for b in range(64) if sum(n for c, n in sizes.items() if c >= b) <= max_nodes)
-    kept = levels.where(F.col("n") >= 1 << least).select("k", "code", "n").toArrow()
-    k, code, n = (kept.column(c).to_numpy() for c in ("k", "code", "n"))
+    kept = levels.where(F.col("n") >= 1 << least)
     out = []
-    for order in range(DEPTH + 1):
-        own = k == order
-        codes, counts = code[own].view(np.uint64), n[own]
+    for order in range(DEPTH + 1):  # one at a time, to hold little at once
+        own = kept.where(F.col("k") == order).select("code", "n").toArrow()
+        codes, counts = own.column("code").to_numpy().view(np.uint64), own.column("n").to_numpy()
         if not len(codes):
             codes, counts = np.array([int.from_bytes(_END * (order + 1))], np.uint64), np.array([1])
         by_code = np.argsort(codes)
