@@ -100,7 +100,8 @@ def test_matches_reference_sql(spark, sf001, name):
 # On the odd copy, logged-in rows without names and plays without a user make these builds
 # fail on their NOT NULL checks, as specified; every other query must still match.
 FAILS_ON_ODD = {"build_users", "populate_star", "write_star_layout", "rerun_etl_without_reset",
-                "full_refresh_etl", "incremental_star_update", "songplays_with_calendar"}
+                "full_refresh_etl", "incremental_star_update", "songplays_with_calendar",
+                "export_songplays_partitioned"}
 ODD_CASES = sorted(set(CASES) - FAILS_ON_ODD)
 
 
