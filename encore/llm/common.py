@@ -48,3 +48,9 @@ def small_side(df: DataFrame, row_bytes: int, max_bytes: int = MAX_BROADCAST_BYT
     Pass a settled table, since its rows are counted first.
     """
     return F.broadcast(df) if df.count() * row_bytes <= max_bytes else df
+
+
+def least_count(counts: DataFrame, most: int) -> int:
+    """The least ``n``, a power of two, that no more than ``most`` rows of ``counts`` reach."""
+    sizes = dict(counts.groupBy(F.floor(F.log2("n")).cast("int").alias("b")).count().collect())
+    return 1 << next(b for b in range(64) if sum(rows for c, rows in sizes.items() if c >= b) <= most)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import settled
+from encore.llm.common import least_count, settled
 
 DEPTH = 5
 #: Most entries of the trie that are sent to the executors, 12 bytes each.  Rarer ones are left out
@@ -169,9 +169,7 @@ def train(docs: DataFrame, text: str = "text", max_nodes: int = MAX_NODES) -> Tr
     suffixes = F.array(*[F.struct(F.lit(k).alias("k"), F.col("gram").bitwiseAND(int(_mask(k + 1))).alias("code")) for k in range(DEPTH + 1)])
     levels = settled(counted.select(F.explode(suffixes).alias("x"), "n").groupBy("x.k", "x.code").agg(F.sum("n").alias("n")))
     # The least count, a power of two, with which the trie has no more than max_nodes entries.
-    sizes = dict(levels.groupBy(F.floor(F.log2("n")).cast("int").alias("b")).count().collect())
-    least = next(b for b in range(64) if sum(n for c, n in sizes.items() if c >= b) <= max_nodes)
-    kept = levels.where(F.col("n") >= 1 << least)
+    kept = levels.where(F.col("n") >= least_count(levels, max_nodes))
     out = []
     for order in range(DEPTH + 1):  # one at a time, to hold little at once
         own = kept.where(F.col("k") == order).select("code", "n").toArrow()

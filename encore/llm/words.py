@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import settled
+from encore.llm.common import least_count, settled
 
 #: Most frequent words that every executor gets; the counts of all others are joined.
 FREQUENT_WORDS = 100_000
@@ -48,7 +48,8 @@ def score_words(docs: DataFrame, counts: DataFrame, doc_id: str = "doc_id", text
     """
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     scale = np.log10(total + smoothing * (distinct + 1))
-    frequent = {bytes(r.word): float(np.log10(r.n + smoothing)) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()}
+    often = counts.where(F.col("n") >= least_count(counts, FREQUENT_WORDS))
+    frequent = {bytes(r.word): float(np.log10(r.n + smoothing)) for r in often.collect()}
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     @F.arrow_udf("struct<n_tokens: long, known: long, score: double, rare: array<binary>>")
