@@ -93,9 +93,8 @@ def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (_part(10) == 0).alias("held_out"))
     known = docs.where(~F.col("held_out"))
-    base = words.score_words(docs, settled(words.count_words(known)))
-    scored = ppm.score(docs, ppm.train(known)).drop("text")
-    return scored.join(base, "doc_id").select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    counts = settled(words.count_words(known))
+    return words.score_words(ppm.score(docs, ppm.train(known)), counts).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:

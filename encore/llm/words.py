@@ -40,11 +40,13 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score_words(docs: DataFrame, counts: DataFrame, doc_id: str = "doc_id", text: str = "text", smoothing: float = 0.1) -> DataFrame:
-    """(doc_id, n_tokens, n_known, train_tokens, base_score), with additive smoothing and log10.
+def score_words(docs: DataFrame, counts: DataFrame, text: str = "text", smoothing: float = 0.1) -> DataFrame:
+    """``docs`` without the text, with n_tokens, n_known, train_tokens and base_score (log10, additive smoothing).
 
     ``counts`` is a settled result of ``count_words``.  Frequent words are scored
-    where the text is read; only a document's rare words are joined with their counts.
+    where the text is read; only a document's rare words are joined with their
+    counts.  Every row is scored by itself, repeated ids and NULL ids included;
+    a NULL text counts as empty.  Input columns of the result's names are replaced.
     """
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     scale = np.log10(total + smoothing * (distinct + 1))
@@ -63,10 +65,15 @@ def score_words(docs: DataFrame, counts: DataFrame, doc_id: str = "doc_id", text
                          "rare": [w for w, s in zip(words, scores, strict=True) if s is None]})
         return pa.array(rows, pa.struct([("n_tokens", pa.int64()), ("known", pa.int64()), ("score", pa.float64()), ("rare", pa.list_(pa.binary()))]))
 
-    scored = settled(docs.select(F.col(doc_id).alias("doc_id"), read(text).alias("r")).select("doc_id", "r.*"))
-    rare = (scored.select("doc_id", F.explode("rare").alias("word")).join(counts, "word")
-            .groupBy("doc_id").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + smoothing) - np.log10(smoothing)).alias("gain")))
+    # Rows are numbered before they are settled, so their numbers stay the same in both later reads.
+    scored = settled(docs.withColumns({"__read": read(text), "__row": F.monotonically_increasing_id()}).drop(text))
+    rare = (scored.select("__row", F.explode("__read.rare").alias("word")).join(counts, "word")
+            .groupBy("__row").agg(F.count(F.lit(1)).alias("__more"), F.sum(F.log10(F.col("n") + smoothing) - np.log10(smoothing)).alias("__gain")))
     unseen = float(np.log10(smoothing))
-    return scored.join(rare, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("score") + F.size("rare") * unseen + F.coalesce("gain", F.lit(0.0)) - F.col("n_tokens") * float(scale)).alias("base_score"))
+    own = F.col("__read")
+    return scored.join(rare, "__row", "left").withColumns({
+        "n_tokens": own["n_tokens"],
+        "n_known": own["known"] + F.coalesce("__more", F.lit(0)),
+        "train_tokens": F.lit(int(total)).cast("long"),
+        "base_score": own["score"] + F.size(own["rare"]) * unseen + F.coalesce("__gain", F.lit(0.0)) - own["n_tokens"] * float(scale),
+    }).drop("__row", "__read", "__more", "__gain")

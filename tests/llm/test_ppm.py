@@ -44,3 +44,11 @@ def test_word_scores_equal_a_plain_sum(spark, sf001, odd_docs, monkeypatch):
             expected = sum(math.log10((known[w] + 0.1) / (total + 0.1 * (len(known) + 1))) for w in own)
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in known for w in own), total)
             assert math.isclose(r.base_score, expected, rel_tol=1e-9)
+
+
+def test_each_repeated_row_is_scored_by_itself(spark):
+    rows = [(1, "rare words"), (1, "rare words"), (2, None), (None, "rare"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = words.score_words(docs, words.count_words(docs).checkpoint())
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in scored.collect()) == [(0, 1), (0, 2), (1, 3), (1, 3), (2, 1)]
+    assert words.score_words(docs.limit(0), words.count_words(docs.limit(0)).checkpoint()).count() == 0
