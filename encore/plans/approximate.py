@@ -11,17 +11,17 @@ from encore.operators.star import plays as play_rows
 from encore.sources.tables import activity_log
 
 
-def approx_distinct_listeners_per_song(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per played (song, artist): exact plays and a HyperLogLog++ estimate of listeners.
+def approx_distinct_listeners_per_song(spark: SparkSession, data_dir: str, log_buckets: int = 14) -> DataFrame:
+    """Per played (song, artist): exact plays and a HyperLogLog estimate of listeners.
 
-    ``rsd`` is the relative standard deviation of the sketch; 1% keeps
-    estimates well inside 5% while each group holds a few kilobytes of state.
+    With 2^14 buckets the standard deviation is 0.8%, which keeps estimates well
+    inside 5%.  The sketch of a song with few listeners holds just these.
     """
     p = play_rows(activity_log(spark, data_dir)).where(
         F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("user_id").isNotNull())
     return p.groupBy("song", "artist").agg(
         F.count("*").alias("plays"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).cast("double").alias("listeners"))
 
 
 def approx_play_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

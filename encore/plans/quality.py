@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from encore.operators.constraints import duplicate_keys, null_counts
+from encore.operators.star import dedup_copies
 from encore.operators.star import plays as play_rows
 from encore.functions.timeparts import start_time
 from encore.plans.inputs import Star
@@ -51,11 +52,10 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played (song, artist) pairs that match no catalogue row, which the fact drops."""
-    p = play_rows(activity_log(spark, data_dir)).distinct()
-    cat = song_catalog(spark, data_dir).select("title", "artist_name").distinct()
-    missing = p.join(cat, (p.song == cat.title) & (p.artist == cat.artist_name), "left_anti")
-    return missing.groupBy("song", "artist").agg(
+    played = dedup_copies(play_rows(activity_log(spark, data_dir))).groupBy("song", "artist").agg(
         F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
+    cat = song_catalog(spark, data_dir).select("title", "artist_name").distinct()
+    return played.join(cat, (played.song == cat.title) & (played.artist == cat.artist_name), "left_anti")
 
 
 def not_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,14 +204,12 @@ def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
     aggregate in declared order; min, max and counts keep their results as
     their buffers.
     """
-    try:
-        operators = spark.read.format("state-metadata").load(checkpoint).select(
-            "operatorId", "operatorName").collect()
-    except Exception:  # the query never committed a batch: nothing is open
+    if not _is_folder(spark, f"{checkpoint}/state"):  # the query never ran a batch: nothing is open
         return spark.createDataFrame([], SESSION_PARTS)
+    operators = spark.read.format("state-metadata").load(checkpoint).select("operatorId", "operatorName").collect()
     ids = [r["operatorId"] for r in operators if "session" in r["operatorName"].lower()]
     if not ids:
-        return spark.createDataFrame([], SESSION_PARTS)
+        raise ValueError(f"no session windows in the state under {checkpoint}")
     state = spark.read.format("statestore").option("operatorId", ids[0]).load(checkpoint)
     # Buffers of two counts share a field name; a struct cast renames fields by position.
     named = F.col("value").cast("struct<w: struct<start: timestamp, end: timestamp>, user_id: bigint, "

@@ -12,11 +12,14 @@ each micro-batch land once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.schemas import QUARANTINE, STAGING_EVENTS
 from encore.sources import json_load
+from encore.sources.raw import relative_path
 
 
 class LogLoad:
@@ -28,15 +31,18 @@ class LogLoad:
         self.checkpoint = checkpoint.rstrip("/")
 
 
-def log_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 16) -> DataFrame:
-    """Lines (path, line_no, line) of files arriving under ``folder``, at any depth."""
+def log_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 16,
+                    named: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Lines (path, line_no, line) of files arriving under ``folder``, at any depth.
+
+    ``path`` is the file's below ``folder``; ``named`` makes another name of it,
+    for deliveries that were stored under a folder of their name.
+    """
     raw = (spark.readStream.format("text").schema("value string").option("wholetext", "true")
            .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch)
            .load(folder))
-    base = folder.rstrip("/").split("://", 1)[-1].lstrip("/") + "/"
-    import re
-
-    rel = F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + re.escape(base), "")
+    rel = relative_path(folder)
+    rel = named(rel) if named else rel
     parts = F.split(F.col("value"), "\r?\n", -1)
     lines = raw.select(rel.alias("path"), F.posexplode(parts).alias("pos", "line"),
                        F.col("value").endswith("\n").alias("_nl"), F.size(parts).alias("_n"))
@@ -45,9 +51,9 @@ def log_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 16)
 
 
 def load_new_log_files(spark: SparkSession, folder: str, paths: DataFrame, load: LogLoad,
-                       files_per_batch: int = 16) -> None:
+                       files_per_batch: int = 16, named: Callable[[Column], Column] | None = None) -> None:
     """Load every log file not loaded before; bad lines go to quarantine."""
-    parsed = json_load.parse_log_lines(log_line_stream(spark, folder, files_per_batch),
+    parsed = json_load.parse_log_lines(log_line_stream(spark, folder, files_per_batch, named),
                                        json_load.load_paths(paths), drop_blank=True)
     good = json_load.good_rows(parsed, STAGING_EVENTS)
     bad = json_load.bad_rows(parsed).select(F.lit("log").alias("source"), "path", "line_no", "line", "reason")

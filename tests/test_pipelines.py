@@ -136,3 +136,35 @@ def test_replace_swaps_whole_versions(spark, sf0001):
     wh.replace("staging_songs", catalog.where("year <> 0"))
     assert rows_of(before.collect()) == first
     assert wh.count("staging_songs") == catalog.where("year <> 0").count() < len(first)
+
+
+def test_session_stream_without_any_delivery_has_no_sessions(spark, sf0001, tmp_path):
+    (tmp_path / "activity_log.parquet").mkdir()
+    run = jobs.StreamRun(spark, "no_deliveries", output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))
+    assert jobs.streaming_session_windows(spark, str(tmp_path), run=run).count() == 0
+
+
+def test_unreadable_session_state_is_an_error(spark, sf0001, tmp_path):
+    described = tmp_path / "ck" / "state" / "0" / "_metadata"
+    described.mkdir(parents=True)
+    (described / "metadata").write_text("damaged for this test")
+    with pytest.raises((PySparkException, ValueError)):
+        jobs.open_sessions(spark, str(tmp_path / "ck")).collect()
+
+
+def test_log_files_keep_their_names(spark, tmp_path):
+    from encore.sources.raw import read_log_folder
+    from encore.streaming.logs import log_line_stream
+
+    names = ["2018/11/a b+c%20é.json", "2018/plain.json"]
+    for name in names:
+        file = tmp_path / "logs" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("one\n\nthree\n", encoding="utf-8")
+    expected = sorted((name, n, line) for name in names for n, line in ((1, "one"), (2, ""), (3, "three")))
+    folder = str(tmp_path / "logs")
+    assert sorted(map(tuple, read_log_folder(spark, folder).collect())) == expected
+    query = (log_line_stream(spark, folder).writeStream.format("memory").queryName("named_lines")
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sorted(map(tuple, spark.table("named_lines").collect())) == expected

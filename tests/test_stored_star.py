@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from compare import rows_of
@@ -18,13 +20,22 @@ def stored(spark, sf001):
     return StoredStar(wh)
 
 
-@pytest.mark.parametrize("name", ["plays_by_level", "top_listeners", "top_songs", "plays_on_day",
-                                  "plays_rollup_calendar"])
+@pytest.mark.parametrize("name", ["plays_by_level", "top_listeners", "top_songs", "plays_rollup_calendar"])
 def test_same_answers(spark, sf001, stored, name):
     fn = getattr(questions, name)
     assert rows_of(fn(spark, sf001, star=stored).collect()) == rows_of(fn(spark, sf001).collect())
 
 
+def test_any_ten_rows_are_rows_of_the_whole_answer(spark, sf001, stored):
+    every = 1_000_000  # more than there are
+    for question, ids in ((questions.plays_on_day, []), (questions.preview_songplays, ["songplay_id"])):
+        whole = rows_of(question(spark, sf001, n=every).drop(*ids).collect())
+        assert rows_of(question(spark, sf001, n=every, star=stored).drop(*ids).collect()) == whole
+        for star in (None, stored):
+            ten = Counter(map(repr, rows_of(question(spark, sf001, star=star).drop(*ids).collect())))
+            assert ten.total() == 10 and ten <= Counter(map(repr, whole))
+
+
 def test_dimensions_broadcast_by_checked_size_and_time_join_stays_local(spark, sf001, stored):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")

@@ -8,8 +8,13 @@ from compare import rows_of
 from encore.plans import activity, questions
 from encore.streaming import jobs
 
+
+def all_plays_on_day(spark, data_dir):
+    return questions.plays_on_day(spark, data_dir, n=1_000_000)
+
+
 QUERIES = [activity.plays_by_hour, activity.daily_active_users, activity.plays_by_weekday,
-           activity.registration_cohort_retention, activity.sessionize_by_gap, questions.plays_on_day,
+           activity.registration_cohort_retention, activity.sessionize_by_gap, all_plays_on_day,
            jobs.streaming_plays_per_minute]
 
 
