@@ -140,7 +140,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         labels, scripts, ends = own.label(values)
         for text, a, b in zip(values, np.append(0, ends[:-1]).tolist(), ends.tolist(), strict=True):
             part, lettered = labels[a:b], scripts[a:b] > 0
-            if not own.langs or a == b or not lettered.any() and not any(map(str.isalpha, text)):
+            if not own.langs or a == b or not any(map(str.isalpha, text)):
                 out.append({"lang_pred": UNKNOWN, "score": 0.0, "spans": []})
                 continue
             votes = np.bincount(part[lettered] if lettered.any() else part, minlength=len(own.langs))

@@ -35,10 +35,10 @@ def test_mixed_odd_and_unlabelled_texts(spark, odd_docs):
     english, russian, french = "the weather of the day is nice and then it rains ", "погода сегодня очень хорошая и потом дождь ", "le temps de la journée est beau et puis il pleut "
     rows = [(i, t * 20, k) for i, (t, k) in enumerate([(english, "en"), (russian, "ru"), (french, "fr"), (english, None)])]
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    mixed = spark.createDataFrame([(1, english + french * 2), (2, "погода the день"), (3, "123 !?"), (4, None), (5, "")], "doc_id long, text string")
+    mixed = spark.createDataFrame([(1, english + french * 2), (2, "погода the день"), (3, "123 !?"), (4, None), (5, ""), (6, "3 × 4 ÷ 2")], "doc_id long, text string")
     got = {r.doc_id: r for r in language.identify(mixed, model).collect()}
     assert [s.lang for s in got[1].spans] == ["en", "fr"] and got[1].lang_pred == "fr"
     assert got[2].lang_pred == "ru"
-    assert {(got[i].lang_pred, got[i].score) for i in (3, 4, 5)} == {("und", 0.0)}
+    assert {(got[i].lang_pred, got[i].score) for i in (3, 4, 5, 6)} == {("und", 0.0)}
     assert language.identify(odd_docs, model).count() == odd_docs.count()
     assert language.identify(odd_docs, language.train(odd_docs.limit(0))).where("lang_pred != 'und'").count() == 0
