@@ -289,6 +289,24 @@ def monthly_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("paid_plays").cast("double"), F.col("free_plays") + F.col("paid_plays")))
 
 
+def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of their first look at the upgrade page: free listeners, those who then submitted, those who then paid.
+
+    Each listener counts once, in one month.  Whether a step was followed by another needs
+    only the last time of the other, so paid rows, the bulk of the log, are never joined.
+    """
+    ev = activity_log(spark, data_dir).where(F.col("user_id").isNotNull())
+    viewers = ev.groupBy("user_id").agg(
+        F.min(F.when((F.col("page") == "Upgrade") & (F.col("level") == "free"), F.col("ts"))).alias("viewed"),
+        F.max(F.when(F.col("level") == "paid", F.col("ts"))).alias("last_paid")).where(F.col("viewed").isNotNull())
+    times = ev.where(F.col("page") == "Submit Upgrade").select(F.col("user_id").alias("_user"), F.col("ts").alias("_ts"))
+    steps = (viewers.join(times, (F.col("user_id") == F.col("_user")) & (F.col("_ts") > F.col("viewed")), "left")
+             .groupBy("user_id", "viewed", "last_paid").agg(F.min("_ts").alias("submitted")))
+    return steps.groupBy(F.substring(event_date("viewed").cast("string"), 1, 7).alias("month")).agg(
+        F.count("*").alias("viewers"), F.count("submitted").alias("submitters"),
+        _count_if(F.col("last_paid") > F.col("submitted")).alias("payers"))
+
+
 def top_artists(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most played artist names; ties by name."""
     out = plays(spark, data_dir).where(F.col("artist").isNotNull()).groupBy("artist").agg(
@@ -516,6 +534,18 @@ PLAYS_BY_WEEKDAY_SQL = f"""
 SELECT CAST(dayofweek({_ET}) AS INTEGER) AS weekday, level, COUNT(*) AS plays FROM {_PLAYS} GROUP BY 1, 2
 """
 
+UPGRADE_FUNNEL_SQL = """
+WITH v AS (SELECT user_id, MIN(ts) AS viewed FROM activity_log
+           WHERE user_id IS NOT NULL AND page = 'Upgrade' AND level = 'free' GROUP BY 1 HAVING MIN(ts) IS NOT NULL),
+s AS (SELECT v.user_id, v.viewed, MIN(a.ts) AS submitted FROM v LEFT JOIN activity_log a
+      ON a.user_id = v.user_id AND a.page = 'Submit Upgrade' AND a.ts > v.viewed GROUP BY 1, 2),
+p AS (SELECT s.user_id, s.viewed, s.submitted, MIN(a.ts) AS paid FROM s LEFT JOIN activity_log a
+      ON a.user_id = s.user_id AND a.level = 'paid' AND a.ts > s.submitted GROUP BY 1, 2, 3)
+SELECT strftime(make_timestamp(viewed * 1000), '%Y-%m') AS month, COUNT(*) AS viewers,
+       COUNT(submitted) AS submitters, COUNT(paid) AS payers
+FROM p GROUP BY 1
+"""
+
 MONTHLY_PLAYS_BY_LEVEL_SQL = f"""
 SELECT CAST(year({_ET}) AS INTEGER) AS year, CAST(month({_ET}) AS INTEGER) AS month,
        COUNT(*) FILTER (WHERE level = 'free') AS free_plays, COUNT(*) FILTER (WHERE level = 'paid') AS paid_plays,

@@ -15,6 +15,7 @@ from encore.functions.convert import checked_number
 from encore.functions.timeparts import event_date
 from encore.operators import star
 from encore.operators.constraints import null_flag
+from encore.plans.activity import platform
 from encore.schemas import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TABLES
 from encore.sinks.warehouse import Warehouse
 from encore.sources import json_load
@@ -189,6 +190,29 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("late", F.col("event_date") < F.col("delivery_date"))
 
 
+def late_listening_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and client platform: plays, how many came in a later day's delivery, and how late at most.
+
+    Tells how long live jobs must wait for late rows.  Lines that hold no dated
+    play, and files without a date in their name, are left out.
+    """
+    doc, is_object = json_load.one_json_object(F.col("line"))
+    delivery = F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1).try_cast("date")
+    staged = log_lines(spark, data_dir).select(delivery.alias("delivery"), doc.alias("_doc"), is_object.alias("_obj"))
+    text = lambda key: F.try_variant_get(F.col("_doc"), f"$.{key}", "string")
+    ts, ok = checked_number(text("ts"), STAGING_EVENTS["ts"].dataType)
+    plays = (staged.where(F.col("_obj") & F.col("delivery").isNotNull() & (text("page") == "NextSong"))
+             .select("delivery", ts.alias("ts"), ok.alias("_ok"), text("userAgent").alias("user_agent"))
+             .where(F.col("_ok") & F.col("ts").isNotNull()))
+    days = F.date_diff("delivery", "event_date")
+    out = (plays.select("delivery", event_date("ts").alias("event_date"), platform().alias("platform"))
+           .groupBy("event_date", "platform").agg(
+               F.count("*").alias("plays"), F.count_if(days > 0).alias("late_plays"),
+               F.greatest(F.max(days), F.lit(0)).alias("max_days_late")))
+    return out.select("event_date", "platform", "plays", "late_plays",
+                      (F.col("late_plays") / F.col("plays")).alias("late_share"), "max_days_late")
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level keys seen in raw log lines and song files, flagged when the loads ignore them."""
     paths = json_load.load_paths(log_json_paths(spark, data_dir))

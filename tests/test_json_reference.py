@@ -118,6 +118,26 @@ def test_late_event_report_matches(spark, sf001):
     assert rows_of(etl.late_event_report(spark, sf001).collect()) == rows_of(want)
 
 
+def test_late_listening_share_matches(spark, sf001):
+    rules = [("iPhone", "ios"), ("Android", "android"), ("Windows NT", "windows"), ("Macintosh", "mac"), ("Linux", "linux")]
+    late = {}
+    for path, _, line in _table(sf001, "log_lines", "path, line_no"):
+        named = re.search(r"(\d{4}-\d{2}-\d{2})[^/]*$", path)
+        try:
+            obj = json.loads(line)
+            ts = convert(obj.get("ts"), "bigint") if isinstance(obj, dict) and obj.get("page") == "NextSong" else None
+        except (ValueError, Bad):
+            continue
+        if ts is None or not named:
+            continue
+        event = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ts)).date()
+        client = next((name for part, name in rules if part in (obj.get("userAgent") or "")), "other")
+        late.setdefault((event, client), []).append((dt.date.fromisoformat(named.group(1)) - event).days)
+    want = [(*k, len(d), sum(x > 0 for x in d), sum(x > 0 for x in d) / len(d), max(0, *d)) for k, d in late.items()]
+    assert any(row[3] for row in want)
+    assert rows_of(etl.late_listening_share(spark, sf001).collect()) == rows_of(want)
+
+
 def test_schema_drift_report_matches(spark, sf001):
     log_expected = set(_log_keys(sf001))
     song_expected = {f.name for f in STAGING_SONGS.fields}

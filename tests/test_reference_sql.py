@@ -43,6 +43,7 @@ CASES = {
     "listening_time_per_user": (activity.LISTENING_TIME_PER_USER_SQL, activity.listening_time_per_user),
     "song_daily_trend": (activity.SONG_DAILY_TREND_SQL, activity.song_daily_trend),
     "latest_user_level": (activity.LATEST_USER_LEVEL_SQL, activity.latest_user_level),
+    "upgrade_funnel": (activity.UPGRADE_FUNNEL_SQL, activity.upgrade_funnel),
     "catalog_by_decade": (catalog.CATALOG_BY_DECADE_SQL, catalog.catalog_by_decade),
     "artist_catalog_summary": (catalog.ARTIST_CATALOG_SUMMARY_SQL, catalog.artist_catalog_summary),
     "title_collisions": (catalog.TITLE_COLLISIONS_SQL, catalog.title_collisions),
