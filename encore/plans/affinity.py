@@ -1,8 +1,9 @@
 """Affinity between songs and artists from shared sessions, and catalogue identity.
 
 Pair counts are computed by a self-join of the (session, item) incidence on
-the session, after dropping items that cannot reach the threshold; AQE splits
-a session whose rows would overload one task.  PageRank never materialises
+the session, after dropping items that cannot reach the threshold.  The pairs of
+a session grow with the square of its items, so large sessions are cut into
+blocks, and each pair of blocks is joined by itself.  PageRank never materialises
 artist pairs (see :func:`encore.operators.graph.pagerank_from_incidence`).
 """
 
@@ -17,6 +18,31 @@ from encore.operators.star import plays as play_rows
 from encore.sources.tables import activity_log, song_catalog
 
 
+#: Items of a session that are paired in one piece.
+BLOCK_ITEMS = 1000
+
+
+def paired_blocks(inc: DataFrame, items: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a self-join on (session_id, _row, _column), in which any two items of a session meet once.
+
+    A session of n blocks has n x n cells: an item stands in all cells of its
+    block's row on the left side, and of its block's column on the right.
+    """
+    large = (inc.groupBy("session_id").agg(F.ceil(F.count("*") / BLOCK_ITEMS).cast("int").alias("_blocks"))
+             .where(F.col("_blocks") > 1))
+    blocks = F.coalesce("_blocks", F.lit(1))
+    placed = inc.join(large, "session_id", "left").select(
+        "session_id", *items, F.pmod(F.xxhash64(*items), blocks).cast("int").alias("_own"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"))
+    return (placed.withColumnsRenamed({"_own": "_row", "_other": "_column"}),
+            placed.withColumnsRenamed({"_own": "_column", "_other": "_row"}))
+
+
+def _same_cell() -> F.Column:
+    return ((F.col("a.session_id") == F.col("b.session_id")) & (F.col("a._row") == F.col("b._row"))
+            & (F.col("a._column") == F.col("b._column")))
+
+
 def _play_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     # Incidences are sets, which absorb repeated deliveries: no separate dedup pass.
     return play_rows(activity_log(spark, data_dir))
@@ -33,9 +59,8 @@ def co_listened_artist_pairs(spark: SparkSession, data_dir: str, min_sessions: i
     # A pair can reach the threshold only if both artists do.
     frequent = inc.groupBy("artist").agg(F.count("*").alias("n")).where(F.col("n") >= min_sessions)
     inc = inc.join(frequent.select("artist"), "artist", "left_semi")
-    a, b = inc.alias("a"), inc.alias("b")
-    pairs = a.join(b, (F.col("a.session_id") == F.col("b.session_id"))
-                   & (F.col("a.artist") < F.col("b.artist")))
+    a, b = paired_blocks(inc, ["artist"])
+    pairs = a.alias("a").join(b.alias("b"), _same_cell() & (F.col("a.artist") < F.col("b.artist")))
     counts = pairs.groupBy(F.col("a.artist").alias("artist_a"), F.col("b.artist").alias("artist_b")).agg(
         F.count("*").alias("sessions"))
     return counts.where(F.col("sessions") >= min_sessions)
@@ -46,10 +71,10 @@ def similar_songs(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     inc = (_play_rows(spark, data_dir).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
            .select("session_id", "song", "artist").distinct())
     sizes = inc.groupBy("song", "artist").agg(F.count("*").alias("n"))
-    a, b = inc.alias("a"), inc.alias("b")
+    a, b = paired_blocks(inc, ["song", "artist"])
     less = (F.col("a.song") < F.col("b.song")) | (
         (F.col("a.song") == F.col("b.song")) & (F.col("a.artist") < F.col("b.artist")))
-    shared = (a.join(b, (F.col("a.session_id") == F.col("b.session_id")) & less)
+    shared = (a.alias("a").join(b.alias("b"), _same_cell() & less)
               .groupBy(F.col("a.song").alias("s1"), F.col("a.artist").alias("a1"),
                        F.col("b.song").alias("s2"), F.col("b.artist").alias("a2"))
               .agg(F.count("*").alias("shared")))
