@@ -1,11 +1,11 @@
 """Find passages of benchmark items inside documents, edited copies included.
 
-A first pass counts how many documents hold each run of five words of the
-benchmark.  Of every few neighbouring runs of an item the rarest becomes a seed,
-so common phrases start few comparisons, yet every passage of eight unchanged
-words holds a seed.  A second pass finds the seeds in documents and aligns the
-item with the words around them (Smith-Waterman), which scores copies with
-changed, added and missing words.
+Every run of five words of an item is a seed, so a copy is found however its edits
+lie, as long as five words in a row stay unchanged somewhere.  Where a document
+has a seed, the item is aligned with the words around it (Smith-Waterman), which
+scores copies with changed, added and missing words.  Common phrases start few
+alignments: words that have too little in common with the item to reach the least
+score are passed over.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from encore.llm.common import settled
 
 SEED_WORDS = 5
-STRIDE = 4
 #: Least score of an alignment, as a share of the item's words, and least words that agree.
 MIN_SIMILARITY = 0.5
 #: Text of benchmark items that is sent to the executors at once; more takes further passes.
@@ -56,18 +55,10 @@ class Items:
         self.names = [name for name, _ in rows]
         self.numbers: dict[bytes, int] = {}
         self.words = [np.array([self.numbers.setdefault(t, len(self.numbers) + 1) for t in terms(text)], np.int64) for _, text in rows]
-        self.keys = np.unique(np.concatenate([_runs(w) for w in self.words] or [np.zeros(0, np.int64)]))
-        self.seeds: dict[int, list[tuple[int, int]]] = {}
-
-    def choose_seeds(self, frequency: dict[int, int]) -> None:
-        """Keep the rarest of every ``STRIDE`` neighbouring runs of each item."""
-        chosen = defaultdict(set)
+        self.seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for item, words in enumerate(self.words):
-            keys = _runs(words).tolist()
-            for at in range(max(len(keys) - STRIDE + 1, min(len(keys), 1))):
-                k = min(range(at, min(at + STRIDE, len(keys))), key=lambda i: (frequency.get(keys[i], 0), i))
-                chosen[keys[k]].add((item, k))
-        self.seeds = {key: sorted(places) for key, places in chosen.items()}
+            for k, key in enumerate(_runs(words).tolist()):
+                self.seeds[key].append((item, k))
         self.keys = np.array(sorted(self.seeds), np.int64)
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -99,26 +90,34 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _passages(items: Items, ids: np.ndarray, start: int, hits: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
-    """(item, score, first word, words) of the best passage of each item that a text's seeds point to."""
+def _passages(items: Items, ids: np.ndarray, start: int, hits: list[tuple[int, int]],
+              min_similarity: float) -> Iterator[tuple[int, int, int, int]]:
+    """(item, score, first word, words) of the best passage of each item that a text's seeds point to, if it scores enough."""
     begins = defaultdict(set)
     for place, key in hits:
         for item, k in items.seeds[key]:
             begins[item].add(place - k)
     for item, places in begins.items():
         words, best = items.words[item], (0, 0, 0)
-        slack, covered = len(words) // 4 + 2, -1
+        least = max(min_similarity * len(words), SEED_WORDS)
+        slack, covered = len(words) // 4 + 2, None
         for at in sorted(places):
-            if at <= covered or best[0] == len(words):
+            if covered is not None and at <= covered or best[0] == len(words):
                 continue  # within the words that were just compared, or found whole
-            low, high = max(at - slack, start), at + len(words) + 2 * slack
+            low, high = max(at - slack, start), at + len(words) + 3 * slack
             covered = at + slack
-            exact = at >= start and np.array_equal(ids[at:at + len(words)], words)
-            score, end = (len(words), at + len(words) - low) if exact else align(words, ids[low:high])
+            if at >= start and np.array_equal(ids[at:at + len(words)], words):
+                best = len(words), at - start, len(words)
+                continue
+            near = set(ids[low:high].tolist())
+            if sum(map(near.__contains__, words.tolist())) < max(least, best[0] + 1):
+                continue  # no alignment scores more than the item's words that are there
+            score, end = align(words, ids[low:high])
             if score > best[0]:
-                length = len(words) if exact else align(words[::-1], ids[low:low + end][::-1])[1]
+                length = align(words[::-1], ids[low:low + end][::-1])[1]
                 best = score, low + end - length - start, length
-        yield item, *best
+        if best[0] >= least:
+            yield item, *best
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -151,23 +150,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
 def _search(docs: DataFrame, items: Items, schema: StructType, min_similarity: float) -> DataFrame:
     spark = docs.sparkSession
-    unseeded = spark.sparkContext.broadcast(items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, ends, places, keys = unseeded.value.read(batch.column(1).to_pylist())
-            pairs = np.unique(np.stack([np.searchsorted(ends, places, "right"), keys]), axis=1)  # once for each text
-            seen, times = np.unique(pairs[1], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"key": pa.array(seen, pa.int64()), "n": pa.array(times, pa.int64())})
-
-    counts = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    items.choose_seeds({r.key: r.n for r in counts.collect()})  # no more rows than the block has runs
-    seeded = spark.sparkContext.broadcast(items)
+    shared = spark.sparkContext.broadcast(items)
     fields = to_arrow_schema(schema)
     names, kinds = fields.names, fields.types
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = seeded.value
+        block = shared.value
         for batch in batches:
             ids, ends, places, keys = block.read(batch.column(1).to_pylist())
             hits = defaultdict(list)
@@ -176,9 +164,8 @@ def _search(docs: DataFrame, items: Items, schema: StructType, min_similarity: f
             out = []
             for doc, own in hits.items():
                 start = int(ends[doc - 1]) if doc else 0
-                for item, score, first, length in _passages(block, ids[:ends[doc] - 1], start, own):
-                    if score >= max(min_similarity * len(block.words[item]), SEED_WORDS):
-                        out.append((doc, block.names[item], score / len(block.words[item]), first, length))
+                for item, score, first, length in _passages(block, ids[:ends[doc] - 1], start, own, min_similarity):
+                    out.append((doc, block.names[item], score / len(block.words[item]), first, length))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([row[0] for row in out], pa.int64())),
                  *(pa.array([row[k] for row in out], kind) for k, kind in enumerate(kinds[1:], 1))], names=names)

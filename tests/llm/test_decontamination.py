@@ -42,3 +42,20 @@ def test_copies_and_edited_copies_are_found(spark, odd_docs, monkeypatch):
     assert {r.doc_id for r in dec.without_passages(table, benchmark).collect()} == {4, 6, 7}
     assert dec.find_passages(odd_docs, benchmark.limit(0)).count() == dec.find_passages(odd_docs.limit(0), benchmark).count() == 0
     assert dec.find_passages(odd_docs, benchmark).count() == 0
+
+
+def test_copies_with_spread_edits_are_found(spark):
+    # Made-up items; each edit replaces a word so that no eight words in a row stay unchanged.
+    edits = {1: (20, [6, 13], 16 / 20), 2: (12, [6], 10 / 12), 3: (40, range(7, 40, 8), 31 / 40)}  # the last word, changed, is left out
+    items = {i: " ".join(f"item{i}word{k}" for k in range(n)) for i, (n, _, _) in edits.items()}
+    docs = []
+    for i, (_, places, _) in edits.items():
+        words = items[i].split()
+        for k in places:
+            words[k] = "changed"
+        docs.append((i, f"{prose(20 + i, 60)} {' '.join(words)} {prose(30 + i, 60)}"))
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    whole = [(9, " ".join(items.values()))]
+    for rows in (docs, docs + whole):  # also where whole copies exist elsewhere
+        found = dec.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).where("doc_id < 9").collect()
+        assert {(r.doc_id, r.item_id): round(r.similarity, 6) for r in found} == {(i, i): round(s, 6) for i, (_, _, s) in edits.items()}
