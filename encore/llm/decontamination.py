@@ -26,6 +26,8 @@ from encore.llm.common import settled
 SEED_WORDS = 5
 #: Least score of an alignment, as a share of the item's words, and least words that agree.
 MIN_SIMILARITY = 0.5
+#: A score that is enough for items of any length: so many words that agree are no chance.
+PASSAGE_WORDS = 30
 #: Text of benchmark items that is sent to the executors at once; more takes further passes.
 BLOCK_CHARS = 8 << 20
 
@@ -91,7 +93,7 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 
 
 def _passages(items: Items, ids: np.ndarray, start: int, hits: list[tuple[int, int]],
-              min_similarity: float) -> Iterator[tuple[int, int, int, int]]:
+              min_similarity: float, passage_words: int) -> Iterator[tuple[int, int, int, int]]:
     """(item, score, first word, words) of the best passage of each item that a text's seeds point to, if it scores enough."""
     begins = defaultdict(set)
     for place, key in hits:
@@ -99,7 +101,7 @@ def _passages(items: Items, ids: np.ndarray, start: int, hits: list[tuple[int, i
             begins[item].add(place - k)
     for item, places in begins.items():
         words, best = items.words[item], (0, 0, 0)
-        least = max(min_similarity * len(words), SEED_WORDS)
+        least = max(min(min_similarity * len(words), passage_words), SEED_WORDS)
         slack, covered = len(words) // 4 + 2, None
         for at in sorted(places):
             if covered is not None and at <= covered or best[0] == len(words):
@@ -121,11 +123,14 @@ def _passages(items: Items, ids: np.ndarray, start: int, hits: list[tuple[int, i
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                  item_id: str = "item_id", item_text: str = "text", min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+                  item_id: str = "item_id", item_text: str = "text", min_similarity: float = MIN_SIMILARITY,
+                  passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """(doc_id, item_id, similarity, first_word, n_words), one row per document and item it holds.
 
     ``similarity`` is the alignment's score over the item's number of words, so
-    1.0 is a whole copy; case and ASCII punctuation don't count.  ``first_word``
+    1.0 is a whole copy; case and ASCII punctuation don't count.  A passage is
+    reported from ``min_similarity`` on, and also below it when its score reaches
+    ``passage_words``, so a long part of a long item is found.  ``first_word``
     and ``n_words`` say which words of the document agree.  Items of fewer than
     five words can't be told from chance and find nothing.  NULL texts hold
     nothing; repeated documents and items give repeated rows.
@@ -141,14 +146,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     for block in range(blocks):
         part = rows.where(F.pmod(F.xxhash64(item_id, item_text), F.lit(blocks)) == block)
         items = Items([tuple(r) for r in part.collect()])  # a block of bounded size
-        found.append(_search(read, items, schema, min_similarity))
+        found.append(_search(read, items, schema, min_similarity, passage_words))
     whole = found[0]
     for more in found[1:]:
         whole = whole.unionAll(more)
     return whole
 
 
-def _search(docs: DataFrame, items: Items, schema: StructType, min_similarity: float) -> DataFrame:
+def _search(docs: DataFrame, items: Items, schema: StructType, min_similarity: float, passage_words: int) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(items)
     fields = to_arrow_schema(schema)
@@ -164,7 +169,7 @@ def _search(docs: DataFrame, items: Items, schema: StructType, min_similarity: f
             out = []
             for doc, own in hits.items():
                 start = int(ends[doc - 1]) if doc else 0
-                for item, score, first, length in _passages(block, ids[:ends[doc] - 1], start, own, min_similarity):
+                for item, score, first, length in _passages(block, ids[:ends[doc] - 1], start, own, min_similarity, passage_words):
                     out.append((doc, block.names[item], score / len(block.words[item]), first, length))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([row[0] for row in out], pa.int64())),

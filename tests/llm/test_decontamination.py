@@ -59,3 +59,13 @@ def test_copies_with_spread_edits_are_found(spark):
     for rows in (docs, docs + whole):  # also where whole copies exist elsewhere
         found = dec.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).where("doc_id < 9").collect()
         assert {(r.doc_id, r.item_id): round(r.similarity, 6) for r in found} == {(i, i): round(s, 6) for i, (_, _, s) in edits.items()}
+
+
+def test_long_passages_of_long_items_are_found(spark):
+    words = [f"word{k}" for k in range(400)]  # a made-up item
+    rows = [(1, f"{prose(40, 50)} {' '.join(words[100:250])} {prose(41, 50)}"), (2, f"{prose(42, 50)} {' '.join(words[100:120])} {prose(43, 50)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = dec.find_passages(docs, benchmark).collect()
+    assert [(r.doc_id, r.similarity, r.first_word, r.n_words) for r in found] == [(1, 0.375, 50, 150)]
+    assert [r.doc_id for r in dec.without_passages(docs, benchmark).collect()] == [2]
