@@ -31,6 +31,16 @@ def test_scores_follow_the_corpus(spark, odd_docs):
     assert ppm.score(odd_docs.limit(0), trie).count() == 0
 
 
+def test_scores_do_not_depend_on_how_much_of_the_trie_is_sent(spark, sf001, odd_docs):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").where("n_chars < 2000").limit(60).select("doc_id", "text").localCheckpoint()
+    docs = documents.unionAll(odd_docs.select("doc_id", "text").where("doc_id != 9")).unionAll(spark.createDataFrame([(None, "rare"), (None, "ràre")], documents.schema))
+    sent, stored = ppm.train(documents), ppm.train(documents, max_nodes=2000)
+    rows = lambda trie: sorted((r.doc_id or -1, r.text or "", r.score) for r in ppm.score(docs, trie).collect())
+    expected, got = rows(sent), rows(stored)
+    assert [r[:2] for r in got] == [r[:2] for r in expected]
+    assert np.allclose([r[2] for r in got], [r[2] for r in expected], rtol=1e-5)
+
+
 def test_word_scores_equal_a_plain_sum(spark, sf001, odd_docs, monkeypatch):
     monkeypatch.setattr(words, "FREQUENT_WORDS", 50)
     split = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None]
