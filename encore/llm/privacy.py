@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from encore.llm.common import settled
 
 KINDS = ["email", "ip", "card", "phone", "term"]
-#: Words on either side of an entity that count as near it.
-NEAR = 5
+#: Words of ``LONG_WORD`` letters on either side of an entity that count as near it, with the shorter ones among them.
+NEAR, LONG_WORD = 5, 4
 MIN_CONTEXTS = 3
 GENERALISE_ABOVE, REMOVE_ABOVE = 0.5, 0.9
 _TERMS_AT_ONCE = 500_000
@@ -34,7 +34,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_TERM = re.compile(r"[^\W\d_]{4,}")
+_TERM = re.compile(r"[^\W\d_]+")
+_LETTER = re.compile(r"[^\W\d_]")
+_TERM_START = re.compile(r"(?<![^\W\d_])[^\W\d_]+")
 
 Span = tuple[str, int, int]
 
@@ -69,12 +71,22 @@ def entities(text: str) -> list[Span]:
     return found
 
 
+def _whole_terms(text: str, start: int, end: int) -> list[str]:
+    """The terms between two places, without those that either place cuts."""
+    return [m[0].lower() for m in _TERM_START.finditer(text, start, end) if not _LETTER.match(text, m.end())]
+
+
+def _nearest(terms: list[str]) -> list[str]:
+    """Of terms, the nearest first, those up to the last long one that counts as near."""
+    long = [k for k, term in enumerate(terms) if len(term) >= LONG_WORD]
+    return terms[:long[NEAR - 1] + 1] if len(long) >= NEAR else terms
+
+
 def _near(text: str, spans: list[Span]) -> Iterator[tuple[int, int, str]]:
     """(entity, context, term) for the terms near each entity; a context is the hash of the words around it."""
     for _, start, end in spans:
         low, high = max(start - 20 * NEAR, 0), end + 20 * NEAR
-        before = [m[0].lower() for m in _TERM.finditer(text, low, start)][-NEAR:]
-        after = [m[0].lower() for m in _TERM.finditer(text, end, high)][:NEAR]
+        before, after = _nearest(_whole_terms(text, low, start)[::-1]), _nearest(_whole_terms(text, end, high))
         entity, context = xxhash.xxh64_intdigest(text[start:end].encode("utf-8", "replace")) >> 1, None
         context = xxhash.xxh64_intdigest(" ".join(before + after).encode("utf-8", "replace")) >> 1
         for term in {*before, *after}:

@@ -47,3 +47,14 @@ def test_terms_that_reveal_an_address(spark):
     clean = {r.doc_id: r.clean for r in found.withColumn("clean", privacy.sanitised(found["text"], found["spans"])).collect()}
     assert clean[50] == "Then [someone] left." and clean[51] is None
     assert "qa@" not in clean[0] and "Quentin" not in clean[0] and clean[10] == rows[6][1]
+
+
+def test_short_names_reveal_an_address(spark):
+    # Made-up people and addresses.
+    rows = [(i, f"word{'abcdef'[i]} and Ann Lee wrote to al@mail.example about{'abcdef'[i]} it") for i in range(6)]
+    rows += [(10 + i, f"she and he wrote to me about it, {i} times") for i in range(30)] + [(50, "Then Ann left.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    terms = {r.term for r in privacy.revealing_terms(docs).collect()}
+    assert {"ann", "lee"} <= terms and not {"and", "to", "it", "wrote"} & terms
+    found = privacy.find_personal_data(docs).where("doc_id = 50")
+    assert found.select(privacy.sanitised(found["text"], found["spans"])).first()[0] == "Then [someone] left."
