@@ -145,7 +145,10 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast({r.term: r.disclosure > REMOVE_ABOVE for r in part})
         found = found.withColumn(f"__spans{block}", _spans(shared, with_entities=block == 0)(text))
     parts = [f"__spans{block}" for block in range(blocks)]
-    return found.withColumn("spans", F.flatten(F.array(*parts))).drop(*parts)
+    spans = F.flatten(F.array(*parts))
+    if blocks > 1:  # each block's terms are in order, but not those of all
+        spans = F.concat(F.filter(spans, lambda s: s["kind"] != "term"), F.array_sort(F.filter(spans, lambda s: s["kind"] == "term")))
+    return found.withColumn("spans", spans).drop(*parts)
 
 
 def _spans(shared, with_entities: bool):

@@ -58,3 +58,13 @@ def test_short_names_reveal_an_address(spark):
     assert {"ann", "lee"} <= terms and not {"and", "to", "it", "wrote"} & terms
     found = privacy.find_personal_data(docs).where("doc_id = 50")
     assert found.select(privacy.sanitised(found["text"], found["spans"])).first()[0] == "Then [someone] left."
+
+
+def test_spans_are_in_order_however_many_terms_there_are(spark, monkeypatch):
+    # Made-up people and addresses.
+    rows = [(i, f"{'abcdef'[i]} Ann Lee Quentin Abelard Kim at al@mail.example {'uvwxyz'[i]}") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = lambda: {r.doc_id: r.spans for r in privacy.find_personal_data(docs).collect()}
+    expected = spans()
+    monkeypatch.setattr(privacy, "_TERMS_AT_ONCE", 2)
+    assert spans() == expected and len(expected[0]) > 5
