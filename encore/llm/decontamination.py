@@ -180,5 +180,7 @@ def _search(docs: DataFrame, items: Items, schema: StructType, min_similarity: f
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` but for those that hold a passage of the benchmark."""
-    leaks = settled(find_passages(docs, benchmark, doc_id, text).select(F.col("doc_id").alias("__leak")).distinct())
-    return docs.join(leaks, F.col(doc_id) == F.col("__leak"), "left_anti")
+    # Rows are told apart by number, as ids may be NULL or repeated, and settled so that the numbers stay the same.
+    numbered = settled(docs.withColumn("__row", F.monotonically_increasing_id()))
+    leaks = settled(find_passages(numbered, benchmark, "__row", text).select(F.col("doc_id").alias("__leak")).distinct())
+    return numbered.join(leaks, F.col("__row") == F.col("__leak"), "left_anti").drop("__row")

@@ -111,3 +111,15 @@ def one_per_group(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id") ->
     """``docs`` but for those that ``groups`` places with a document of a smaller id."""
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("__copy")).distinct()
     return docs.join(copies, F.col(doc_id) == F.col("__copy"), "left_anti")
+
+
+def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near copies: that of the smallest id, rows without an id last.
+
+    Rows are told apart by number, so repeated and NULL ids are no exception.
+    """
+    key = F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).alias("id"), F.monotonically_increasing_id().alias("row"))
+    numbered = settled(docs.withColumn("__key", key))  # so that the numbers stay the same in both later reads
+    copies = (near_duplicates(numbered, "__key", text).where(F.col("doc_id.row") != F.col("component_id.row"))
+              .select(F.col("doc_id.row").alias("__copy")))
+    return numbered.join(copies, F.col("__key.row") == F.col("__copy"), "left_anti").drop("__key")

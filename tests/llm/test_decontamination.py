@@ -69,3 +69,10 @@ def test_long_passages_of_long_items_are_found(spark):
     found = dec.find_passages(docs, benchmark).collect()
     assert [(r.doc_id, r.similarity, r.first_word, r.n_words) for r in found] == [(1, 0.375, 50, 150)]
     assert [r.doc_id for r in dec.without_passages(docs, benchmark).collect()] == [2]
+
+
+def test_documents_without_an_id_are_dropped_too(spark):
+    item = prose(50, 30)
+    docs = spark.createDataFrame([(None, item), (None, prose(51, 30)), (1, item), (1, prose(52, 30))], "doc_id long, text string")
+    kept = dec.without_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted([prose(51, 30), prose(52, 30)])

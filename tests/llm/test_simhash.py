@@ -42,3 +42,11 @@ def test_one_document_of_each_group_stays(spark, odd_docs):
     kept = simhash.one_per_group(docs, simhash.near_duplicates(docs))
     assert {r.doc_id for r in kept.collect()} == {1, 3, 5}
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_without_or_with_repeated_ids(spark):
+    rows = [(None, "a b c d e"), (None, "A b c  d e"), (2, "quite another text here"), (2, "quite another text here"),
+            (7, "one more text of its own"), (6, "one more text of its own"), (None, "one more text of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.without_copies(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 6]
