@@ -74,9 +74,10 @@ def read_captures(spark: SparkSession, folder: str, archive: str) -> DataFrame:
     digest of a response is computed from the payload that was read; revisits
     have no payload and keep the size and digest of the one they refer to.
     """
-    opening = _opening(archive)
-    value = F.regexp_replace("value", "^WARC/1\\.1\\r\\nWARC-Warcinfo-ID: [^\\r]*\\r\\n", "")  # stays on the first record of a file
-    read = spark.read.option("lineSep", _GAP + opening).text(f"{folder.rstrip('/')}/{archive}").select(value.alias("value"))
+    # The separator starts with the record, not with the blank lines before it: an empty block ends in
+    # such lines too, and the reader misses a separator whose beginning stands twice where its buffer ends.
+    files = spark.read.option("lineSep", _opening(archive)).text(f"{folder.rstrip('/')}/{archive}")
+    read = files.where("value != ''")  # what stands before the first record of a file
     head, http = F.substring_index("value", _GAP, 1), F.substring_index("value", _GAP, 2)
     cut = read.select(F.concat(F.lit(_LINE), head, F.lit(_LINE)).alias("head"), F.concat(F.substring(http, F.char_length(head) + 5, 1 << 20), F.lit(_LINE)).alias("http"),
                       F.octet_length(http).alias("at"), F.col("value").cast("binary").alias("value"))

@@ -37,3 +37,21 @@ def test_loser_tree_merges_any_number_of_runs():
         merged = list(warc.merged_order(runs))
         assert [runs[r][i] for r, i in merged] == sorted(x for run in runs for x in run)
         assert sorted(merged) == [(r, i) for r, run in enumerate(runs) for i in range(len(run))]
+
+
+def test_no_record_is_lost_where_a_read_buffer_ends(spark, scratch):
+    """Files are read 65,536 bytes at a time; a record that follows an empty page begins at each place around that border."""
+    folder, buffer = f"{scratch}/warc", 65_536
+
+    def write(lengths: list[int]) -> str:
+        """One file for each length: a page of that length and two empty ones."""
+        rows = [(1000 + 3 * n + k, "http://a.example/", html) for n, size in enumerate(lengths) for k, html in enumerate(("x" * size, "", None))]
+        pages = spark.sparkContext.parallelize(rows, len(lengths)).toDF("page_id long, url string, html string")
+        return warc.write_archive(pages, folder)
+
+    begins = lambda archive: [bytes(f.content).rindex(b"WARC/1.1\r\n") for f in spark.read.format("binaryFile").load(f"{folder}/{archive}").collect() if f.length]
+    size = 60_000 + buffer - begins(write([60_000]))[0]
+    archive = write([size + k for k in range(-20, 21)])
+    assert sorted(begins(archive)) == [buffer + k for k in range(-20, 21)]
+    read = warc.read_captures(spark, folder, archive).select("record").collect()
+    assert sorted(r.record for r in read) == list(range(1000, 1000 + 3 * 41))
