@@ -29,10 +29,19 @@ from encore.operators.ids import next_free_id, with_surrogate_id
 from encore.schemas import ALL_TABLES, TABLES, TableSpec
 
 
+#: Folders of table versions that this process wrote, the only ones it may delete again.
+_WRITTEN: set[str] = set()
+
+
 def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _plain_path(location: str) -> str:
+    """A folder's name without the prefix that the catalog adds to local ones."""
+    return "/" + location.removeprefix("file:").lstrip("/") if location.startswith(("file:", "/")) else location
+
+
 class Warehouse:
     """A database of the seven tables at a storage location."""
 
@@ -74,7 +83,9 @@ class Warehouse:
         return f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) USING parquet LOCATION '{path}'"
 
     def _new_path(self, name: str) -> str:
-        return f"{self.location}/{name}/v-{uuid.uuid4().hex[:12]}"
+        path = f"{self.location}/{name}/v-{uuid.uuid4().hex[:12]}"
+        _WRITTEN.add(path)
+        return path
 
     def create(self, name: str) -> None:
         """Create an empty table; no-op if it exists."""
@@ -92,6 +103,27 @@ class Warehouse:
         for name in ALL_TABLES:
             self.create(name)
 
+    # -- versions ----------------------------------------------------------
+    def files_of(self, name: str) -> str:
+        """The folder of a table's current version."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        location = described.where("col_name = 'Location'").first()["data_type"]
+        return _plain_path(location)
+
+    def adopt(self, name: str, path: str) -> None:
+        """Enter a table whose rows are already stored at ``path``, with this warehouse's layout."""
+        self.spark.sql(self._ddl(TABLES[name], name, path))
+
+    def delete_own_files(self, path: str) -> bool:
+        """Delete a table version if this process wrote it; tells whether it did."""
+        own = next((p for p in _WRITTEN if _plain_path(p) == path), None)
+        if own is None:
+            return False
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(own)
+        place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
+        _WRITTEN.discard(own)
+        return True
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
