@@ -1,8 +1,10 @@
 """Live jobs over the activity log read as a stream.
 
-Every job reads the log with a fixed schema, sets a 3-day watermark on the
-event time and checkpoints into the session's shared checkpoint folder, so a
-restart resumes where it stopped.  Two exactly-once sinks are used:
+Every job reads the log with a fixed schema and checkpoints into the session's
+shared checkpoint folder, so a restart resumes where it stopped.  Reports set a
+3-day watermark on the event time; :func:`streaming_dedup_events` has no time
+limit and compares events with those it stored.  Two more exactly-once sinks are
+used:
 
 * append output goes to a Parquet file sink, whose own commit log skips a
   replayed batch;
@@ -21,8 +23,10 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from encore.functions.timeparts import event_time, event_time_utc, instant_to_ntz
+from encore.functions.digest import row_digest
+from encore.functions.timeparts import event_date, event_time, event_time_utc, instant_to_ntz
 from encore.operators.star import COPY_KEY
 from encore.schemas import STAGING_EVENTS
 from encore.session import checkpoint_dir
@@ -59,7 +63,12 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def activity_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The activity log as a stream with event time ``et`` and a 3-day watermark.
+    """The activity log as a stream with event time ``et`` and a 3-day watermark."""
+    return log_stream(spark, data_dir, files_per_batch).withColumn("et", event_time_utc("ts")).withWatermark("et", LATENESS)
+
+
+def log_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The activity log as a stream of its rows.
 
     A folder of that name is the table, and each of its part files a delivery;
     otherwise every ``activity_log.parquet`` file under ``data_dir`` (at any
@@ -73,8 +82,7 @@ def activity_stream(spark: SparkSession, data_dir: str, files_per_batch: int | N
         reader = reader.option("pathGlobFilter", "activity_log.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    src = reader.parquet(data_dir)
-    return src.withColumn("et", event_time_utc("ts")).withWatermark("et", LATENESS)
+    return reader.parquet(data_dir)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -122,10 +130,45 @@ def read_changelog(spark: SparkSession, run: StreamRun, key: list[str], schema:
 # -- jobs -------------------------------------------------------------------------
 def streaming_dedup_events(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Pass on the first arrival of each event; later copies are dropped."""
+    """Pass on the first arrival of each event; later copies are dropped, however late they come."""
     run = run or StreamRun(spark, "dedup")
-    _drain_append(first_arrivals(activity_stream(spark, data_dir, files_per_batch)).select(*COLUMNS), run)
-    return spark.read.schema(STAGING_EVENTS).parquet(run.output)
+    q = (log_stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(lambda batch, n: pass_new_events(batch, n, run))
+         .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return _passed_events(spark, run.output).select(*COLUMNS)
+
+
+PASSED_EVENTS = StructType([*STAGING_EVENTS.fields, StructField("digest", BinaryType()),
+                            StructField("day", StringType()), StructField("batch", LongType())])
+
+
+def _passed_events(spark: SparkSession, output: str, days: list[str] | None = None) -> DataFrame:
+    """Events passed on so far; with ``days``, only the folders of these are listed and read."""
+    places = [output] if days is None else [f"{output}/day={{{','.join(days)}}}"]
+    try:
+        return spark.read.schema(PASSED_EVENTS).option("basePath", output).parquet(*places)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], PASSED_EVENTS)
+
+
+def pass_new_events(batch: DataFrame, batch_id: int, run: StreamRun) -> None:
+    """Store the events of a batch that no earlier batch held.
+
+    Copies agree on ``ts``, so a batch is compared only with the stored digests
+    of the days it has events of: what it costs does not grow with the history,
+    and no event is too late.  A replayed batch writes the same folders again.
+    """
+    day = F.coalesce(event_date("ts").cast("string"), F.lit("none"))
+    rows = batch.select(*COLUMNS, row_digest(batch, COLUMNS).alias("digest"), day.alias("day"))
+    days = [r["day"] for r in batch.select(day.alias("day")).distinct().collect()]  # one value a day
+    if not days:
+        return
+    seen = _passed_events(batch.sparkSession, run.output, days).where(F.col("batch") < batch_id).select("day", "digest")
+    new = rows.dropDuplicates(["day", "digest"]).join(seen, ["day", "digest"], "left_anti")
+    (new.select(*COLUMNS, "digest", "day", F.lit(batch_id).cast("bigint").alias("batch")).hint("rebalance", "day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(run.output))
 
 
 def streaming_plays_per_minute(spark: SparkSession, data_dir: str, run: StreamRun | None = None,

@@ -7,6 +7,7 @@ arriving up to three days late meet state that was built in earlier batches.
 from __future__ import annotations
 
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,3 +49,30 @@ def test_table_stored_as_a_folder_of_part_files(spark, sf0001, scratch):
     log.repartition(3).write.parquet(f"{scratch}/folder-table/activity_log.parquet")
     streamed = jobs.streaming_dedup_events(spark, f"{scratch}/folder-table")
     assert streamed.count() == log.dropDuplicates(["session_id", "session_item"]).count() > 0
+
+
+@pytest.mark.parametrize("order", ["newest first", "shuffled"])
+def test_no_event_is_too_late_to_pass(spark, sf001, scratch, order):
+    """The log comes newest part first, or at random, with copies in different batches, and the job restarts midway."""
+    folder = os.path.join(scratch, f"late-{order.split()[0]}")
+    table = pq.read_table(os.path.join(sf001, "activity_log.parquet")).sort_by([("ts", "descending")])
+    if order == "shuffled":
+        table = table.take(random.Random(3).sample(range(table.num_rows), table.num_rows))
+    parts = [table.slice(at, 5000) for at in range(0, table.num_rows, 5000)] + [table.slice(0, 3000)]
+    assert len(parts) > 3
+    run = jobs.StreamRun(spark, "late", output=f"{folder}/out", checkpoint=f"{folder}/ck")
+    for k, part in enumerate(parts):
+        os.makedirs(f"{folder}/in/{k}")
+        pq.write_table(part, f"{folder}/in/{k}/activity_log.parquet")
+        if k % 2 or k == len(parts) - 1:
+            passed = jobs.streaming_dedup_events(spark, f"{folder}/in", run=run, files_per_batch=1)
+    assert_same(passed, sf001, quality.DEDUP_ACTIVITY_LOG_SQL)
+
+
+def test_replayed_batch_passes_nothing_twice(spark, sf0001, scratch):
+    """A run that stopped after writing a batch but before noting it gets the batch again."""
+    log = spark.read.parquet(f"{sf0001}/activity_log.parquet")
+    run = jobs.StreamRun(spark, "replay", output=f"{scratch}/replay/out", checkpoint=f"{scratch}/replay/ck")
+    for batch_id, batch in ((0, log.limit(300)), (1, log), (1, log), (2, log)):
+        jobs.pass_new_events(batch, batch_id, run)
+    assert spark.read.parquet(run.output).count() == log.distinct().count()
