@@ -79,14 +79,15 @@ def populate_star(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return wh.row_counts(STAR_TABLES)
 
 
-def run_etl(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def run_etl(wh: Warehouse, log: DataFrame, paths: DataFrame, songs: DataFrame) -> DataFrame:
     """The whole job: raw JSON to staging, staging to star, then seven row counts.
 
-    Nothing is reset first.  The first failing step raises.
+    ``log`` and ``songs`` are raw deliveries as :mod:`encore.sources` reads them.
+    Nothing is reset first.  The first failing step raises; what was loaded
+    before it stays.
     """
-    wh = warehouse or Warehouse.fresh(spark, "etl")
-    load_events(wh, log_lines(spark, data_dir), log_json_paths(spark, data_dir))
-    load_songs(wh, song_files(spark, data_dir))
+    load_events(wh, log, paths)
+    load_songs(wh, songs)
     populate(wh, wh.table("staging_events"), wh.table("staging_songs"))
     return wh.row_counts(ALL_TABLES)
 

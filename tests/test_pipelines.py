@@ -9,6 +9,7 @@ from compare import rows_of
 from encore.plans import etl
 from encore.schemas import STAR_TABLES
 from encore.sinks.warehouse import Warehouse
+from encore.sources.tables import log_json_paths, log_lines, song_files
 from encore.streaming import jobs
 
 
@@ -22,7 +23,7 @@ def test_failed_step_keeps_earlier_tables(spark, sf0001):
     wh = Warehouse.fresh(spark, "stepwise")
     wh.reset()
     with pytest.raises(PySparkException, match="NULL in required column songs.title"):
-        etl.run_etl(spark, sf0001, warehouse=wh)
+        etl.run_etl(wh, log_lines(spark, sf0001), log_json_paths(spark, sf0001), song_files(spark, sf0001))
     counts = _counts(wh, ("staging_events", "staging_songs") + STAR_TABLES)
     assert counts["staging_events"] > 0 and counts["staging_songs"] > 0
     assert counts["songplays"] > 0 and counts["users"] > 0
@@ -168,3 +169,23 @@ def test_log_files_keep_their_names(spark, tmp_path):
              .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert sorted(map(tuple, spark.table("named_lines").collect())) == expected
+
+
+@pytest.mark.parametrize("block_bytes", [500, 5000, 1 << 27])
+def test_lines_of_large_files_are_numbered_across_blocks(spark, tmp_path, block_bytes):
+    """However a file is divided for reading; the lines are odd ones made up for the test."""
+    from encore.sources.raw import numbered_lines
+
+    texts = {"a": ["", " \t", "é\r", "same", "same", "x" * 3000, ""] * 40, "b": ["one"], "c": [], "d": ["", ""], "e": ["\u2028 y", "no end"]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines)[:-1 if name == "e" else None], encoding="utf-8", newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block_bytes))
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        read = numbered_lines(spark, str(tmp_path))
+        assert (read.rdd.getNumPartitions() > 20) == (block_bytes <= 5000)
+        got = sorted((r.path.rsplit("/", 1)[1], r.line_no, r.line) for r in read.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == sorted((name, k, line) for name, lines in texts.items() for k, line in enumerate(lines, 1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from encore.plans import activity, affinity, catalog, etl, layout, quality, questions
+from encore.plans import activity, affinity, catalog, etl, layout, listening, quality, questions
 from encore.streaming import jobs as streaming
 
 CASES = {
@@ -15,7 +15,8 @@ CASES = {
     "build_time": (questions.BUILD_TIME_SQL, "encore.plans.star_build:build_time"),
     "plays_by_level": (questions.PLAYS_BY_LEVEL_SQL, questions.plays_by_level),
     "plays_rollup_calendar": (questions.PLAYS_ROLLUP_CALENDAR_SQL, questions.plays_rollup_calendar),
-    "plays_on_weekday_in_month": (questions.PLAYS_ON_WEEKDAY_IN_MONTH_SQL, questions.plays_on_weekday_in_month),
+    "peak_concurrent_plays": (listening.PEAK_CONCURRENT_PLAYS_SQL, listening.peak_concurrent_plays),
+    "artist_payout_shares": (listening.ARTIST_PAYOUT_SHARES_SQL, listening.artist_payout_shares),
     "songplays_with_calendar": (questions.SONGPLAYS_WITH_CALENDAR_SQL, layout.songplays_with_calendar),
     "session_summary": (activity.SESSION_SUMMARY_SQL, activity.session_summary),
     "sessionize_by_gap": (activity.SESSIONIZE_BY_GAP_SQL, activity.sessionize_by_gap),

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import datetime as dt
+from collections import Counter, defaultdict
 
 import pytest
 
-from compare import rows_of
-from encore.plans import questions
+from compare import assert_same, rows_of
+from encore.plans import listening, questions
 from encore.plans.inputs import StoredStar
 from encore.plans.layout import write_star_layout
 from encore.sinks.warehouse import Warehouse
@@ -49,3 +50,36 @@ def test_dimensions_broadcast_by_checked_size_and_time_join_stays_local(spark, s
     assert "SortMergeJoin" in plan
     # Only the broadcasts move rows; the fact and time meet bucket by bucket.
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_audience_is_asked_of_replicated_dimensions(spark, sf001, stored, monkeypatch):
+    assert_same(listening.audience_by_release_decade(stored.wh), sf001, listening.AUDIENCE_BY_RELEASE_DECADE_SQL)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = lambda: listening.audience_by_release_decade(stored.wh)._jdf.queryExecution().executedPlan().toString()
+        assert plan().count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan()
+        monkeypatch.setattr(type(stored.wh), "table_size_bytes", lambda *_: 1 << 40)  # dimensions too large to send around
+        assert "BroadcastHashJoin" not in plan() and plan().count("SortMergeJoin") == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_plays_on_a_weekday_are_those_of_the_log(spark, sf001, stored):
+    """Thursdays of November 2026, counted over plain rows with the dimensions' repeats."""
+    events = spark.read.parquet(f"{sf001}/activity_log.parquet").collect()
+    catalog = spark.read.parquet(f"{sf001}/song_catalog.parquet").collect()
+    plays = Counter()
+    for e in events:
+        when = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=e.ts // 1000)
+        if (when.year, when.month, when.weekday()) == (2026, 11, 3):
+            plays[e.song, e.artist, e.user_id] += 1
+    ids, users, songs, artists = defaultdict(list), defaultdict(set), defaultdict(set), defaultdict(set)
+    for s in catalog:
+        ids[s.title, s.artist_name].append((s.song_id, s.artist_id))
+        songs[s.song_id].add((s.title, s.artist_id, s.year, s.duration))
+        artists[s.artist_id].add((s.artist_name, s.artist_location, s.artist_latitude, s.artist_longitude))
+    for e in events:
+        users[e.user_id].add((e.first_name, e.last_name, e.gender, e.level))
+    due = sum(n * len(users[user]) * len(songs[song]) * len(artists[artist])
+              for (title, name, user), n in plays.items() for song, artist in ids[title, name])
+    assert questions.plays_on_weekday_in_month(spark, sf001, star=stored).count() == due > 0
