@@ -62,8 +62,8 @@ def match_catalog(events: DataFrame, songs: DataFrame) -> DataFrame:
                   & (F.col("e.artist") == F.col("s.artist_name")), "inner")
 
 
-def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The fact rows of a play table, without ``songplay_id``."""
+def songplay_rows(events: DataFrame, songs: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """The fact rows of a play table, without ``songplay_id``; ``keep`` names further event columns."""
     return match_catalog(events, songs).select(
         start_time(F.col("e.ts")).alias("start_time"),
         F.col("e.user_id").alias("user_id"),
@@ -73,6 +73,7 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("e.session_id").alias("session_id"),
         F.col("e.location").alias("location"),
         F.col("e.user_agent").alias("user_agent"),
+        *[F.col(f"e.{c}").alias(c) for c in keep],
     )
 
 
