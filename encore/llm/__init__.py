@@ -10,6 +10,9 @@ One module per operator, each a function from DataFrame to DataFrame:
 * ``simhash``         - groups of near-duplicate documents by fingerprint distance
 * ``decontamination`` - passages of benchmark items inside documents
 * ``bpe``             - byte-level BPE encoding and decoding
+* ``pieces``          - SentencePiece encoding and decoding
+* ``spelling``        - spelling variants, each with its more frequent form
+* ``search``          - the best documents for each of a set of search texts
 * ``urls``            - URL blocking by listed and by mined rules
 * ``privacy``         - personal data and the terms that reveal it
 

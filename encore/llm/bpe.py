@@ -207,11 +207,11 @@ def encode_batch(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return np.frombuffer(b"".join(encoded), np.int32), np.append(0, sizes)[pieces]
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+def list_array(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values, pa.int32()))
 
 
-def _parts(batches: Iterator[pa.RecordBatch], sizes: str, most: int) -> Iterator[pa.RecordBatch]:
+def in_parts(batches: Iterator[pa.RecordBatch], sizes: str, most: int) -> Iterator[pa.RecordBatch]:
     """The rows again in parts of about ``most`` characters or tokens, or single larger rows."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(sizes))
@@ -226,7 +226,7 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, pa.Array
     ids, ends = encode_batch([t or "" for t in texts.to_pylist()], vocabulary)
     reached = np.append(0, np.cumsum(vocabulary.lengths[ids]))
     begins = np.append(0, ends[:-1])
-    return _lists(ids, ends), _lists(reached[:-1] - np.repeat(reached[begins], ends - begins), ends)
+    return list_array(ids, ends), list_array(reached[:-1] - np.repeat(reached[begins], ends - begins), ends)
 
 
 def _decode(ids: pa.Array, offsets: pa.Array, vocabulary: Vocabulary) -> pa.Array:
@@ -257,7 +257,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     read = docs.drop("ids", "offsets")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches, text, _SEGMENT):
+        for part in in_parts(batches, text, _SEGMENT):
             ids, offsets = _encode(part.column(part.schema.get_field_index(text)), vocabulary_of(shared.value))
             yield pa.RecordBatch.from_arrays([*part.columns, ids, offsets], names=[*part.schema.names, "ids", "offsets"])
 
@@ -271,7 +271,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     read = encoded.drop("decoded")
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches, "ids", _SEGMENT):
+        for part in in_parts(batches, "ids", _SEGMENT):
             ids, offsets = (part.column(part.schema.get_field_index(c)) for c in ("ids", "offsets"))
             yield pa.RecordBatch.from_arrays([*part.columns, _decode(ids, offsets, vocabulary_of(shared.value))], names=[*part.schema.names, "decoded"])
 

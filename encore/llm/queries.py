@@ -6,10 +6,14 @@ page, or per match where it says so.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, decontamination, language, lines, ppm, privacy, quality, simhash, urls, warc, words
+from encore.llm import (bpe, decontamination, language, lines, pieces, ppm, privacy, quality, search, simhash, spelling,
+                        urls, warc, words)
 from encore.llm.common import settled
 from encore.session import checkpoint_dir
 from encore.sources import read_table
@@ -48,6 +52,33 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+@F.arrow_udf("string")
+def _sha256_of_ids(ids: pa.Array) -> pa.Array:
+    """The digest of each list of ids as little-endian 32-bit numbers."""
+    return pa.array([sha256(one.values.to_numpy().astype("<u4").tobytes()).hexdigest() for one in ids], pa.string())
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece counts and digests of every document's ids and of the text that they decode to."""
+    model = pieces.read_model()
+    encoded = pieces.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _sha256_of_ids("ids").alias("ids_sha256"),
+        F.sha2(pieces.decode(F.col("ids"), model, spark), 256).alias("decoded_sha256"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the documents with its more frequent spelling, and where following these leads."""
+    counts = spelling.count_words(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return spelling.group_variants(counts)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search.best_documents(docs, items).select("item_id", "rank", "doc_id", "score")
+
+
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, with how alike they are and where."""
     return decontamination.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
