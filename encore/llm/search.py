@@ -87,11 +87,14 @@ class BallTree:
         self.children.append(None)
         self.docs.append(docs)
         if len(docs) > LEAF_DOCS:
+            # Each document goes to the nearer of two that lie far apart; equal ones and a few far ones are halved.
             pole = self._vector(docs[distance.argmax()])
-            apart = self.squares[docs] - 2 * product(pole)
-            order = np.argsort(product(self._vector(docs[apart.argmax()]) - pole), kind="stable")
-            half = len(docs) // 2
-            self.children[node] = self._grow(docs[order[:half]]), self._grow(docs[order[half:]])
+            other = self._vector(docs[(self.squares[docs] - 2 * product(pole)).argmax()])
+            towards = product(other - pole)
+            order, cut = np.argsort(towards, kind="stable"), np.count_nonzero(2 * towards < other @ other - pole @ pole)
+            if min(cut, len(docs) - cut) < len(docs) // 16 or not 0 < cut < len(docs):
+                cut = len(docs) // 2
+            self.children[node] = self._grow(docs[order[:cut]]), self._grow(docs[order[cut:]])
         return node
 
     def _vector(self, doc: int) -> np.ndarray:
