@@ -29,7 +29,8 @@ MODEL = "piece_bpe_32k.model"
 _MARK = "▁"
 _MARKED_WORDS = re.compile(" +[^ ]*")
 _CHARS_AT_ONCE = 1 << 20
-_KEPT_WORDS = 300_000
+_LISTS_AT_ONCE = 64
+_KEPT_WORDS = 200_000
 _LONG = 64
 
 
@@ -101,6 +102,8 @@ def decode(ids: Column, model: bytes, spark) -> Column:
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        return pa.array(segments_of(shared.value).model.decode([one or [] for one in lists.to_pylist()], num_threads=1), pa.string())
+        decoded = segments_of(shared.value).model.decode
+        parts = (lists[at:at + _LISTS_AT_ONCE].to_pylist() for at in range(0, len(lists), _LISTS_AT_ONCE))
+        return pa.array([decoded(ids or []) for part in parts for ids in part], pa.string())
 
     return texts(ids)
