@@ -23,7 +23,7 @@ class LoadedTables:
         self.warehouse = Warehouse(spark, database)
         self.spark = spark
         name = self.warehouse.qualified
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name('loads')} (load STRING, committed_at TIMESTAMP) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name('loads')} (load STRING, source STRING, committed_at TIMESTAMP) USING parquet")
         for table, schema in tables.items():
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             spark.sql(f"CREATE TABLE IF NOT EXISTS {name(f'{table}_by_load')} ({columns}, load STRING) USING parquet PARTITIONED BY (load)")
@@ -44,7 +44,11 @@ class LoadedTables:
     def begin(self) -> str:
         return uuid.uuid4().hex
 
-    def commit(self, load: str) -> None:
-        """Show a load's rows to readers, in all tables at once."""
-        row = self.spark.range(1).coalesce(1).select(F.lit(load), F.current_timestamp())
+    def commit(self, load: str, source: str | None = None) -> None:
+        """Show a load's rows to readers, in all tables at once; ``source`` says what it brought."""
+        row = self.spark.range(1).coalesce(1).select(F.lit(load), F.lit(source).cast("string"), F.current_timestamp())
         row.write.insertInto(self.warehouse.qualified("loads"))
+
+    def has(self, source: str) -> bool:
+        """Whether a load of this source was committed."""
+        return not self.table("loads").where(F.col("source") == source).isEmpty()

@@ -28,12 +28,12 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from encore.functions.digest import row_digest
 from encore.functions.timeparts import event_date, event_time, event_time_utc, instant_to_ntz
 from encore.operators.star import COPY_KEY
+from encore.plans.layout import upsert_users
 from encore.schemas import STAGING_EVENTS
 from encore.session import checkpoint_dir
 from encore.sinks.warehouse import Warehouse
 
 LATENESS = "3 days"
-SEQUENCE = ["ts", "session_id", "session_item"]
 COLUMNS = [f.name for f in STAGING_EVENTS.fields]
 
 
@@ -204,18 +204,29 @@ def streaming_top_songs_hourly(spark: SparkSession, data_dir: str, k: int = 3,
     return latest.withColumn("rank", r.cast("int")).where(F.col("rank") <= k)
 
 
-def streaming_latest_level_upsert(spark: SparkSession, data_dir: str,
-                                  run: StreamRun | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """A live one-row-per-user table of each user's latest names and level."""
-    run = run or StreamRun(spark, "latest_level")
-    rows = activity_stream(spark, data_dir, files_per_batch).where(F.col("user_id").isNotNull())
-    latest = rows.groupBy("user_id").agg(F.max_by(
-        F.struct("first_name", "last_name", "gender", "level", *SEQUENCE), F.struct(*SEQUENCE)).alias("_l"))
-    _drain_changelog(latest.select("user_id", "_l.first_name", "_l.last_name", "_l.gender", "_l.level",
-                                   event_time("_l.ts").alias("last_seen")), run)
-    return read_changelog(spark, run, ["user_id"],
-                          "user_id bigint, first_name string, last_name string, gender string, "
-                          "level string, last_seen timestamp_ntz")
+def streaming_latest_level_upsert(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                                  files_per_batch: int | None = None, warehouse: Warehouse | None = None) -> DataFrame:
+    """A live one-row-per-user table of each user's latest names and level.
+
+    Every batch is merged into the stored table ``users_current``: the later
+    event of a user wins, so late rows and replayed batches change nothing.
+    Pass the same ``warehouse`` and ``run`` to go on with a table.
+    """
+    wh = warehouse or Warehouse.fresh(spark, "latest_level")
+    run = run or StreamRun(spark, "latest_level", warehouse=wh)
+    outdated: list[str] = []
+
+    def merge(batch: DataFrame, _: int) -> None:
+        if wh.exists("users_current"):
+            outdated.append(wh.files_of("users_current"))
+        upsert_users(wh, batch)
+        while len(outdated) > 1:  # the last version stays for those who still read it
+            wh.delete_own_files(outdated.pop(0))
+
+    q = (log_stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(merge)
+         .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return wh.table("users_current").select("user_id", "first_name", "last_name", "gender", "level", "last_seen")
 
 
 def streaming_session_windows(spark: SparkSession, data_dir: str, gap: str = "30 minutes",

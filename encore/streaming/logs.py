@@ -2,12 +2,10 @@
 
 The log folder is read with the streaming file source, which records every
 file it has taken in its checkpoint, so a rerun picks up only files that
-arrived since, and a run stopped part-way resumes without loss or repeats.
-Each file is read whole and split into numbered lines, which are parsed as
-:func:`encore.sources.json_load.parse_log_lines` does.  Two queries over the
-same source write loadable rows to staging and bad lines (with path and line
-number) to quarantine; both use the Parquet file sink, whose commit log makes
-each micro-batch land once.
+arrived since.  Each micro-batch is one load of the staging tables: its lines
+are numbered and parsed once, rows and bad lines are written side by side, and
+both appear together.  A batch that a stopped run had already committed is
+skipped when it comes again.
 """
 
 from __future__ import annotations
@@ -18,55 +16,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.schemas import QUARANTINE, STAGING_EVENTS
+from encore.sinks.loads import LoadedTables
 from encore.sources import json_load
-from encore.sources.raw import relative_path
+from encore.sources.raw import line_places, log_lines_of, relative_path, with_line_numbers
 
 
-class LogLoad:
-    """Folders of one incremental load: staging and quarantine outputs and their checkpoints."""
+def staging_tables(spark: SparkSession, database: str) -> LoadedTables:
+    """The staging table of events and the bad lines set aside, in a database that later runs find again."""
+    return LoadedTables(spark, database, {"staging_events": STAGING_EVENTS, "quarantine": QUARANTINE})
 
-    def __init__(self, output: str, checkpoint: str):
-        self.staging = f"{output.rstrip('/')}/staging_events"
-        self.quarantine = f"{output.rstrip('/')}/quarantine"
-        self.checkpoint = checkpoint.rstrip("/")
 
+def load_new_log_files(tables: LoadedTables, folder: str, paths: DataFrame, checkpoint: str,
+                       files_per_batch: int = 256, named: Callable[[Column], Column] | None = None) -> None:
+    """Append the rows of every log file under ``folder`` not loaded before to ``staging_events``.
 
-def log_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 16,
-                    named: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Lines (path, line_no, line) of files arriving under ``folder``, at any depth.
-
-    ``path`` is the file's below ``folder``; ``named`` makes another name of it,
-    for deliveries that were stored under a folder of their name.
+    Lines that do not load go to ``quarantine`` with the file's path below
+    ``folder`` and their number in it.  ``named`` makes another name of that
+    path, for deliveries that were stored under a folder of their name.
     """
-    raw = (spark.readStream.format("text").schema("value string").option("wholetext", "true")
-           .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch)
-           .load(folder))
-    rel = relative_path(folder)
-    rel = named(rel) if named else rel
-    parts = F.split(F.col("value"), "\r?\n", -1)
-    lines = raw.select(rel.alias("path"), F.posexplode(parts).alias("pos", "line"),
-                       F.col("value").endswith("\n").alias("_nl"), F.size(parts).alias("_n"))
-    lines = lines.where(~(F.col("_nl") & (F.col("pos") == F.col("_n") - 1)))
-    return lines.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
-def load_new_log_files(spark: SparkSession, folder: str, paths: DataFrame, load: LogLoad,
-                       files_per_batch: int = 16, named: Callable[[Column], Column] | None = None) -> None:
-    """Load every log file not loaded before; bad lines go to quarantine."""
-    parsed = json_load.parse_log_lines(log_line_stream(spark, folder, files_per_batch, named),
-                                       json_load.load_paths(paths), drop_blank=True)
-    good = json_load.good_rows(parsed, STAGING_EVENTS)
-    bad = json_load.bad_rows(parsed).select(F.lit("log").alias("source"), "path", "line_no", "line", "reason")
-    for df, out, ck in ((good, load.staging, "staging"), (bad, load.quarantine, "quarantine")):
-        q = (df.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", f"{load.checkpoint}/{ck}")
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-
-
-def loaded_staging(spark: SparkSession, load: LogLoad) -> DataFrame:
-    return spark.read.schema(STAGING_EVENTS).parquet(load.staging)
-
-
-def loaded_quarantine(spark: SparkSession, load: LogLoad) -> DataFrame:
-    return spark.read.schema(QUARANTINE).parquet(load.quarantine)
+    json_paths = json_load.load_paths(paths)
+    name = relative_path(folder)
+    files = (tables.spark.readStream.format("text").schema("value string").option("lineSep", "\n")
+             .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch).load(folder))
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        source = f"{checkpoint} {batch_id}"
+        if tables.has(source):
+            return
+        parsed = json_load.parse_log_lines(log_lines_of(with_line_numbers(batch)), json_paths, drop_blank=True)
+        with tables.warehouse.scratch(parsed, partition_by=json_load.STATUS) as rows:
+            this = tables.begin()
+            tables.write(this, "staging_events", json_load.good_rows(rows, STAGING_EVENTS))
+            bad = json_load.bad_rows(rows).select(F.lit("log").alias("source"), "path", "line_no", "line", "reason")
+            tables.write(this, "quarantine", bad)
+            tables.commit(this, source)
+
+    query = (files.select(*line_places(named(name) if named else name)).writeStream.foreachBatch(load)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()

@@ -155,7 +155,6 @@ def test_unreadable_session_state_is_an_error(spark, sf0001, tmp_path):
 
 def test_log_files_keep_their_names(spark, tmp_path):
     from encore.sources.raw import read_log_folder
-    from encore.streaming.logs import log_line_stream
 
     names = ["2018/11/a b+c%20é.json", "2018/plain.json"]
     for name in names:
@@ -165,10 +164,6 @@ def test_log_files_keep_their_names(spark, tmp_path):
     expected = sorted((name, n, line) for name in names for n, line in ((1, "one"), (2, ""), (3, "three")))
     folder = str(tmp_path / "logs")
     assert sorted(map(tuple, read_log_folder(spark, folder).collect())) == expected
-    query = (log_line_stream(spark, folder).writeStream.format("memory").queryName("named_lines")
-             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-    query.awaitTermination()
-    assert sorted(map(tuple, spark.table("named_lines").collect())) == expected
 
 
 @pytest.mark.parametrize("block_bytes", [500, 5000, 1 << 27])
