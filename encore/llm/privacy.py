@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from encore.llm.common import settled
 
@@ -82,20 +83,33 @@ def _nearest(terms: list[str]) -> list[str]:
     return terms[:long[NEAR - 1] + 1] if len(long) >= NEAR else terms
 
 
-def _near(text: str, spans: list[Span]) -> Iterator[tuple[int, int, str]]:
-    """(entity, context, term) for the terms near each entity; a context is the hash of the words around it."""
+def without_entities(text: str, spans: list[Span]) -> str:
+    """The text with a digit for every character inside an entity, so that no part of one is taken for a term."""
+    parts, done = [], 0
+    for start, end in sorted((a, b) for _, a, b in spans):
+        parts += [text[done:start], "0" * (end - max(start, done))]
+        done = max(done, end)
+    return "".join([*parts, text[done:]]) if spans else text
+
+
+def _near(text: str, spans: list[Span]) -> dict[tuple[int, str], int]:
+    """The terms near each entity, each (entity, term) once, with a hash of the words around it where they first meet."""
+    found: dict[tuple[int, str], int] = {}
+    around = without_entities(text, spans)
     for _, start, end in spans:
         low, high = max(start - 20 * NEAR, 0), end + 20 * NEAR
-        before, after = _nearest(_whole_terms(text, low, start)[::-1]), _nearest(_whole_terms(text, end, high))
-        entity, context = xxhash.xxh64_intdigest(text[start:end].encode("utf-8", "replace")) >> 1, None
+        before, after = _nearest(_whole_terms(around, low, start)[::-1]), _nearest(_whole_terms(around, end, high))
+        entity = xxhash.xxh64_intdigest(text[start:end].encode("utf-8", "replace")) >> 1
         context = xxhash.xxh64_intdigest(" ".join(before + after).encode("utf-8", "replace")) >> 1
         for term in {*before, *after}:
-            yield entity, context, term
+            found.setdefault((entity, term), context)
+    return found
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [pair for text in batch.column(0).to_pylist() if text for pair in _near(text, entities(text))]
+        rows = [(entity, context, term) for text in batch.column(0).to_pylist() if text
+                for (entity, term), context in _near(text, entities(text)).items()]
         yield pa.RecordBatch.from_pydict({
             "entity": pa.array([r[0] for r in rows], pa.int64()), "context": pa.array([r[1] for r in rows], pa.int64()),
             "term": pa.array([r[2] for r in rows], pa.string())})
@@ -106,7 +120,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = lambda: pa.RecordBatch.from_pydict({"term": pa.array(counts.keys(), pa.string()), "docs": pa.array(counts.values(), pa.int64())})
     for batch in batches:
         for text in batch.column(0).to_pylist():
-            counts.update(set(_TERM.findall((text or "").lower())))
+            counts.update({term.lower() for term in _TERM.findall(without_entities(text or "", entities(text or "")))})
             if len(counts) > _TERMS_AT_ONCE:
                 yield rows()
                 counts.clear()
@@ -116,8 +130,11 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def revealing_terms(docs: DataFrame, text: str = "text", min_contexts: int = MIN_CONTEXTS) -> DataFrame:
     """(term, disclosure): the largest share of a term's documents in which it stands near one same entity.
 
-    Only terms seen near the entity in ``min_contexts`` different contexts
-    count, so copies of one passage are a single witness.
+    A document counts once for each entity and term, however often they meet in
+    it.  Near are ``NEAR`` long words on either side, at most 20 characters a
+    word.  Text inside entities holds no terms.  Only terms seen near the entity
+    in ``min_contexts`` different contexts count, so copies of one passage are a
+    single witness.
     """
     texts = docs.select(text)
     pairs = texts.mapInArrow(_pairs, "entity long, context long, term string")
@@ -127,7 +144,7 @@ def revealing_terms(docs: DataFrame, text: str = "text", min_contexts: int = MIN
     if joint.isEmpty():
         return joint.select("term", F.lit(0.0).alias("disclosure"))
     totals = texts.mapInArrow(_term_counts, "term string, docs long").join(joint, "term").groupBy("term", "near").agg(F.sum("docs").alias("docs"))
-    return totals.select("term", F.least(F.col("near") / F.col("docs"), F.lit(1.0)).alias("disclosure")).where(F.col("disclosure") > GENERALISE_ABOVE)
+    return totals.select("term", (F.col("near") / F.col("docs")).alias("disclosure")).where(F.col("disclosure") > GENERALISE_ABOVE)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -156,10 +173,11 @@ def _spans(shared, with_entities: bool):
     def spans(texts: pa.Array) -> pa.Array:
         terms, out = shared.value, []
         for text in texts.to_pylist():
-            rows = [{"kind": k, "start": a, "end": b, "remove": True} for k, a, b in entities(text or "")] if with_entities else []
+            found = entities(text or "")
+            rows = [{"kind": k, "start": a, "end": b, "remove": True} for k, a, b in found] if with_entities else []
             if terms and text:
                 rows += [{"kind": "term", "start": m.start(), "end": m.end(), "remove": terms[word]}
-                         for m in _TERM.finditer(text) if (word := m[0].lower()) in terms]
+                         for m in _TERM.finditer(without_entities(text, found)) if (word := m[0].lower()) in terms]
             out.append(rows)
         kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("remove", pa.bool_())])
         return pa.array(out, pa.list_(kind))
@@ -167,14 +185,22 @@ def _spans(shared, with_entities: bool):
     return spans
 
 
+def sanitise(text: str, spans: list[dict]) -> str:
+    """The text without the spans to remove, and with ``[someone]`` for the others outside of these."""
+    parts, done = [], 0
+    for span in sorted(spans, key=lambda s: (s["start"], s["end"])):
+        parts.append(text[done:span["start"]])
+        if not span["remove"] and span["start"] >= done:
+            parts.append("[someone]")
+        done = max(done, span["end"])
+    return "".join([*parts, text[done:]])
+
+
+@F.arrow_udf(StringType())
+def _sanitised(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array([None if text is None else sanitise(text, found.as_py() or []) for text, found in zip(texts.to_pylist(), spans, strict=True)], pa.string())
+
+
 def sanitised(text: Column, spans: Column) -> Column:
-    """The text without the entities and certain terms, with ``[someone]`` for terms that only hint at one."""
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("a"), s["end"].alias("b"), s["remove"].alias("r"))))
-    return F.aggregate(
-        ordered, start,
-        lambda acc, s: F.struct(
-            F.concat(acc["text"], F.substring(text, acc["at"] + 1, F.greatest(s["a"] - acc["at"], F.lit(0))),
-                     F.when(s["r"] | (s["a"] < acc["at"]), "").otherwise("[someone]")).alias("text"),
-            F.greatest(acc["at"], s["b"]).alias("at")),
-        lambda acc: F.concat(acc["text"], F.substring(text, acc["at"] + 1, F.char_length(text))))
+    """Each text without its entities and certain terms, with ``[someone]`` for terms that only hint at one; NULL stays NULL."""
+    return _sanitised(text, spans)

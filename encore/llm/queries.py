@@ -11,6 +11,7 @@ from hashlib import sha256
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from encore.llm import (bpe, decontamination, language, lines, pieces, ppm, privacy, quality, search, simhash, spelling,
                         urls, warc, words)
@@ -52,7 +53,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _sha256_of_ids(ids: pa.Array) -> pa.Array:
     """The digest of each list of ids as little-endian 32-bit numbers."""
     return pa.array([sha256(one.values.to_numpy().astype("<u4").tobytes()).hexdigest() for one in ids], pa.string())
@@ -106,15 +107,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of the personal data in every document."""
+    """Counts and places of the personal data in every document, and its text without them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = privacy.find_personal_data(docs).drop("text")
+    found = privacy.find_personal_data(docs)
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id", *map(of_kind, privacy.KINDS[:4]),
         F.sha2(written(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
-        written(F.col("spans")).alias("spans"))
+        written(F.col("spans")).alias("spans"), privacy.sanitised(F.col("text"), F.col("spans")).alias("sanitised"))
 
 
 def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:

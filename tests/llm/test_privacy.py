@@ -68,3 +68,12 @@ def test_spans_are_in_order_however_many_terms_there_are(spark, monkeypatch):
     expected = spans()
     monkeypatch.setattr(privacy, "_TERMS_AT_ONCE", 2)
     assert spans() == expected and len(expected[0]) > 5
+
+
+def test_disclosure_is_a_share_of_documents(spark):
+    """A plain count by document; addresses hold no terms, and naming one often in a document counts once.  All are made up."""
+    signs = "abcdefghij"
+    rows = [" ".join(f"{s} contact al@mail.example {s}{s}" for s in signs)] + [f"contact {s} office" for s in signs[1:]]
+    rows += [f"{s}{s}{s} Kim wrote bo@mail.example {s}{s}" for s in signs[:6]] + ["Kim wrote mail", "they wrote an example"] * 2 + [None, ""]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id long, text string")
+    assert {r.term: round(r.disclosure, 3) for r in privacy.revealing_terms(docs).collect()} == {"kim": 0.75, "wrote": 0.6}
