@@ -1,17 +1,18 @@
 """Find passages of benchmark items inside documents, edited copies included.
 
-Every run of five words of an item is a seed, so a copy is found however its edits
-lie, as long as five words in a row stay unchanged somewhere.  Where a document
-has a seed, the item is aligned with the words around it (Smith-Waterman), which
-scores copies with changed, added and missing words.  Common phrases start few
-alignments: words that have too little in common with the item to reach the least
-score are passed over.
+Every run of three words of an item is a seed: a copy that scores enough keeps
+three words in a row somewhere.  The corpus is first searched for how many
+documents hold each seed.  Where a document has seeds of an item, the item is
+aligned with the words around them (Smith-Waterman), from the rarest seed on,
+which scores copies with changed, added and missing words.  Common phrases start
+few alignments: places around rarer seeds are done by then, and words that have
+too little in common with the item to reach the least score are passed over.
 """
 
 from __future__ import annotations
 
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +24,14 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from encore.llm.common import settled
 
-SEED_WORDS = 5
-#: Least score of an alignment, as a share of the item's words, and least words that agree.
+SEED_WORDS = 3
+#: Least score of an alignment, as a share of the item's words, and in words.
 MIN_SIMILARITY = 0.5
+MIN_SCORE = 5
 #: A score that is enough for items of any length: so many words that agree are no chance.
 PASSAGE_WORDS = 30
 #: Text of benchmark items that is sent to the executors at once; more takes further passes.
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 4 << 20
 
 _TERMS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _MIX = np.int64(0x2545F4914F6CDD1D)
@@ -62,6 +64,7 @@ class Items:
             for k, key in enumerate(_runs(words).tolist()):
                 self.seeds[key].append((item, k))
         self.keys = np.array(sorted(self.seeds), np.int64)
+        self.holding: dict[int, int] = {}  # how many documents have each seed
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Word numbers of all texts (0: not in the benchmark), where texts end, and hits: place and key."""
@@ -95,19 +98,19 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 def _passages(items: Items, ids: np.ndarray, start: int, hits: list[tuple[int, int]],
               min_similarity: float, passage_words: int) -> Iterator[tuple[int, int, int, int]]:
     """(item, score, first word, words) of the best passage of each item that a text's seeds point to, if it scores enough."""
-    begins = defaultdict(set)
-    for place, key in hits:
+    begins = defaultdict(dict)  # where a copy of the item would begin, from the rarest seed on
+    for place, key in sorted(hits, key=lambda hit: items.holding.get(hit[1], 0)):
         for item, k in items.seeds[key]:
-            begins[item].add(place - k)
+            begins[item].setdefault(place - k)
     for item, places in begins.items():
         words, best = items.words[item], (0, 0, 0)
-        least = max(min(min_similarity * len(words), passage_words), SEED_WORDS)
-        slack, covered = len(words) // 4 + 2, None
-        for at in sorted(places):
-            if covered is not None and at <= covered or best[0] == len(words):
-                continue  # within the words that were just compared, or found whole
-            low, high = max(at - slack, start), at + len(words) + 3 * slack
-            covered = at + slack
+        least = max(min(min_similarity * len(words), passage_words), MIN_SCORE)
+        slack, covered = len(words) // 4 + 2, set()
+        for at in places:
+            if at // slack in covered or best[0] == len(words):
+                continue  # within words that were compared, or found whole
+            covered.add(at // slack)
+            low, high = max(at - 2 * slack, start), at + len(words) + 3 * slack
             if at >= start and np.array_equal(ids[at:at + len(words)], words):
                 best = len(words), at - start, len(words)
                 continue
@@ -146,6 +149,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     for block in range(blocks):
         part = rows.where(F.pmod(F.xxhash64(item_id, item_text), F.lit(blocks)) == block)
         items = Items([tuple(r) for r in part.collect()])  # a block of bounded size
+        items.holding = _documents_with_seeds(read, items)
         found.append(_search(read, items, schema, min_similarity, passage_words))
     whole = found[0]
     for more in found[1:]:
@@ -153,6 +157,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     return whole
 
 
+def _documents_with_seeds(docs: DataFrame, items: Items) -> dict[int, int]:
+    """How many documents hold each seed; bounded by the seeds of one block."""
+    shared = docs.sparkSession.sparkContext.broadcast(items)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[int] = Counter()
+        for batch in batches:
+            _, ends, places, keys = shared.value.read(batch.column(1).to_pylist())
+            counts.update(key for _, key in set(zip(np.searchsorted(ends, places, "right").tolist(), keys.tolist(), strict=True)))
+        yield pa.RecordBatch.from_pydict({"key": pa.array(counts.keys(), pa.int64()), "n": pa.array(counts.values(), pa.int64())})
+
+    return dict(map(tuple, docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n")).collect()))
+
+
 def _search(docs: DataFrame, items: Items, schema: StructType, min_similarity: float, passage_words: int) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(items)

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+
+import numpy as np
 from conftest import prose
 from encore.llm import decontamination as dec
 
@@ -16,7 +19,6 @@ def by_cells(item, words) -> int:
 
 
 def test_alignment_equals_cell_by_cell():
-    import numpy as np
     rng = np.random.default_rng(0)
     for _ in range(200):
         a, b = rng.integers(1, 5, rng.integers(1, 12)), rng.integers(1, 5, rng.integers(0, 20))
@@ -76,3 +78,23 @@ def test_documents_without_an_id_are_dropped_too(spark):
     docs = spark.createDataFrame([(None, item), (None, prose(51, 30)), (1, item), (1, prose(52, 30))], "doc_id long, text string")
     kept = dec.without_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert sorted(r.text for r in kept.collect()) == sorted([prose(51, 30), prose(52, 30)])
+
+
+def test_edited_copies_equal_an_alignment_of_all_pairs(spark):
+    """Copies with every third to ninth word changed, left out or doubled, against every item aligned with every text."""
+    rng = random.Random(4)
+    items = [(i, [f"w{rng.randrange(60)}" for _ in range(n)]) for i, n in enumerate((6, 9, 12, 20, 40, 40, 60))]
+    texts = []
+    for number, (_, words) in enumerate(items * 9):
+        every, edit = 3 + number // len(items) % 7, number % 3
+        copy = [x for k, w in enumerate(words) for x in ([w] if (k + 1) % every else (["changed"], [], [w, "more"])[edit])]
+        around = lambda: [f"w{rng.randrange(60)}" for _ in range(rng.randrange(50))]
+        texts.append((number, [*around(), *copy, *around()]))
+    found = dec.find_passages(*(spark.createDataFrame([(i, " ".join(w)) for i, w in rows], f"{name} long, text string")
+                                            for name, rows in (("doc_id", texts), ("item_id", items))))
+    numbers = {w: n for n, w in enumerate(sorted({w for _, words in texts + items for w in words}), 1)}
+    as_ids = lambda words: np.array([numbers[w] for w in words])
+    due = {(d, i): score / len(words) for d, text in texts for i, words in items
+           if (score := dec.align(as_ids(words), as_ids(text))[0]) >= max(min(len(words) / 2, 30), 5)}
+    got = {(r.doc_id, r.item_id): r.similarity for r in found.collect()}
+    assert got == due and len(due) > 25
