@@ -15,6 +15,9 @@ BLANKS = " \t\n\x0b\x0c\r"
 #: Largest table that is sent whole to every executor.
 MAX_BROADCAST_BYTES = 64 << 20
 
+#: A key is common if more than one in so many rows have it, so there are fewer common keys than this.
+COMMON_SHARE = 1000
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, also where ``body`` uses it for every array element."""
@@ -50,6 +53,20 @@ def small_side(df: DataFrame, row_bytes: int, max_bytes: int = MAX_BROADCAST_BYT
     return F.broadcast(df) if df.count() * row_bytes <= max_bytes else df
 
 
+def join_counted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``keys``, which has each ``key`` once, with the number ``n`` of rows that have it.
+
+    All rows of a common key would meet in one task of a shuffle.  Common keys
+    are few, whatever the data, so these are sent to the rows; the others are
+    joined by shuffle.  Both tables are read twice: pass settled ones.
+    """
+    total = keys.agg(F.sum("n")).first()[0] or 0
+    is_common = F.col("n") * COMMON_SHARE > total
+    common = F.broadcast(keys.where(is_common).drop("n"))
+    others = rows.join(common.select(key), key, "left_anti").join(keys.where(~is_common).drop("n"), key)
+    return rows.join(common, key).unionByName(others)
+
+
 def least_count(counts: DataFrame, most: int) -> int:
     """The least ``n``, a power of two, that no more than ``most`` rows of ``counts`` reach."""
     sizes = dict(counts.groupBy(F.floor(F.log2("n")).cast("int").alias("b")).count().collect())

@@ -52,10 +52,31 @@ def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark, odd_docs):
     assert lines.drop_repeated_lines(odd_docs.limit(0)).count() == 0
 
 
+def test_repeated_ids_with_other_texts_and_lines_outside_ascii(spark):
+    shared = "Écoute, everybody says ÀÉ again"
+    rows = [(1, f"a\n{shared}"), (1, f"{shared}\nb\nc"), (2, f"\x0b{shared.replace('e', 'E')} \r\nd"), (3, shared), (4, shared.lower())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.text, r.n_dropped) for r in lines.drop_repeated_lines(docs).collect())
+    # A-Z alone change case, so the last line is another one.
+    assert got == [(1, "a", 1), (1, "b\nc", 1), (2, "d", 1), (3, shared, 0), (4, shared.lower(), 0)]
+
+
+def test_very_common_lines_beside_rare_ones(spark):
+    everywhere, sometimes = "this line stands in every document", "this line stands in three of them: "
+    docs = spark.range(3000).selectExpr("id AS doc_id", f"concat('{everywhere}\n{sometimes}', id div 3) AS text").repartition(7)
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {i: "\n".join([everywhere] * (i == 2999) + [f"{sometimes}{i // 3}"] * (i % 3 == 2)) for i in range(3000)}
+
+
 def test_filter_never_misses_a_repeat():
     rng = np.random.default_rng(0)
-    hashes = rng.integers(-2**63, 2**63 - 1, 20_000)
-    bits = np.zeros(lines.FILTER_BITS // 8, np.uint8)
-    lines._put(bits, lines._probes(hashes[:10_000]))
-    found = lines._holds(bits, lines._probes(hashes))
-    assert found[:10_000].all() and found[10_000:].mean() < 0.01
+    hashes = rng.integers(0, 2**64, 20_000, np.uint64)
+    bits = np.zeros(lines.filter_bytes(10_000), np.uint8)
+    lines._put(bits, hashes[:10_000])
+    found = lines._holds(bits, hashes)
+    assert found[:10_000].all() and found[10_000:].mean() < 0.02
+
+
+def test_filter_grows_with_the_lines_up_to_its_limit():
+    sizes = [lines.filter_bytes(n) for n in (0, 10**6, 10**7, 10**12)]
+    assert sizes == sorted(sizes) and sizes[0] < sizes[1] < sizes[2] < sizes[3] == lines.MAX_BROADCAST_BYTES
