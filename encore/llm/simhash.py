@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import settled
+from encore.llm.common import join_counted, settled
 from encore.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -94,7 +94,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     gives one row; rows without an id belong to the group of their fingerprint.
     """
     printed = settled(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("print")))
-    classes = settled(printed.groupBy("print").agg(F.min("doc_id").alias("first")))
+    classes = settled(printed.groupBy("print").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")))
     pairs = close_pairs(classes.select("print"), max_distance)
     both = pairs.select(F.explode(F.array(
         F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
@@ -103,8 +103,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     groups = classes.join(labels, "print")
     smallest = groups.groupBy("component").agg(F.min("first").alias("smallest"))
     linked = groups.join(smallest, "component").select("print", "smallest")
-    of_print = classes.join(linked, "print", "left").select("print", F.coalesce("smallest", "first").alias("component_id"))
-    return printed.join(of_print, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
+    of_print = settled(classes.join(linked, "print", "left").select("print", "n", F.coalesce("smallest", "first").alias("component_id")))
+    return join_counted(printed, of_print, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
 
 def one_per_group(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id") -> DataFrame:
