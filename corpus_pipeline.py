@@ -11,13 +11,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.llm import bpe, decontamination, lines, quality, simhash
+from encore.llm.common import settled
 from encore.session import checkpoint_dir
 from encore.sources import read_table
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their source."""
-    return quality.judge(quality.measure(docs)).where("kept").select(docs.columns)
+    measured = settled(quality.measure(docs))  # read twice, and costlier to measure than to write
+    return quality.judge(measured).where("kept").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
