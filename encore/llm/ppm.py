@@ -32,7 +32,8 @@ DEPTH = 5
 #: Most entries of a trie, and most costs, that are sent to the executors, 12 bytes or more each.
 MAX_NODES = 3_000_000
 _SLOTS_LOG2 = 20
-_SEGMENT = 4 << 20
+#: Characters worked on at once; their arrays take tens of times as many bytes.
+_SEGMENT = 1 << 20
 _END = b"\n"
 
 
