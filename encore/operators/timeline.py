@@ -86,8 +86,14 @@ def with_neighbor(df: DataFrame, key, order, segment: Column | str, cols, prefix
 def running_count(df: DataFrame, key, order, segment: Column | str, flag: Column, out: str,
                   keep_segment: bool = False) -> DataFrame:
     """Add ``out``: number of rows with ``flag`` true up to and including this row."""
+    return running_sum(df, key, order, segment, F.when(flag, 1).otherwise(0), out, keep_segment)
+
+
+def running_sum(df: DataFrame, key, order, segment: Column | str, value: Column, out: str,
+                keep_segment: bool = False) -> DataFrame:
+    """Add ``out``: sum of the whole-number ``value`` up to and including this row."""
     key, order = _names(key), _names(order)
-    seg = _segmented(df, segment).withColumn("_flag", F.when(flag, 1).otherwise(0))
+    seg = _segmented(df, segment).withColumn("_flag", value)
     w = (Window.partitionBy(*key, SEGMENT).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = seg.withColumn("_within", F.sum("_flag").over(w))
@@ -107,7 +113,7 @@ def count_before(df: DataFrame, key, order_value: str, segment: Column | str, fl
 
 def _add_offsets(df: DataFrame, inner: DataFrame, seg: DataFrame, key: list[str], out: str,
                  keep_segment: bool) -> DataFrame:
-    """Add to each row's in-segment count the flags of all earlier segments of its key."""
+    """Add to each row's in-segment sum the sums of all earlier segments of its key."""
     totals = seg.groupBy(*key, SEGMENT).agg(F.sum("_flag").alias("_total"))
     ws = Window.partitionBy(*key).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*key, SEGMENT, F.coalesce(F.sum("_total").over(ws), F.lit(0)).alias("_before"))

@@ -307,6 +307,39 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         _count_if(F.col("last_paid") > F.col("submitted")).alias("payers"))
 
 
+def monthly_subscriber_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paying subscribers at the start and end of each month, and how their number changed in between.
+
+    A user's state lasts from one log row to the next, so it can only change in
+    months in which the user has rows.  Only the last row of each user and month
+    is compared with the one before it.
+    """
+    ev = activity_log(spark, data_dir).where(F.col("user_id").isNotNull())
+    gone = F.col("page") == "Cancellation Confirmation"
+    state = F.struct(((F.col("level") == "paid") & ~gone).alias("pays"), gone.alias("gone"))
+    last = ev.groupBy("user_id", F.trunc(event_date("ts"), "month").alias("first_day")).agg(
+        F.max_by(state, F.struct(*SEQUENCE)).alias("state"))
+    before = F.lag("state.pays").over(Window.partitionBy("user_id").orderBy("first_day"))  # one row a month
+    changes = last.select("first_day", "state.*", before.alias("paid_before"))
+    ended = F.col("paid_before") & ~F.col("pays")
+    counts = changes.groupBy("first_day").agg(
+        F.count_if(F.col("paid_before").isNull() & F.col("pays")).alias("newcomers"),
+        F.count_if(~F.col("paid_before") & F.col("pays")).alias("upgraded"),
+        F.count_if(ended & ~F.col("gone")).alias("downgraded"),
+        F.count_if(ended & F.col("gone")).alias("cancelled"))
+    # Months without rows follow the one before them and change nothing.
+    by_month = Window.orderBy("first_day")  # one row a month
+    last_quiet = F.coalesce(F.add_months(F.lead("first_day").over(by_month), -1), "first_day")
+    every = counts.withColumn("quiet", last_quiet).select("*", F.explode(
+        F.expr("sequence(first_day, quiet, interval 1 month)")).alias("month_day"))
+    moves = ["newcomers", "upgraded", "downgraded", "cancelled"]
+    moved = every.select("month_day", *[F.when(F.col("month_day") == F.col("first_day"), F.col(c)).otherwise(0).alias(c) for c in moves])
+    gain = F.expr("newcomers + upgraded - downgraded - cancelled")
+    closing = F.sum(gain).over(Window.orderBy("month_day"))
+    return moved.withColumn("closing", closing).select(
+        F.date_format("month_day", "yyyy-MM").alias("month"), (F.col("closing") - gain).alias("opening"), *moves, "closing")
+
+
 def top_artists(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most played artist names; ties by name."""
     out = plays(spark, data_dir).where(F.col("artist").isNotNull()).groupBy("artist").agg(
@@ -546,6 +579,19 @@ SELECT strftime(make_timestamp(viewed * 1000), '%Y-%m') AS month, COUNT(*) AS vi
 FROM p GROUP BY 1
 """
 
+MONTHLY_SUBSCRIBER_BALANCE_SQL = f"""
+WITH e AS (SELECT user_id, {_ET} AS t, (ts, session_id, session_item) AS nth, page = 'Cancellation Confirmation' AS gone,
+                  level = 'paid' AND page <> 'Cancellation Confirmation' AS pays
+           FROM activity_log WHERE user_id IS NOT NULL),
+m AS (SELECT unnest(generate_series(date_trunc('month', MIN(t)), MAX(t), INTERVAL 1 MONTH)) AS m FROM e),
+s AS (SELECT m, user_id, arg_max(pays, nth) FILTER (t < m) AS was, arg_max(pays, nth) AS is_now, arg_max(gone, nth) AS gone
+      FROM m JOIN e ON t < m + INTERVAL 1 MONTH GROUP BY 1, 2)
+SELECT strftime(m, '%Y-%m') AS month, COUNT(*) FILTER (was) AS opening, COUNT(*) FILTER (was IS NULL AND is_now) AS newcomers,
+       COUNT(*) FILTER (NOT was AND is_now) AS upgraded, COUNT(*) FILTER (was AND NOT is_now AND NOT gone) AS downgraded,
+       COUNT(*) FILTER (was AND NOT is_now AND gone) AS cancelled, COUNT(*) FILTER (is_now) AS closing
+FROM s GROUP BY m
+"""
+
 MONTHLY_PLAYS_BY_LEVEL_SQL = f"""
 SELECT CAST(year({_ET}) AS INTEGER) AS year, CAST(month({_ET}) AS INTEGER) AS month,
        COUNT(*) FILTER (WHERE level = 'free') AS free_plays, COUNT(*) FILTER (WHERE level = 'paid') AS paid_plays,

@@ -1,4 +1,4 @@
-"""Listening over time and what it is worth: plays that sound at once, and royalties."""
+"""Listening over time and what it is worth: plays that sound at once, shared accounts, and royalties."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.timeparts import event_date, event_time
-from encore.operators.timeline import time_segment, with_neighbor
+from encore.operators.timeline import SEGMENT, running_sum, time_segment, with_neighbor
 from encore.plans.inputs import StoredStar, distinct_events, plays
 from encore.sinks.warehouse import Warehouse
 
@@ -50,6 +50,34 @@ def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", F.col("best.peak").alias("peak"), event_time(-F.col("best.at")).alias("peak_at"))
 
 
+def parallel_listening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that play songs in several sessions at the same moment, with for how long and since when.
+
+    A play ends with its song or with the next play of its session, so one
+    session never sounds twice at a moment, and the sum of starts and ends so far
+    is the number of sessions sounding.  A busy account is summed by hours.
+    """
+    log = plays(spark, data_dir).where("user_id IS NOT NULL AND length > 0 AND length < double('infinity')")
+    session = ["user_id", "session_id"]
+    longest = log.groupBy(*session, "ts").agg(F.max("length").alias("length"))  # of plays that start together
+    following = with_neighbor(longest, session, "ts", time_segment(), "ts", prefix="next_", direction="next")
+    song_ms = F.floor(F.least(F.col("length") * 1000, F.lit(float(_FAR)))).cast("bigint")
+    until = F.least(F.col("ts") + song_ms, "next_ts")
+    change = F.explode(F.array(F.struct(F.col("ts").alias("at"), F.lit(1).alias("change")),
+                               F.struct(until.alias("at"), F.lit(-1).alias("change"))))
+    moments = (following.select("user_id", change.alias("c")).groupBy("user_id", F.col("c.at").alias("at"))
+               .agg(F.sum("c.change").alias("change")))
+    spans = with_neighbor(moments, "user_id", "at", time_segment("at"), "at", prefix="next_", direction="next", keep_segment=True)
+    sounding = running_sum(spans, "user_id", "at", SEGMENT, F.col("change"), "sessions")
+    lasting = F.col("next_at") - F.col("at")
+    several = F.col("sessions") >= 2
+    accounts = sounding.groupBy("user_id").agg(
+        F.max("sessions").alias("max_sessions"), F.sum(F.when(several, lasting)).alias("parallel_ms"),
+        F.sum(F.when(F.col("sessions") >= 1, lasting)).alias("listening_ms"),
+        event_time(F.min(F.when(several, F.col("at")))).alias("first_at"))
+    return accounts.where("max_sessions >= 2")
+
+
 def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's part of a month's paid plays: of all plays pooled, and on average over paying listeners."""
     paid = distinct_events(spark, data_dir, (F.col("page") == "NextSong") & (F.col("level") == "paid")
@@ -94,6 +122,20 @@ SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, MAX(n) AS peak, make_time
 FROM c GROUP BY 1
 """
 
+PARALLEL_LISTENING_SQL = """
+WITH p AS (SELECT user_id, session_id, ts, MAX(length) AS length FROM activity_log
+           WHERE page = 'NextSong' AND user_id IS NOT NULL AND length > 0 AND isfinite(length) GROUP BY ALL),
+i AS (SELECT user_id, session_id, ts AS a, LEAST(ts + CAST(floor(length * 1000) AS BIGINT),
+             lead(ts) OVER (PARTITION BY user_id, session_id ORDER BY ts)) AS b FROM p),
+t AS (SELECT user_id, t, lead(t) OVER (PARTITION BY user_id ORDER BY t) AS nxt
+      FROM (SELECT user_id, a AS t FROM i UNION SELECT user_id, b FROM i)),
+c AS (SELECT t.user_id, t.t, nxt - t.t AS ms, COUNT(DISTINCT session_id) AS n
+      FROM t JOIN i ON t.user_id = i.user_id AND i.a <= t.t AND i.b > t.t GROUP BY 1, 2, 3)
+SELECT user_id, MAX(n) AS max_sessions, SUM(ms) FILTER (n >= 2) AS parallel_ms, SUM(ms) AS listening_ms,
+       make_timestamp(MIN(t) FILTER (n >= 2) * 1000) AS first_at
+FROM c GROUP BY 1 HAVING MAX(n) >= 2
+"""
+
 ARTIST_PAYOUT_SHARES_SQL = """
 WITH p AS (SELECT strftime(make_timestamp(ts * 1000), '%Y-%m') AS month, user_id, artist
            FROM (SELECT DISTINCT * FROM activity_log)

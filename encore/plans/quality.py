@@ -6,16 +6,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
 from encore.operators.constraints import duplicate_keys, null_counts
 from encore.operators.star import dedup_copies
 from encore.operators.star import plays as play_rows
+from encore.functions.convert import checked_number
 from encore.functions.timeparts import start_time
 from encore.plans.inputs import Star
 from encore.schemas import ALL_TABLES, STAGING_EVENTS, TABLES
 from encore.sinks.warehouse import Warehouse
-from encore.sources.tables import activity_log, song_catalog
+from encore.sources.json_load import one_json_object
+from encore.sources.tables import activity_log, log_lines, song_catalog
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -70,6 +72,28 @@ def not_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
+def missing_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of the raw log with gaps in their event numbers: what they hold, what they lack and from where.
+
+    A session numbers its events from 0.  The first absent number is 0 or
+    follows a present one, so each event also names the number after its own;
+    those that no event holds are where gaps begin.  Events are grouped by
+    session and number first, so a session of any length is spread over tasks.
+    """
+    _, is_object = one_json_object(F.col("line"))
+    fields = F.from_json("line", "sessionId string, itemInSession string")
+    read = log_lines(spark, data_dir).select(is_object.alias("is_object"), fields.alias("f")).where("is_object")
+    session, number = (checked_number(F.col(f"f.{name}"), LongType())[0] for name in ("sessionId", "itemInSession"))
+    events = read.select(session.alias("session_id"), number.alias("n")).where("session_id >= 0 AND n >= 0")
+    named = F.explode(F.expr("array(struct(n, true AS held), struct(try_add(n, 1L) AS n, false AS held), struct(0L AS n, false AS held))"))
+    numbers = (events.select("session_id", named.alias("e")).groupBy("session_id", F.col("e.n").alias("n"))
+               .agg(F.bool_or("e.held").alias("held")))
+    sessions = numbers.groupBy("session_id").agg(
+        F.count_if("held").alias("events"), F.max(F.when(F.col("held"), F.col("n"))).alias("last"),
+        F.min(F.when(~F.col("held"), F.col("n"))).alias("first_missing"))
+    return sessions.select("session_id", "events", F.expr("last - events + 1").alias("missing"), "first_missing").where("missing > 0")
+
+
 def _key_text(df: DataFrame, key: str) -> F.Column:
     c = F.col(key)
     if dict(df.dtypes)[key].startswith("timestamp"):
@@ -158,6 +182,19 @@ UNION ALL SELECT 'artists', (SELECT COUNT(*) FROM (SELECT DISTINCT artist_id, ar
 UNION ALL SELECT 'time', (SELECT COUNT(DISTINCT ts - ts % 1000) FROM activity_log)
 """
 
+MISSING_LOG_EVENTS_SQL = """
+WITH d AS (SELECT CASE WHEN json_valid(line) THEN line END AS line FROM log_lines),
+t AS (SELECT json_extract_string(line, '$.sessionId') AS s, json_extract_string(line, '$.itemInSession') AS i
+      FROM d WHERE json_type(line) = 'OBJECT'),
+e AS (SELECT DISTINCT TRY_CAST(s AS BIGINT) AS session_id, TRY_CAST(i AS BIGINT) AS n FROM t
+      WHERE TRY_CAST(s AS BIGINT) = TRY_CAST(s AS DOUBLE) AND TRY_CAST(i AS BIGINT) = TRY_CAST(i AS DOUBLE)
+        AND TRY_CAST(s AS BIGINT) >= 0 AND TRY_CAST(i AS BIGINT) >= 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY n) - 1 AS place FROM e)
+SELECT session_id, COUNT(*) AS events, MAX(n) + 1 - COUNT(*) AS missing,
+       MIN(place) FILTER (place < n) AS first_missing
+FROM r GROUP BY 1 HAVING MAX(n) + 1 > COUNT(*)
+"""
+
 DEDUP_ACTIVITY_LOG_SQL = "SELECT DISTINCT * FROM activity_log"
 
 PRIMARY_KEY_AUDIT_SQL = """

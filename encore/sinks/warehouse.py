@@ -131,10 +131,10 @@ class Warehouse:
         return self.table(name).count()
 
     # -- writes ------------------------------------------------------------
-    def _conform(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        """Columns in declared order and types; required columns checked."""
+    def _conform(self, spec: TableSpec, df: DataFrame, strict: bool) -> DataFrame:
+        """Columns in declared order and types; required columns checked if ``strict``."""
         rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
-        return require_not_null(rows, spec.required, spec.name)
+        return require_not_null(rows, spec.required, spec.name) if strict else rows
 
     def _arranged(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         if spec.bucket_by:
@@ -165,21 +165,22 @@ class Warehouse:
         self._write(spec, df, self.qualified(name), start)
         self.spark.catalog.refreshTable(self.qualified(name))
 
-    def _write(self, spec: TableSpec, df: DataFrame, target: str, id_start: int | None) -> None:
-        """Arrange, number (after the shuffle, inside the write tasks), check and insert."""
+    def _write(self, spec: TableSpec, df: DataFrame, target: str, id_start: int | None, strict: bool = True) -> None:
+        """Arrange, number (after the shuffle, inside the write tasks), check if ``strict``, and insert."""
         rows = self._arranged(spec, df)
         if id_start is not None:
             # Numbered after the exchange: a retried write task renumbers only its own output.
             rows = with_surrogate_id(rows, spec.key, id_start)
-        self._conform(spec, rows).write.insertInto(target)
+        self._conform(spec, rows, strict).write.insertInto(target)
 
-    def replace(self, name: str, df: DataFrame) -> None:
+    def replace(self, name: str, df: DataFrame, strict: bool = True) -> None:
         """Swap in ``df`` as the whole table, atomically for readers.
 
         The new rows go to a new folder through a temporary catalog entry; the
         table is then repointed there in one catalog update.  A failed write
         leaves the table as it was.  Earlier versions stay on storage for
-        readers that already planned against them.
+        readers that already planned against them.  Without ``strict``, NULLs in
+        required columns are stored too, for a check of the written table.
         """
         spec = TABLES.get(name)
         id_start = 0 if spec is not None and spec.key == "songplay_id" and "songplay_id" not in df.columns else None
@@ -190,7 +191,7 @@ class Warehouse:
             df.write.insertInto(self.qualified(staging))
         else:
             self.spark.sql(self._ddl(spec, staging, path))
-            self._write(spec, df, self.qualified(staging), id_start)
+            self._write(spec, df, self.qualified(staging), id_start, strict)
         # The staging entry is external, so dropping it keeps the written files.
         self.spark.sql(f"DROP TABLE {self.qualified(staging)}")
         if self.exists(name):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from encore.plans import activity, affinity, catalog, etl, layout, listening, quality, questions
+from encore.plans import activity, affinity, catalog, clean_star, etl, layout, listening, quality, questions
 from encore.streaming import jobs as streaming
 
 CASES = {
@@ -17,6 +17,10 @@ CASES = {
     "plays_rollup_calendar": (questions.PLAYS_ROLLUP_CALENDAR_SQL, questions.plays_rollup_calendar),
     "peak_concurrent_plays": (listening.PEAK_CONCURRENT_PLAYS_SQL, listening.peak_concurrent_plays),
     "artist_payout_shares": (listening.ARTIST_PAYOUT_SHARES_SQL, listening.artist_payout_shares),
+    "parallel_listening": (listening.PARALLEL_LISTENING_SQL, listening.parallel_listening),
+    "monthly_subscriber_balance": (activity.MONTHLY_SUBSCRIBER_BALANCE_SQL, activity.monthly_subscriber_balance),
+    "missing_log_events": (quality.MISSING_LOG_EVENTS_SQL, quality.missing_log_events),
+    "publish_clean_star": (clean_star.PUBLISH_CLEAN_STAR_SQL, clean_star.publish_clean_star),
     "songplays_with_calendar": (questions.SONGPLAYS_WITH_CALENDAR_SQL, layout.songplays_with_calendar),
     "session_summary": (activity.SESSION_SUMMARY_SQL, activity.session_summary),
     "sessionize_by_gap": (activity.SESSIONIZE_BY_GAP_SQL, activity.sessionize_by_gap),
