@@ -164,13 +164,37 @@ def test_recommendations_are_unplayed_and_ten_each(spark, sf001):
         assert len(rows) == 10
         assert sorted(r.rank for r in rows) == list(range(1, 11))
         assert all((user, r.song_id) not in played for r in rows)
+        assert len({r.song_id for r in rows}) == 10
+    # Songs without any play are recommended too, by artists that the listener knows.
+    heard = {song for _, song in played}
+    artist = dict(con.execute(f"SELECT song_id, artist_id FROM read_parquet('{sf001}/song_catalog.parquet')").fetchall())
+    known = {(user, artist[song]) for user, song in played}
+    new = [r for r in recs if r.song_id not in heard]
+    assert new and all((r.user_id, artist[r.song_id]) in known and r["rank"] > 8 and r.score is None for r in new)
+    assert all(r.score is not None for r in recs if r.song_id in heard)
 
 
 @pytest.mark.parametrize("fn,col", [(models.predict_churn, "churn_probability"),
                                     (models.predict_upgrade, "upgrade_probability")])
 def test_scores_are_probabilities(spark, sf001, fn, col):
     rows = fn(spark, sf001).collect()
-    assert rows and all(r[col] is None or 0.0 <= r[col] <= 1.0 for r in rows)
+    assert rows and all(0.0 <= r[col] <= 1.0 for r in rows)
+
+
+def test_upgrades_are_predicted_for_free_listeners_only(spark, sf001):
+    scored = {r.user_id for r in models.predict_upgrade(spark, sf001).collect()}
+    free = {u for (u,) in duckdb.connect().execute(
+        f"SELECT user_id FROM read_parquet('{sf001}/activity_log.parquet') WHERE user_id IS NOT NULL "
+        "GROUP BY 1 HAVING arg_max(level, (ts, session_id, session_item)) = 'free'").fetchall()}
+    assert scored and scored <= free
+
+
+def test_equal_labels_are_an_error(spark, sf001):
+    from encore.sources.tables import activity_log
+
+    nobody = models.listener_features(activity_log(spark, sf001)).selectExpr("*", "0.0 AS churned")
+    with pytest.raises(ValueError, match="nothing to learn"):
+        models._score(nobody, "churned", "p")
 
 
 def test_churn_model_beats_chance_on_held_out_listeners(spark):
