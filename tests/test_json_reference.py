@@ -163,8 +163,14 @@ def test_schema_drift_report_matches(spark, sf001):
 def test_strict_jobs_fail_on_truncated_lines(spark, sf001, name):
     from pyspark.errors import PySparkException
 
+    from encore.sinks.warehouse import Warehouse
+    from encore.sources import tables
+
+    inputs = (spark, sf001)
+    if name == "run_etl":
+        inputs = (Warehouse.fresh(spark, "strict"), *(read(spark, sf001) for read in (tables.log_lines, tables.log_json_paths, tables.song_files)))
     with pytest.raises(PySparkException, match="not_json"):
-        getattr(etl, name)(spark, sf001).collect()
+        getattr(etl, name)(*inputs).collect()
 
 
 def test_quarantine_run_counts_add_up(spark, sf001):
