@@ -1,7 +1,8 @@
 """Affinity between songs and artists from shared sessions, and catalogue identity.
 
-Pair counts are computed by a self-join of the (session, item) incidence on
-the session, after dropping items that cannot reach the threshold.  The pairs of
+Pairs are counted item by item: each item meets the items of its sessions as one
+array of small numbers a session, and all arrays of an item go to one task, which
+counts them in turn.  So pairs are never stored or moved as rows.  The pairs of
 a session grow with the square of its items, so large sessions are cut into
 blocks, and each pair of blocks is joined by itself.  PageRank never materialises
 artist pairs (see :func:`encore.operators.graph.pagerank_from_incidence`).
@@ -9,10 +10,15 @@ artist pairs (see :func:`encore.operators.graph.pagerank_from_incidence`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.graph import connected_components, pagerank_from_incidence
+from encore.operators.ids import numbered
 from encore.operators.star import clean_songplay_rows
 from encore.operators.star import plays as play_rows
 from encore.sources.tables import activity_log, song_catalog
@@ -21,6 +27,9 @@ from encore.sources.tables import activity_log, song_catalog
 #: Items of a session that are paired in one piece.
 BLOCK_ITEMS = 1000
 
+#: Arrays of items that are counted at once.
+COUNTED_ROWS = 2000
+
 
 def paired_blocks(inc: DataFrame, items: list[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides of a self-join on (session_id, _row, _column), in which any two items of a session meet once.
@@ -38,9 +47,53 @@ def paired_blocks(inc: DataFrame, items: list[str]) -> tuple[DataFrame, DataFram
             placed.withColumnsRenamed({"_own": "_column", "_other": "_row"}))
 
 
-def _same_cell() -> F.Column:
-    return ((F.col("a.session_id") == F.col("b.session_id")) & (F.col("a._row") == F.col("b._row"))
-            & (F.col("a._column") == F.col("b._column")))
+def partners(inc: DataFrame, items: DataFrame, least: int = 1, best: int | None = None, once: bool = False) -> DataFrame:
+    """(item, other, shared, similarity): items that share at least ``least`` sessions, and how many they share.
+
+    ``inc`` holds each (session_id, item) once, and ``items`` each item's number
+    of sessions ``n``; items are numbers, which also decide between equals.  With
+    ``best``, each item keeps its so many most similar others (cosine).  With
+    ``once``, a pair is given only from its smaller item.
+    """
+    cell = ["session_id", "_row", "_column"]
+    a, b = paired_blocks(inc.join(items.select("item", "n"), "item"), ["item", "n"])
+    met = b.groupBy(*cell).agg(F.collect_list(F.struct("item", "n")).alias("met"))
+    wanted = F.filter("met", lambda other: other["item"] > F.col("item") if once else other["item"] != F.col("item"))
+    rows = a.join(met, cell).select("item", "n", wanted.alias("met")).where(F.size("met") > 0)
+    # An item's rows come one after another in one task.
+    dealt = (rows.select("item", F.col("n").cast("int").alias("n"), F.col("met.item").alias("others"), F.col("met.n").cast("array<int>").alias("sizes"))
+             .repartition("item").sortWithinPartitions("item"))
+
+    def chosen(pairs: np.ndarray, shared: np.ndarray, product: np.ndarray) -> pa.RecordBatch:
+        item, other, similarity = pairs >> 32, pairs & 0xFFFFFFFF, shared / np.sqrt(product)
+        keep = np.flatnonzero(shared >= least)
+        if best is not None:
+            keep = keep[np.lexsort((other[keep], -shared[keep], -similarity[keep], item[keep]))]
+            keep = keep[np.arange(len(keep)) - np.searchsorted(item[keep], item[keep]) < best]
+        return pa.RecordBatch.from_arrays([pa.array(item[keep], pa.int32()), pa.array(other[keep], pa.int32()), pa.array(shared[keep], pa.int64()),
+                                           pa.array(similarity[keep])], names=["item", "other", "shared", "similarity"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Counted pairs of the last item seen, of which more may follow.
+        pairs, shared, product = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        for batch in batches:
+            for at in range(0, len(batch), COUNTED_ROWS):
+                item, n, others, sizes = batch.slice(at, COUNTED_ROWS).columns
+                lengths = np.diff(others.offsets.to_numpy())
+                item, n = item.to_numpy().astype(np.int64), n.to_numpy().astype(np.float64)
+                pairs = np.append(pairs, np.repeat(item << 32, lengths) | others.flatten().to_numpy())
+                shared = np.append(shared, np.ones(len(pairs) - len(shared), np.int64))
+                product = np.append(product, np.repeat(n, lengths) * sizes.flatten().to_numpy())
+                order = np.argsort(pairs, kind="stable")
+                pairs = pairs[order]
+                first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+                pairs, shared, product = pairs[first], np.add.reduceat(shared[order], first), product[order[first]]
+                done = np.searchsorted(pairs, item[-1] << 32)
+                yield chosen(pairs[:done], shared[:done], product[:done])
+                pairs, shared, product = pairs[done:], shared[done:], product[done:]
+        yield chosen(pairs, shared, product)
+
+    return dealt.mapInArrow(count, "item int, other int, shared long, similarity double")
 
 
 def _play_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +106,11 @@ def _artist_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("session_id", "artist").distinct())
 
 
+def _same_cell() -> F.Column:
+    return ((F.col("a.session_id") == F.col("b.session_id")) & (F.col("a._row") == F.col("b._row"))
+            & (F.col("a._column") == F.col("b._column")))
+
+
 def co_listened_artist_pairs(spark: SparkSession, data_dir: str, min_sessions: int = 3) -> DataFrame:
     """Unordered artist pairs played in at least ``min_sessions`` common sessions."""
     inc = _artist_sessions(spark, data_dir)
@@ -70,29 +128,11 @@ def similar_songs(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each played song, its ``k`` most similar songs by shared sessions (cosine)."""
     inc = (_play_rows(spark, data_dir).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
            .select("session_id", "song", "artist").distinct())
-    sizes = inc.groupBy("song", "artist").agg(F.count("*").alias("n"))
-    a, b = paired_blocks(inc, ["song", "artist"])
-    less = (F.col("a.song") < F.col("b.song")) | (
-        (F.col("a.song") == F.col("b.song")) & (F.col("a.artist") < F.col("b.artist")))
-    shared = (a.alias("a").join(b.alias("b"), _same_cell() & less)
-              .groupBy(F.col("a.song").alias("s1"), F.col("a.artist").alias("a1"),
-                       F.col("b.song").alias("s2"), F.col("b.artist").alias("a2"))
-              .agg(F.count("*").alias("shared")))
-    both = shared.select(F.col("s1").alias("song"), F.col("a1").alias("artist"),
-                         F.col("s2").alias("other_song"), F.col("a2").alias("other_artist"), "shared"
-                         ).unionByName(shared.select(
-                             F.col("s2").alias("song"), F.col("a2").alias("artist"),
-                             F.col("s1").alias("other_song"), F.col("a1").alias("other_artist"), "shared"))
-    n1 = sizes.select("song", "artist", F.col("n").alias("n1"))
-    n2 = sizes.select(F.col("song").alias("other_song"), F.col("artist").alias("other_artist"),
-                      F.col("n").alias("n2"))
-    scored = both.join(n1, ["song", "artist"]).join(n2, ["other_song", "other_artist"]).withColumn(
-        "similarity", F.col("shared") / F.sqrt(F.col("n1").cast("double") * F.col("n2")))
-    w = Window.partitionBy("song", "artist").orderBy(
-        F.desc("similarity"), F.desc("shared"), "other_song", "other_artist")
-    # row_number() <= k is planned with a per-task group limit before the shuffle.
-    top = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    return top.select("song", "artist", "other_song", "other_artist", "shared", "similarity")
+    songs = numbered(inc.groupBy("song", "artist").agg(F.count("*").alias("n")), ["song", "artist"], "item")
+    top = partners(inc.join(songs, ["song", "artist"]).select("session_id", "item"), songs, best=k)
+    others = songs.select(F.col("item").alias("other"), F.col("song").alias("other_song"), F.col("artist").alias("other_artist"))
+    return top.join(others, "other").join(songs, "item").select(
+        "song", "artist", "other_song", "other_artist", "shared", "similarity")
 
 
 def artist_co_listen_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:

@@ -24,3 +24,15 @@ def test_a_large_session_is_spread_over_cells(spark):
     sizes = a.groupBy(*cell).count().join(b.groupBy(*cell).agg(F.count("*").alias("others")), cell).collect()
     assert len(sizes) == 25 and sum(r["count"] * r.others for r in sizes) == 5000 ** 2
     assert max(r["count"] * r.others for r in sizes) < 5000 ** 2 / 20
+
+
+def test_an_item_is_counted_over_many_pieces(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "COUNTED_ROWS", 3)
+    # Item 0 is in all 50 sessions, item 1 in every second one, the others in one each.
+    inc = spark.range(50).select(F.col("id").alias("session_id"), F.explode(F.expr(
+        "array_compact(array(0, if(id % 2 = 0, 1, null), cast(id + 2 as int)))")).alias("item"))
+    sizes = inc.groupBy("item").agg(F.count("*").alias("n"))
+    pairs = {(r.item, r.other): r.shared for r in affinity.partners(inc, sizes, once=True).collect()}
+    assert len(pairs) == 1 + 50 + 25 and pairs[0, 1] == 25 and pairs[0, 7] == 1 and (1, 3) not in pairs
+    best = [r for r in affinity.partners(inc, sizes, best=2).collect() if r.item == 0]
+    assert [(r.other, r.shared) for r in best] == [(1, 25), (2, 1)]

@@ -55,8 +55,10 @@ def test_top_k_avoids_a_full_sort(spark, sf0001):
 def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf0001):
     from encore.plans import affinity
 
-    for df in (affinity.similar_songs(spark, sf0001), activity.top_songs_per_day(spark, sf0001),
-               activity.top_songs_by_level(spark, sf0001)):
+    # The tasks that count a song's pairs also choose among them: no ranking, and so no shuffle for one, comes after.
+    ranked = _plan(affinity.similar_songs(spark, sf0001))
+    assert ranked.count("MapInArrow") == 1 and "Window" not in ranked.split("MapInArrow")[0]
+    for df in (activity.top_songs_per_day(spark, sf0001), activity.top_songs_by_level(spark, sf0001)):
         # A partial group limit runs in each task ahead of the exchange, a final one after it.
         assert _plan(df).count("WindowGroupLimit") == 2
 
