@@ -106,22 +106,16 @@ def _artist_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("session_id", "artist").distinct())
 
 
-def _same_cell() -> F.Column:
-    return ((F.col("a.session_id") == F.col("b.session_id")) & (F.col("a._row") == F.col("b._row"))
-            & (F.col("a._column") == F.col("b._column")))
-
-
 def co_listened_artist_pairs(spark: SparkSession, data_dir: str, min_sessions: int = 3) -> DataFrame:
     """Unordered artist pairs played in at least ``min_sessions`` common sessions."""
     inc = _artist_sessions(spark, data_dir)
     # A pair can reach the threshold only if both artists do.
-    frequent = inc.groupBy("artist").agg(F.count("*").alias("n")).where(F.col("n") >= min_sessions)
-    inc = inc.join(frequent.select("artist"), "artist", "left_semi")
-    a, b = paired_blocks(inc, ["artist"])
-    pairs = a.alias("a").join(b.alias("b"), _same_cell() & (F.col("a.artist") < F.col("b.artist")))
-    counts = pairs.groupBy(F.col("a.artist").alias("artist_a"), F.col("b.artist").alias("artist_b")).agg(
-        F.count("*").alias("sessions"))
-    return counts.where(F.col("sessions") >= min_sessions)
+    frequent = numbered(inc.groupBy("artist").agg(F.count("*").alias("n")).where(F.col("n") >= min_sessions), ["artist"], "item")
+    # Artists are numbered in the order of their names, so the smaller number has the smaller name.
+    pairs = partners(inc.join(frequent, "artist").select("session_id", "item"), frequent, least=min_sessions, once=True)
+    return (pairs.join(frequent.select("item", F.col("artist").alias("artist_a")), "item")
+            .join(frequent.select(F.col("item").alias("other"), F.col("artist").alias("artist_b")), "other")
+            .select("artist_a", "artist_b", F.col("shared").alias("sessions")))
 
 
 def similar_songs(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
