@@ -153,6 +153,15 @@ def _passed_events(spark: SparkSession, output: str, days: list[str] | None = No
         return spark.createDataFrame([], PASSED_EVENTS)
 
 
+def once_each(rows: DataFrame, parts: int) -> DataFrame:
+    """One row for each (day, digest), with every day in at most ``parts`` tasks, which write its files.
+
+    Whole rows are shuffled once: copies are dropped where the rows lie for writing.
+    """
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("digest"), F.lit(parts))).repartition("day", "part")
+    return dealt.dropDuplicates(["day", "part", "digest"]).drop("part")
+
+
 def pass_new_events(batch: DataFrame, batch_id: int, run: StreamRun) -> None:
     """Store the events of a batch that no earlier batch held.
 
@@ -166,8 +175,10 @@ def pass_new_events(batch: DataFrame, batch_id: int, run: StreamRun) -> None:
     if not days:
         return
     seen = _passed_events(batch.sparkSession, run.output, days).where(F.col("batch") < batch_id).select("day", "digest")
-    new = rows.dropDuplicates(["day", "digest"]).join(seen, ["day", "digest"], "left_anti")
-    (new.select(*COLUMNS, "digest", "day", F.lit(batch_id).cast("bigint").alias("batch")).hint("rebalance", "day")
+    if not seen.isEmpty():
+        rows = rows.join(seen, ["day", "digest"], "left_anti")
+    new = once_each(rows, max(1, int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")) // len(days)))
+    (new.select(*COLUMNS, "digest", "day", F.lit(batch_id).cast("bigint").alias("batch"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(run.output))
 
 

@@ -76,3 +76,15 @@ def test_replayed_batch_passes_nothing_twice(spark, sf0001, scratch):
     for batch_id, batch in ((0, log.limit(300)), (1, log), (1, log), (2, log)):
         jobs.pass_new_events(batch, batch_id, run)
     assert spark.read.parquet(run.output).count() == log.distinct().count()
+
+
+def test_whole_rows_are_shuffled_once(spark):
+    from pyspark.sql import functions as F
+
+    from encore.streaming.jobs import once_each
+
+    rows = spark.range(600).select(F.concat(F.lit("day "), F.col("id") % 3).alias("day"), F.sha1((F.col("id") % 60).cast("string")).alias("digest"),
+                                   (F.col("id") % 60).alias("value"))
+    got = once_each(rows, 4)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert got.count() == got.select("day", "digest").distinct().count() == 60
