@@ -18,6 +18,9 @@ from encore.sinks.warehouse import Warehouse
 
 MAX_FILE_BYTES = 128 << 20
 
+#: The list of files to merge is sent to every task up to so many files; beyond it, rows meet it by a shuffle.
+MAX_LISTED_FILES = 200_000
+
 
 def stored_files(table: DataFrame, part: str) -> DataFrame:
     """(part, file, bytes, n) of each file that holds rows, from the files' footers."""
@@ -58,13 +61,14 @@ def _merge(wh: Warehouse, name: str, part: str, sort_by: str, files: DataFrame,
             .where("many"))
     # Whole files go to one new file each, so a repeated task writes the same rows again.
     moves = many.withColumn("target", F.dense_rank().over(Window.orderBy("part", "nth")) - 1).checkpoint()  # one row a file
-    last = moves.agg(F.max("target")).first()[0]
+    last, files_moved = moves.agg(F.max("target"), F.count("*")).first()
     if last is None:
         return False
     due = {r["part"]: r["n"] for r in moves.groupBy("part").agg(F.sum("n").alias("n")).collect()}  # one row a value
     table = wh.table(name)
     rows = table.where(F.col(part).isin(list(due))).select("*", F.col("_metadata.file_path").alias("file"))
-    merged = rows.join(moves.select("file", "target"), "file").repartitionById(last + 1, F.col("target").cast("int"))
+    targets = moves.select("file", "target")
+    merged = rows.join(F.broadcast(targets) if files_moved <= MAX_LISTED_FILES else targets, "file").repartitionById(last + 1, F.col("target").cast("int"))
     folder = f"{wh.location}/{name}_compacted/{uuid.uuid4().hex[:12]}"
     merged.sortWithinPartitions(part, sort_by).select(table.columns).write.partitionBy(part).parquet(folder)
     written = stored_files(wh.spark.read.schema(table.schema).parquet(folder), part)

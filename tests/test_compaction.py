@@ -69,3 +69,9 @@ def test_stopped_run_changes_nothing_and_can_start_again(log, monkeypatch):
     assert files(log) == before
     monkeypatch.undo()
     assert report(compact(log, "log", "event_date", "ts"))["2026-01-01"] == (5, 1) and bag(log) == rows
+
+
+def test_a_long_list_of_files_gives_the_same_rows(log, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_LISTED_FILES", 0)
+    rows = bag(log)
+    assert report(compact(log, "log", "event_date", "ts"))["2026-01-01"] == (5, 1) and bag(log) == rows
