@@ -9,15 +9,14 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.digest import row_digest
 from encore.functions.timeparts import start_time
 from encore.operators import star
 from encore.operators.bags import DUE, HELD, balance, missing_rows, repeated
-from encore.operators.ids import next_free_id, with_surrogate_id
-from encore.operators.timeline import block_segment, running_count
+from encore.operators.ids import next_free_id
 from encore.plans.etl import BUILDS
 from encore.schemas import STAR_TABLES, TABLES
 from encore.sinks.releases import Releases
@@ -34,8 +33,8 @@ def repair_star(releases: Releases, events: DataFrame, songs: DataFrame) -> Data
 
     Rows are compared whole and with their repeats, so a table that a rerun
     filled twice loses exactly its surplus.  Plays that stay keep their ids.
-    All repaired tables are published at once; tables that are right are not
-    written again.
+    All repaired tables are published at once; tables that are right keep
+    their files.
     """
     stored, draft = releases.current(), releases.draft()
     report = [_repair(name, stored, draft, BUILDS[name](events, songs)) for name in STAR_TABLES]
@@ -45,34 +44,43 @@ def repair_star(releases: Releases, events: DataFrame, songs: DataFrame) -> Data
 
 
 def _repair(name: str, stored: Warehouse, draft: Warehouse, due: DataFrame) -> tuple[str, int, int, int, int]:
+    if TABLES[name].key == "songplay_id":
+        return _repair_plays(name, stored, draft, due)
     held = stored.table(name)
     with draft.scratch(balance(held, due)) as counts:
         total = lambda c: F.coalesce(F.sum(c), F.lit(0))
         surplus, missing = (F.greatest(F.col(a) - F.col(b), F.lit(0)) for a, b in ((HELD, DUE), (DUE, HELD)))
         sizes = counts.agg(total(F.col(HELD)), total(surplus), total(missing), total(F.col(DUE))).first()
         if sizes[1] or sizes[2]:
-            if TABLES[name].key == "songplay_id":
-                added = with_surrogate_id(missing_rows(counts), "songplay_id", next_free_id(held, "songplay_id"))
-                with draft.scratch(added) as new:  # stored before the shuffle, so that a repeated task cannot number them anew
-                    draft.replace(name, _without_surplus(held, counts).unionByName(new))
-            else:
-                draft.replace(name, repeated(counts, F.col(DUE)))
+            draft.replace(name, repeated(counts, F.col(DUE)))
     return (name, *sizes)
 
 
-def _without_surplus(held: DataFrame, counts: DataFrame) -> DataFrame:
-    """The stored plays without those beyond what is due: of equal plays, the first ids stay.
+def _repair_plays(name: str, stored: Warehouse, draft: Warehouse, due: DataFrame) -> tuple[str, int, int, int, int]:
+    """Store the due plays, each with the id of its equal in the stored table if there is one.
 
-    Equal plays are numbered by ranges of ids, so that a play repeated very
-    often is counted by many tasks.
+    Of equal plays the first ids stay.  Stored plays are compared by a digest,
+    and meet the due ones in the shuffle that writing those needs anyway.
     """
-    columns = [c for c in held.columns if c != "songplay_id"]
-    over = counts.where(F.col(HELD) > F.col(DUE)).select(row_digest(counts, columns).alias("_row"), DUE)
-    marked = held.withColumn("_row", row_digest(held, columns)).join(over, "_row", "left")
-    numbered = running_count(marked.where(F.col(DUE).isNotNull()), "_row", "songplay_id",
-                             block_segment("songplay_id", 1 << 20), F.lit(True), "_nth")
-    kept = numbered.where(F.col("_nth") <= F.col(DUE)).select(held.columns)
-    return marked.where(F.col(DUE).isNull()).select(held.columns).unionByName(kept)
+    held = stored.table(name)
+    rest = [c for c in held.columns if c not in ("songplay_id", "start_time")]
+    known = held.select("start_time", F.col("songplay_id").alias("_known"), row_digest(held, rest).alias("_row"))
+    both = known.unionByName(due, allowMissingColumns=True).repartition(draft.buckets, "start_time")
+    marked = both.withColumn("_row", F.coalesce("_row", row_digest(held, rest))).withColumn("_is_due", F.isnull("_known"))
+    nth = F.row_number().over(Window.partitionBy("start_time", "_row", "_is_due").orderBy("_known"))
+    equal = F.max("_known").over(Window.partitionBy("start_time", "_row", "_nth"))
+    first_new = next_free_id(held, "songplay_id")
+    new = F.monotonically_increasing_id() + first_new
+    repaired = marked.withColumn("_nth", nth).withColumn("_equal", equal).where("_is_due")
+    draft.replace(name, repaired.select(F.coalesce("_equal", new).alias("songplay_id"), "start_time", *rest), arranged=True)
+    n_held, written = held.count(), draft.table(name)
+    n_due, stay = written.agg(F.count("*"), F.count_if(F.col("songplay_id") < first_new)).first()
+    if stay == n_held == n_due:  # it was right: its files stay in use
+        copy = draft.files_of(name)
+        draft.drop(name)
+        draft.adopt(name, stored.files_of(name))
+        draft.delete_own_files(copy)
+    return name, n_held, n_held - stay, n_due - stay, n_due
 
 
 # -- erasure -----------------------------------------------------------------

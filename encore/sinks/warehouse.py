@@ -32,6 +32,8 @@ from encore.schemas import ALL_TABLES, TABLES, TableSpec
 #: Folders of table versions that this process wrote, the only ones it may delete again.
 _WRITTEN: set[str] = set()
 
+_STORED_AS = "USING parquet"
+
 
 def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -75,12 +77,12 @@ class Warehouse:
         if spec.bucket_by:
             layout = (f" CLUSTERED BY (`{spec.bucket_by}`) SORTED BY (`{spec.sort_by}`)"
                       f" INTO {self.buckets} BUCKETS")
-        return (f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) USING parquet"
+        return (f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) {_STORED_AS}"
                 f"{layout} LOCATION '{path}'")
 
     def _plain_ddl(self, name: str, schema, path: str) -> str:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        return f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) USING parquet LOCATION '{path}'"
+        return f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) {_STORED_AS} LOCATION '{path}'"
 
     def _new_path(self, name: str) -> str:
         path = f"{self.location}/{name}/v-{uuid.uuid4().hex[:12]}"
@@ -144,10 +146,11 @@ class Warehouse:
             return df.orderBy(spec.sort_by)
         return df
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, arranged: bool = False) -> None:
         """Append rows; the table commits alone and a failed write adds nothing.
 
-        Tables outside the seven specs are created from ``df``'s schema.
+        Tables outside the seven specs are created from ``df``'s schema.  For
+        ``arranged`` rows see :meth:`replace`.
         """
         spec = TABLES.get(name)
         if spec is None:
@@ -162,18 +165,19 @@ class Warehouse:
         if spec.key == "songplay_id" and "songplay_id" not in df.columns:
             existing = self.table(name) if self.exists(name) else None
             start = next_free_id(existing, spec.key)
-        self._write(spec, df, self.qualified(name), start)
+        self._write(spec, df, self.qualified(name), start, arranged=arranged)
         self.spark.catalog.refreshTable(self.qualified(name))
 
-    def _write(self, spec: TableSpec, df: DataFrame, target: str, id_start: int | None, strict: bool = True) -> None:
+    def _write(self, spec: TableSpec, df: DataFrame, target: str, id_start: int | None, strict: bool = True,
+               arranged: bool = False) -> None:
         """Arrange, number (after the shuffle, inside the write tasks), check if ``strict``, and insert."""
-        rows = self._arranged(spec, df)
+        rows = df if arranged else self._arranged(spec, df)
         if id_start is not None:
             # Numbered after the exchange: a retried write task renumbers only its own output.
             rows = with_surrogate_id(rows, spec.key, id_start)
         self._conform(spec, rows, strict).write.insertInto(target)
 
-    def replace(self, name: str, df: DataFrame, strict: bool = True) -> None:
+    def replace(self, name: str, df: DataFrame, strict: bool = True, arranged: bool = False) -> None:
         """Swap in ``df`` as the whole table, atomically for readers.
 
         The new rows go to a new folder through a temporary catalog entry; the
@@ -181,6 +185,8 @@ class Warehouse:
         leaves the table as it was.  Earlier versions stay on storage for
         readers that already planned against them.  Without ``strict``, NULLs in
         required columns are stored too, for a check of the written table.
+        ``arranged`` rows come from tables stored with this layout and still lie
+        as they were read, so they are written without a shuffle.
         """
         spec = TABLES.get(name)
         id_start = 0 if spec is not None and spec.key == "songplay_id" and "songplay_id" not in df.columns else None
@@ -191,7 +197,7 @@ class Warehouse:
             df.write.insertInto(self.qualified(staging))
         else:
             self.spark.sql(self._ddl(spec, staging, path))
-            self._write(spec, df, self.qualified(staging), id_start, strict)
+            self._write(spec, df, self.qualified(staging), id_start, strict, arranged)
         # The staging entry is external, so dropping it keeps the written files.
         self.spark.sql(f"DROP TABLE {self.qualified(staging)}")
         if self.exists(name):

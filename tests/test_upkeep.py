@@ -120,3 +120,19 @@ def test_lag_of_a_star_and_of_an_empty_one(spark, source):
     seconds = [r.ts // 1000 for r in events.select("ts").collect()]
     assert rows["time"].lag_seconds == max(seconds) - max(s for s in seconds if s < SPLIT // 1000)
     assert len(rows) == 5 and rows["songplays"].newest_held is None
+
+
+@pytest.fixture
+def shuffled(monkeypatch) -> list[str]:
+    """Names of the tables whose rows a write sends through a shuffle of its own."""
+    names, arranged = [], Warehouse._arranged
+    monkeypatch.setattr(Warehouse, "_arranged", lambda self, spec, df: names.append(spec.name) or arranged(self, spec, df))
+    return names
+
+
+def test_repaired_plays_are_shuffled_once(spark, source, shuffled):
+    events, songs = source
+    releases = published(spark, "repair_once", *[(name, BUILDS[name](events.where(f"ts < {SPLIT}"), songs)) for name in STAR_TABLES])
+    shuffled.clear()
+    upkeep.repair_star(releases, events, songs)
+    assert "songplays" not in shuffled and "time" in shuffled
