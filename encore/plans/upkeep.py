@@ -23,6 +23,9 @@ from encore.sinks.releases import Releases
 from encore.sinks.warehouse import Warehouse
 
 CANCELLED = "Cancellation Confirmation"
+
+#: Lists of up to so many numbers are sent to every task, so that large tables need not be shuffled to meet them.
+MAX_SENT_KEYS = 4_000_000
 REPAIR_REPORT = "table_name string, stored_rows bigint, surplus_rows bigint, missing_rows bigint, final_rows bigint"
 ERASE_REPORT = "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint"
 
@@ -99,10 +102,13 @@ def erase_cancelled(releases: Releases) -> DataFrame:
     names = ("staging_events", "songplays", "users", "time")
     before = {name: stored.count(name) for name in names}
     after = before
-    if not gone.isEmpty():
+    n_gone = gone.count()
+    if n_gone:
         draft = releases.draft()
+        few = n_gone <= MAX_SENT_KEYS  # then no stored row moves, and each stays in its bucket
         for name in names[:3]:
-            draft.replace(name, stored.table(name).join(gone, "user_id", "left_anti").select(stored.table(name).columns))
+            rows = stored.table(name).join(F.broadcast(gone) if few else gone, "user_id", "left_anti")
+            draft.replace(name, rows.select(stored.table(name).columns), arranged=few and name == "songplays")
         seconds = draft.table("staging_events").select(start_time("ts").alias("start_time")).distinct()
         draft.replace("time", stored.table("time").join(seconds, "start_time", "left_semi"))
         after = {name: draft.count(name) for name in names}

@@ -136,3 +136,12 @@ def test_repaired_plays_are_shuffled_once(spark, source, shuffled):
     shuffled.clear()
     upkeep.repair_star(releases, events, songs)
     assert "songplays" not in shuffled and "time" in shuffled
+
+
+def test_erasing_listeners_moves_no_stored_plays(spark, source, shuffled):
+    events, songs = source
+    releases = published(spark, "erase_in_place", ("staging_events", events),
+                         *[(name, BUILDS[name](events, songs)) for name in ("songplays", "users", "time")])
+    shuffled.clear()
+    assert any(r.rows_removed for r in upkeep.erase_cancelled(releases).collect())
+    assert "songplays" not in shuffled and "time" in shuffled
