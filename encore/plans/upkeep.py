@@ -121,6 +121,17 @@ def erase_cancelled(releases: Releases) -> DataFrame:
 
 
 # -- late songs --------------------------------------------------------------
+def _candidates(rows: DataFrame, columns: list[str], wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` without nearly all of those whose ``columns`` equal the ``keys`` of no wanted row.
+
+    They are told by a hash of the keys, where they lie; what is left still has to be compared.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_hash")).distinct()
+    if hashes.count() > MAX_SENT_KEYS:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*[rows[c] for c in columns]) == F.col("_hash"), "left_semi")
+
+
 def backfill_songs(wh: Warehouse, events: DataFrame, late: DataFrame) -> DataFrame:
     """Add the plays that songs explain which reached the catalogue after they were played.
 
@@ -131,8 +142,11 @@ def backfill_songs(wh: Warehouse, events: DataFrame, late: DataFrame) -> DataFra
     known = wh.table("staging_songs")
     rows = late.select(known.columns).distinct()
     ids = rows.select("song_id", "artist_id").distinct()
-    of_late = lambda table: table.join(ids, ["song_id", "artist_id"], "left_semi").select(table.columns)
-    due = star.clean_songplay_rows(events, of_late(known).unionByName(rows))
+    key = ["song_id", "artist_id"]
+    of_late = lambda table: _candidates(table, key, ids, key).join(ids, key, "left_semi").select(table.columns)
+    explained = of_late(known).unionByName(rows)
+    played = _candidates(events, ["song", "artist"], explained, ["title", "artist_name"])
+    due = star.clean_songplay_rows(played, explained)
     first_new = next_free_id(wh.table("songplays"), "songplay_id")
     wh.append("songplays", missing_rows(balance(of_late(wh.table("songplays")), due)))
     wh.append("staging_songs", missing_rows(balance(of_late(known), rows)))

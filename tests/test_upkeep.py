@@ -145,3 +145,11 @@ def test_erasing_listeners_moves_no_stored_plays(spark, source, shuffled):
     shuffled.clear()
     assert any(r.rows_removed for r in upkeep.erase_cancelled(releases).collect())
     assert "songplays" not in shuffled and "time" in shuffled
+
+
+def test_rows_of_other_songs_are_left_out_before_the_shuffle(spark, source):
+    events, songs = source
+    late = songs.where("year >= 2020")
+    near = upkeep._candidates(events, ["song", "artist"], late, ["title", "artist_name"])
+    assert clean_songplay_rows(near, late).count() == clean_songplay_rows(events, late).count() > 0
+    assert near.count() < events.count() / 2 and "hashpartitioning(song" not in near._jdf.queryExecution().executedPlan().toString()
