@@ -83,3 +83,11 @@ def test_plays_on_a_weekday_are_those_of_the_log(spark, sf001, stored):
     due = sum(n * len(users[user]) * len(songs[song]) * len(artists[artist])
               for (title, name, user), n in plays.items() for song, artist in ids[title, name])
     assert questions.plays_on_weekday_in_month(spark, sf001, star=stored).count() == due > 0
+
+
+def test_stored_files_are_compressed_with_zstd(stored):
+    from pyarrow.parquet import read_metadata
+
+    for name in ("songplays", "users"):
+        file = stored.wh.table(name).inputFiles()[0].removeprefix("file://")
+        assert read_metadata(file).row_group(0).column(0).compression == "ZSTD"
