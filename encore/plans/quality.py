@@ -12,6 +12,7 @@ from encore.operators.constraints import duplicate_keys, null_counts
 from encore.operators.star import dedup_copies
 from encore.operators.star import plays as play_rows
 from encore.functions.convert import checked_number
+from encore.functions.digest import row_digest
 from encore.functions.timeparts import start_time
 from encore.plans.inputs import Star
 from encore.schemas import ALL_TABLES, STAGING_EVENTS, TABLES
@@ -44,7 +45,8 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(c.isNull()).alias("nulls"), blank.alias("empty"),
             F.count_distinct(c).alias("distinct_values")))
     # Whole rows with their multiplicities: their sum is all rows, their number the distinct rows.
-    copies = ev.groupBy(*ev.columns).agg(F.count("*").alias("_n"))
+    # Their digests stand for them, since a task holds all those that it reads.
+    copies = ev.groupBy(row_digest(ev, ev.columns)).agg(F.count("*").alias("_n"))
     parts.append(copies.agg(
         F.lit("*").alias("column_name"), F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.lit(0).cast("bigint").alias("nulls"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from encore.plans import activity, questions
@@ -69,3 +71,10 @@ def test_normal_forms_are_computed_above_the_distinct_texts(spark, sf0001):
     steps = [line for line in plan.splitlines() if "ArrowEvalPython" in line or "Aggregate" in line]
     evaluated = [i for i, line in enumerate(steps) if "ArrowEvalPython" in line]
     assert 0 < len(evaluated) <= 4 and all("Aggregate" in steps[i + 1] for i in evaluated)
+
+
+def test_the_profile_counts_whole_rows_by_their_digests(spark, sf0001):
+    from encore.plans.quality import data_quality_profile
+
+    dealt_by = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(data_quality_profile(spark, sf0001)))
+    assert len(dealt_by) > 1 and all(keys.count("#") == 1 for keys in dealt_by)
