@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from encore.operators.constraints import duplicate_keys, null_counts
-from encore.operators.star import dedup_copies
+from encore.operators.star import COPY_KEY, dedup_copies
 from encore.operators.star import plays as play_rows
 from encore.functions.convert import checked_number
 from encore.functions.digest import row_digest
@@ -157,7 +157,8 @@ def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_activity_log(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the distinct rows of the activity log as the staging events table."""
     wh = warehouse or Warehouse.fresh(spark, "dedup")
-    wh.replace("staging_events", activity_log(spark, data_dir).distinct())
+    # Dealt out first: a task then holds the rows of one small part, not all those of a large piece of a file.
+    wh.replace("staging_events", activity_log(spark, data_dir).repartition(*COPY_KEY).distinct())
     return wh.table("staging_events")
 
 

@@ -78,3 +78,17 @@ def test_the_profile_counts_whole_rows_by_their_digests(spark, sf0001):
 
     dealt_by = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(data_quality_profile(spark, sf0001)))
     assert len(dealt_by) > 1 and all(keys.count("#") == 1 for keys in dealt_by)
+
+
+def test_log_rows_are_dealt_out_before_copies_are_dropped(spark, sf0001):
+    from encore.plans.quality import dedup_activity_log
+
+    class Kept:
+        def replace(self, name, rows):
+            self.rows = rows
+
+        def table(self, name):
+            return self.rows
+
+    plan = _plan(dedup_activity_log(spark, sf0001, warehouse=Kept()))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
